@@ -3,16 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import clamp
+
 _BETA_FUNCTIONS = "org.apache.commons.math3.special.Beta"
 
+# Beyond this the distribution no longer changes in the eighth place, while the beta function loses accuracy.
+_MOST_FREEDOM = 1e8
 
-def student_t_two_sided(t: Column, degrees_of_freedom: Column) -> Column:
-    """Probability that Student's t lies further from 0 than ``t``; null if either argument is null.
 
-    It is taken as the complement of the central mass, whose argument ``t² / (df + t²)`` keeps its
-    precision when the degrees of freedom run into the billions.
-    """
-    squared = t * t
-    position = F.try_divide(squared, degrees_of_freedom + squared)
-    central = F.reflect(F.lit(_BETA_FUNCTIONS), F.lit("regularizedBeta"), position, F.lit(0.5), degrees_of_freedom / 2)
+def student_t_two_sided(t: Column, degrees_of_freedom: Column) -> Column:
+    """Probability that Student's t lies further from 0 than ``t``; null if either argument is null."""
+    freedom = clamp(degrees_of_freedom, 0.0, _MOST_FREEDOM)
+    position = F.try_divide(t * t, freedom + t * t)
+    central = F.reflect(F.lit(_BETA_FUNCTIONS), F.lit("regularizedBeta"), position, F.lit(0.5), freedom / 2)
     return F.when(position.isNotNull(), F.greatest(1 - central.cast("double"), F.lit(0.0)))

@@ -17,6 +17,11 @@ class Model(ABC):
 
     features: tuple[str, ...]
 
+    @property
+    def is_trained(self) -> bool:
+        """False if there were no rows to learn from."""
+        return True
+
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction to a batch or streaming frame; it is null where a feature is."""
         require_columns(rows.columns, self.features, "The model's input")
@@ -44,6 +49,10 @@ class Model(ABC):
 class UntrainedModel(Model):
     """What fitting on no rows gives. It predicts null, so a job on an empty table still runs through."""
 
+    @property
+    def is_trained(self) -> bool:
+        return False
+
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
         return rows.withColumn(output, F.lit(None).cast("double"))
 

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import varies
@@ -25,12 +25,13 @@ class LinearModel(Model):
     coefficients: dict[str, float | None]
     n: int
 
-    def expression(self) -> Column:
-        terms = (F.col(feature).cast("double") * F.lit(self.coefficients[feature]) for feature in self.features)
-        return sum(terms, F.lit(self.intercept).cast("double"))
+    @property
+    def is_trained(self) -> bool:
+        return self.n > 0
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
-        return rows.withColumn(output, self.expression())
+        terms = (F.col(feature).cast("double") * F.lit(self.coefficients[feature]) for feature in self.features)
+        return rows.withColumn(output, sum(terms, F.lit(self.intercept).cast("double")))
 
     def dump(self, folder: str) -> dict:
         return {"intercept": self.intercept, "coefficients": self.coefficients, "n": self.n}

@@ -30,11 +30,11 @@ class SavedModel:
 def save_model(spark: SparkSession, model: Model, folder: str, **notes: object) -> None:
     """Make this the folder's current model. Earlier versions stay on disk and serve readers until it is complete."""
     versions = VersionedFolder(spark, folder)
-    kind = type(model).__name__
-    if isinstance(model, UntrainedModel) and versions.manifest and versions.manifest["kind"] != kind:
+    if versions.manifest and not model.is_trained:
         raise ValueError(f"There were no rows to train on, so the model in {folder} is kept")
     part = versions.new_part()
     state = model.dump(versions.path(part))
+    kind = type(model).__name__
     versions.commit({"kind": kind, "features": model.features, "state": state, "part": part, "notes": notes})
 
 

@@ -1,6 +1,6 @@
 """What a table holds: summary statistics, missing values and distributions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
 
@@ -22,66 +22,51 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
 
 
-def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, range and exact quartiles of each column (by default, each numeric one)."""
-    columns = columns or numeric_columns(rows)
-    doubles = rows.select(*(column_named(name).cast("double").alias(f"c{n}") for n, name in enumerate(columns)))
-    found = quantiles(doubles.unpivot([], None, "series", "value"), "value", group="series")
-    quartiles = {name: found.get(f"c{n}") for n, name in enumerate(columns)}
-    return _summary(rows, columns, lambda name, _: F.lit(quartiles[name]).cast("array<double>"))
-
-
-def approximate_describe(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Like ``describe`` in a single pass, with quartiles whose rank is off by at most ``rank_error * n``."""
-    accuracy = round(2 / rank_error)
-    return _summary(rows, columns, lambda _, value: F.percentile_approx(value, QUARTILES, accuracy))
+def describe(rows: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0) -> DataFrame:
+    """Count, mean, sample deviation, range and quartiles of each column (by default, each numeric one).
 
+    The quartiles are exact unless a ``rank_error``, as a share of the count, is allowed in return for fewer passes.
+    """
+    columns = columns or numeric_columns(rows)
+    values = [column_named(name).cast("double") for name in columns]
+    series = rows.select(F.posexplode(F.array(*values)).alias("place", "value"))
+    found = quantiles(series, "value", group="place", rank_error=rank_error)
 
-def _summary(rows: DataFrame, columns: Sequence[str], quartiles_of: Callable[[str, Column], Column]) -> DataFrame:
-    def record(name: str) -> dict[str, Column]:
-        value = column_named(name).cast("double")
-        quartiles = quartiles_of(name, value)
+    def record(place: int, value: Column) -> dict[str, Column]:
+        q25, q50, q75 = (F.lit(quartile).cast("double") for quartile in found.get(place, [None] * len(QUARTILES)))
         return {
-            "column_name": F.lit(name),
+            "column_name": F.lit(columns[place]),
             "n": F.count(value),
             "mean": F.avg(value),
             "std": F.stddev_samp(value),
             "min_value": F.min(value),
-            "q25": quartiles[0],
-            "q50": quartiles[1],
-            "q75": quartiles[2],
+            "q25": q25,
+            "q50": q50,
+            "q75": q75,
             "max_value": F.max(value),
         }
 
-    return aggregate_to_rows(rows, map(record, columns))
+    return aggregate_to_rows(rows, (record(place, value) for place, value in enumerate(values)))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's place and type, and in how many of the rows it is filled."""
-    return aggregate_to_rows(
-        rows,
-        (
-            {
-                "column_name": F.lit(name.lower()),
-                "ordinal": F.lit(ordinal),
-                "data_type": F.lit(data_type),
-                "n_rows": F.count("*"),
-                "non_null_count": F.count(column_named(name)),
-            }
-            for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
-        ),
+    filled = F.array(*(F.count(column_named(name)) for name in rows.columns))
+    counts = rows.agg(F.count("*").alias("n_rows"), filled.alias("filled"))
+    return counts.select("n_rows", F.posexplode("filled").alias("place", "non_null_count")).select(
+        F.get(F.lit([name.lower() for name in rows.columns]), "place").alias("column_name"),
+        (F.col("place") + 1).alias("ordinal"),
+        F.get(F.lit([data_type for _, data_type in rows.dtypes]), "place").alias("data_type"),
+        "n_rows",
+        "non_null_count",
     )
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """The nulls in each column, as a count and as a percentage to 2 places."""
-
-    def record(name: str) -> dict[str, Column]:
-        missing = F.count_if(column_named(name).isNull())
-        share = percentage(missing, F.count("*")).cast("decimal(5,2)")
-        return {"column_name": F.lit(name), "missing_count": missing, "missing_pct": share}
-
-    return aggregate_to_rows(rows, map(record, rows.columns))
+    missing = F.col("n_rows") - F.col("non_null_count")
+    share = percentage(missing, F.col("n_rows")).cast("decimal(5,2)")
+    return column_profile(rows).select("column_name", missing.alias("missing_count"), share.alias("missing_pct"))
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:

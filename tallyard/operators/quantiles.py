@@ -1,8 +1,9 @@
 """Exact order statistics and quantiles, without sorting a column or gathering it in one place.
 
-Spark's ``percentile`` holds every distinct value in a single task. Here a pass counts the values in bins,
-the bin that holds a wanted rank is divided again by the next pass, and so on until the value is known. Only
-bin counts are shuffled, and a trillion values need about four passes.
+Spark's ``percentile`` holds every distinct value in a single task, and ``percentile_approx`` merges every
+task's sketch in one. Here a pass counts the values in bins, the bin that holds a wanted rank is divided again
+by the next pass, and so on until the value is known. Only bin counts are shuffled, and a trillion values need
+about four passes; one or two if a small rank error is accepted.
 """
 
 import math
@@ -17,7 +18,7 @@ from tallyard.operators.frames import collect_small
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_BINS_PER_DOUBLING = 128
+_BINS_PER_DOUBLING = 256
 _BINS_PER_SPLIT = 4_096
 _MAX_BINS = 1_000_000
 
@@ -42,12 +43,16 @@ class _Bin:
 
 
 def order_statistics(
-    rows: DataFrame, value: Column, ranks: Callable[[int], Iterable[int]], group: str | None = None
+    rows: DataFrame,
+    value: Column,
+    ranks: Callable[[int], Iterable[int]],
+    group: str | None = None,
+    rank_error: float = 0.0,
 ) -> dict[Hashable, OrderStatistics]:
     """For each group with ``n`` non-null values, the values at the zero-based positions ``ranks(n)``.
 
     ``group`` names a column with few values, such as a class label; without it the only group is ``None``.
-    Groups without values are left out.
+    Groups without values are left out. A value may stand in for one up to ``rank_error * n`` positions away.
     """
     values = rows.select((F.col(group) if group else F.lit(None)).alias("group"), value.cast("double").alias("value"))
     values = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -58,11 +63,12 @@ def order_statistics(
     while True:
         undecided = set()
         for name, its_bins in bins.items():
+            leeway = rank_error * found[name].n
             for rank in wanted[name] - found[name].values.keys():
                 holder = next(each for each in its_bins if 0 <= rank - each.first_rank < each.n)
-                if holder.low == holder.high or rank == holder.first_rank:
+                if holder.low == holder.high or rank - holder.first_rank <= leeway:
                     found[name].values[rank] = holder.low
-                elif rank == holder.first_rank + holder.n - 1:
+                elif holder.first_rank + holder.n - 1 - rank <= leeway:
                     found[name].values[rank] = holder.high
                 else:
                     undecided.add(holder)
@@ -72,9 +78,13 @@ def order_statistics(
 
 
 def quantiles(
-    rows: DataFrame, value: str, probabilities: Sequence[float] = QUARTILES, group: str | None = None
+    rows: DataFrame,
+    value: str,
+    probabilities: Sequence[float] = QUARTILES,
+    group: str | None = None,
+    rank_error: float = 0.0,
 ) -> dict[Hashable, list[float]]:
-    """Each group's exact quantiles, interpolated linearly at position ``p * (n - 1)`` of the sorted values."""
+    """Each group's quantiles, interpolated linearly at position ``p * (n - 1)`` of the sorted values."""
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError(f"Probabilities lie between 0 and 1: {probabilities}")
 
@@ -86,7 +96,7 @@ def quantiles(
         below, above = statistics.values[math.floor(position)], statistics.values[math.ceil(position)]
         return below if below == above else below + (above - below) * (position % 1)
 
-    groups = order_statistics(rows, F.col(value), neighbours, group)
+    groups = order_statistics(rows, F.col(value), neighbours, group, rank_error)
     return {name: [interpolated(statistics, p) for p in probabilities] for name, statistics in groups.items()}
 
 

@@ -4,6 +4,7 @@ import math
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,21 @@ from tallyard.operators.ranking import highest_first, top
 # The task function below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCHES_PER_STEP = 16
 
-def approximate_distinct(column: str) -> Column:
-    """Aggregate: the number of distinct non-null values; exact up to 4096, with a 1.6% standard error beyond.
+
+def fingerprint(column: str) -> Column:
+    """A value's 64-bit hash, null for null: all that counting needs of a long text, empty text included."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
+def approximate_distinct(number: str) -> Column:
+    """Aggregate: the distinct non-null values of a whole number; exact up to 4096, with a 1.6% standard error beyond.
 
     A theta sketch is as small as its group, where ``approx_count_distinct`` would spend kilobytes on every
-    group in every task. Values are hashed first because the sketch ignores empty text.
+    group in every task.
     """
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column))))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(number))
 
 
 def heavy_hitters(rows: DataFrame, item: str, weight: str, min_share: float, error: float) -> DataFrame:
@@ -51,9 +59,10 @@ def _summarize(batches: Iterable[pa.RecordBatch], n_counters: int) -> Iterator[p
     """A task's counters, and its exact total weight under a null item."""
     schema = pa.schema({"item": pa.string(), "weight": pa.int64()})
     counters, total = schema.empty_table(), 0
-    for batch in batches:
-        total += batch["weight"].sum().as_py() or 0
-        summed = pa.concat_tables([counters, pa.table(batch).cast(schema)])
+    batches = iter(batches)
+    while arrived := list(islice(batches, _BATCHES_PER_STEP)):
+        total += sum(batch["weight"].sum().as_py() or 0 for batch in arrived)
+        summed = pa.concat_tables([counters, pa.Table.from_batches(arrived).cast(schema)])
         summed = summed.group_by("item", use_threads=False).aggregate([("weight", "sum")])
         weights = summed["weight_sum"].to_numpy()
         if len(weights) > n_counters:

@@ -10,7 +10,7 @@ from tallyard.plans.reports.inventory import estimated_sales, inventory_change_b
 from tallyard.plans.reports.margins import price_margin
 from tallyard.plans.reports.products import abc_product_value, pareto_rank, top_products
 from tallyard.plans.reports.vendors import top_vendors, vendor_dependency, vendor_freight_ratio
-from tallyard.sources import CatalogDatabase, Source, Store, load_tables
+from tallyard.sources import Source, load_tables, open_database
 from tallyard.sources.publish import publish
 from tallyard.sources.schemas import PURCHASING_TABLES
 from tallyard.sources.scratch import materialize
@@ -32,14 +32,14 @@ _OTHER_REPORTS = {
 }
 
 
-def report_pack(spark: SparkSession, source: Source, database: str | Store | None = None) -> DataFrame:
+def report_pack(spark: SparkSession, source: Source, database: Source | None = None) -> DataFrame:
     """Publish the ten vendor, product and stock reports as tables of ``database``, which is created if absent.
 
     Returns each table's row count and summed measure, read back after writing. Without a database name the
     tables go to a temporary one.
     """
     tables = load_tables(spark, source, PURCHASING_TABLES)
-    target = CatalogDatabase.named(spark, database, "reports")
+    target = open_database(spark, database, "reports")
     # Five reports only sum by vendor or product, so they share one pass over the purchase lines.
     spend = (
         tables["purchases"]

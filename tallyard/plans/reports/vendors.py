@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import money_sum, money_sum_or_zero, or_zero, percentage, ratio
 from tallyard.functions.predicates import all_present
 from tallyard.operators.ranking import highest_first, top
-from tallyard.operators.sketches import approximate_distinct
+from tallyard.operators.sketches import approximate_distinct, fingerprint
 from tallyard.plans.risk.labels import LABEL, labelled_invoices
 from tallyard.plans.risk.orders import receiving_delay
 from tallyard.sources import Source, load_table
@@ -54,10 +54,11 @@ def approx_vendor_dependency(spark: SparkSession, source: Source) -> DataFrame:
     """Each vendor's exact spend with estimated counts of its products and orders, in a single shuffle."""
     return (
         load_table(spark, source, "purchases")
+        .withColumn("product", fingerprint("description"))
         .groupBy("vendorname")
         .agg(
             money_sum("dollars").alias("total_purchase_value"),
-            approximate_distinct("description").alias("approx_products"),
+            approximate_distinct("product").alias("approx_products"),
             approximate_distinct("ponumber").alias("approx_orders"),
         )
     )

@@ -148,19 +148,20 @@ def risk_threshold_sweep(
     delay_thresholds: Sequence[int] = (5, 10, 15, 20),
 ) -> DataFrame:
     """How many invoices each rule, and either, would flag under every pair of thresholds, in a single pass."""
-    grid = [RiskRules(dollars, days) for dollars, days in product(dollar_thresholds, delay_thresholds)]
+    mismatches = {dollars: RiskRules(dollar_threshold=dollars).mismatch() for dollars in dollar_thresholds}
+    delays = {days: RiskRules(delay_threshold=days).slow() for days in delay_thresholds}
     return aggregate_to_rows(
         invoice_labels(spark, source),
         (
             {
-                "dollar_threshold": F.lit(rules.dollar_threshold),
-                "delay_threshold": F.lit(rules.delay_threshold),
+                "dollar_threshold": F.lit(dollars),
+                "delay_threshold": F.lit(days),
                 "n_invoices": F.count("*"),
-                "n_mismatch": F.count_if(rules.mismatch()),
-                "n_slow": F.count_if(rules.slow()),
-                "n_risky": F.count_if(rules.risky()),
+                "n_mismatch": F.count_if(mismatch),
+                "n_slow": F.count_if(slow),
+                "n_risky": F.count_if(mismatch | slow),
             }
-            for rules in grid
+            for (dollars, mismatch), (days, slow) in product(mismatches.items(), delays.items())
         ),
     )
 

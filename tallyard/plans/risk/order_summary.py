@@ -1,81 +1,135 @@
 """A stored purchase-order summary that takes newly received lines batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import money_sum, money_sum_or_zero, or_zero, ratio
 from tallyard.operators.frames import small_frame
-from tallyard.operators.skew import lookup_join
+from tallyard.operators.sampling import ROW_ID, with_row_id
+from tallyard.operators.skew import find_hot_keys, lookup_join
 from tallyard.plans.risk.orders import receiving_delay
+from tallyard.session import run_together
 from tallyard.sources import Source, load_table
 from tallyard.sources.files import SharedPath
 from tallyard.sources.incremental import IncrementalTable
 from tallyard.sources.schemas import schema_text
 from tallyard.sources.scratch import scratch_folder
 
-_UNDATED = "undated"
+_LINE_COLUMNS = ("ponumber", "brand", "quantity", "dollars", "podate", "receivingdate")
+_MONTH_PREFIX = "month="
 
 
 class OrderSummary:
     """The figures of ``po_rollup`` as a table in ``folder``, kept current without rereading earlier lines.
 
     A distinct count and a mean cannot be updated from themselves. Each batch's sums per order and article are
-    therefore appended to a ledger, and only the orders that the batch touches are worked out again from it.
+    therefore appended to a ledger, and only the orders that the batch touches are worked out again from it. Both
+    tables note which delivery of each batch they hold, so the next merge finishes one that stopped between them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        no_entries = _ledger_entries(small_frame(spark, [], schema_text("purchases")))
+        self._spark = spark
+        no_entries = _ledger_entries(small_frame(spark, [], schema_text("purchases")), batch="", delivery="")
         self._ledger = IncrementalTable(spark, f"{folder}/ledger").create_if_absent(no_entries.schema)
         self._orders = IncrementalTable(spark, f"{folder}/orders")
-        self._orders.create_if_absent(_order_figures(no_entries).schema, key=["ponumber"])
+        self._orders.create_if_absent(_order_figures(no_entries, {}).schema, key=["ponumber"])
+
+    @property
+    def batches(self) -> list[str]:
+        """The names of the batches delivered so far."""
+        return list(self._ledger.progress)
 
-    def merge(self, batch: str, lines: DataFrame) -> bool:
-        """Merge purchase lines under the batch's name. Returns false, changing nothing, if it was merged before.
+    def merge(self, batches: Mapping[str, DataFrame]) -> list[str]:
+        """Merge named batches of purchase lines, one after the other, and return the names that changed anything.
 
-        Both tables note the batches they hold, so a merge that stopped between them is finished by repeating it.
+        A batch that comes again with the same lines is ignored; with other lines it replaces its earlier delivery.
         """
-        merged, entered = (table.progress.get("batches", []) for table in (self._orders, self._ledger))
-        if batch in merged:
-            return False
-        if batch not in entered:
-            self._ledger.write(_ledger_entries(lines), {"batches": [*entered, batch]})
-        touched = lookup_join(self._ledger.read(), lines.select("ponumber").distinct(), "ponumber")
-        self._orders.write(_order_figures(touched), {"batches": [*merged, batch]})
-        return True
+        self._enter(batches)
+        return self._update_orders()
 
     def read(self) -> DataFrame:
-        return self._orders.read()
-
-
-def po_rollup_merge(spark: SparkSession, source: Source, summary_dir: str | None = None) -> DataFrame:
+        return self._orders.read().where("has_lines").drop("has_lines")
+
+    def _enter(self, batches: Mapping[str, DataFrame]) -> None:
+        contents = run_together(self._spark, {name: partial(_content, lines) for name, lines in batches.items()})
+        entered, writes = self._ledger.progress, []
+        for name, lines in batches.items():
+            if name not in entered or entered[name]["content"] != contents[name]:
+                entered = {**entered, name: {"delivery": uuid.uuid4().hex[:12], "content": contents[name]}}
+                writes.append((_ledger_entries(lines, name, entered[name]["delivery"]), entered))
+        self._ledger.write_each(writes)
+
+    def _update_orders(self) -> list[str]:
+        merged, writes = self._orders.progress, []
+        due = {name: note for name, note in self._ledger.progress.items() if merged.get(name) != note}
+        if not due:
+            return []
+        ledger = self._ledger.read()
+        hot = find_hot_keys(ledger, "ponumber")
+        for name, note in due.items():
+            # Order numbers rise with time, so this range lets Parquet skip most of the ledger.
+            nearby = ledger.where(_order_range(note) | _order_range(merged.get(name, note)))
+            touched = nearby.where(F.col("batch") == name).select("ponumber").distinct()
+            merged = {**merged, name: note}
+            writes.append((_order_figures(lookup_join(nearby, touched, "ponumber", hot=hot), merged), merged))
+        self._orders.write_each(writes)
+        return list(due)
+
+
+def po_rollup_merge(
+    spark: SparkSession, source: Source, summary_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
     """Merge the purchase lines into the summary in ``summary_dir`` by month of receipt, and return the summary.
 
-    Lines without a valid receiving date form one more batch. Months that the summary already holds are skipped,
-    so a stopped run can simply be started again. Lines that turn up later for such a month need a batch of their
-    own: see ``OrderSummary.merge``.
+    Lines without a valid receiving date form one more batch. Only months that have changed since the last run are
+    merged, so the job can be repeated, or started again after a stop, at any time. If the source holds only new
+    lines rather than all of them, give them a ``batch`` name and they are merged as one batch.
     """
     purchases = load_table(spark, source, "purchases")
     summary = OrderSummary(spark, summary_dir or scratch_folder(spark, "order-summary"))
-    for month, lines in _monthly_batches(purchases).items():
-        summary.merge(month, lines)
+    if batch:
+        summary.merge({batch: purchases})
+    else:
+        emptied = {name: purchases.limit(0) for name in summary.batches if name.startswith(_MONTH_PREFIX)}
+        summary.merge(emptied | _monthly_batches(purchases))
     return summary.read()
 
 
 def _monthly_batches(purchases: DataFrame) -> dict[str, DataFrame]:
     """The lines filed by month in one pass, so that no batch has to scan the whole table."""
     spark, folder = purchases.sparkSession, scratch_folder(purchases.sparkSession, "monthly-lines")
-    lines = purchases.select("ponumber", "brand", "quantity", "dollars", "podate", "receivingdate")
-    month = F.when(parse_day("receivingdate").isNotNull(), F.substring("receivingdate", 1, 7)).otherwise(_UNDATED)
+    lines = purchases.select(*_LINE_COLUMNS)
+    month = F.when(parse_day("receivingdate").isNotNull(), F.substring("receivingdate", 1, 7)).otherwise("undated")
     lines.withColumn("month", month).write.parquet(folder, partitionBy="month")
-    return {
-        name.removeprefix("month="): spark.read.schema(lines.schema).parquet(f"{folder}/{name}")
-        for name in SharedPath(spark, folder).names()
-        if name.startswith("month=")
-    }
+    names = [name for name in SharedPath(spark, folder).names() if name.startswith(_MONTH_PREFIX)]
+    return {name: spark.read.schema(lines.schema).parquet(f"{folder}/{name}") for name in names}
+
+
+def _content(lines: DataFrame) -> dict:
+    """What tells one delivery of a batch from another, whatever the order of its lines."""
+    return (
+        with_row_id(lines, _LINE_COLUMNS)
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum(F.col(ROW_ID).cast("decimal(28,0)")).cast("string").alias("checksum"),
+            F.min("ponumber").alias("first_order"),
+            F.max("ponumber").alias("last_order"),
+        )
+        .first()
+        .asDict()
+    )
+
+
+def _order_range(note: dict) -> Column:
+    return F.col("ponumber").between(F.lit(note["content"]["first_order"]), F.lit(note["content"]["last_order"]))
 
 
-def _ledger_entries(lines: DataFrame) -> DataFrame:
+def _ledger_entries(lines: DataFrame, batch: str, delivery: str) -> DataFrame:
     return (
         lines.where(F.col("ponumber").isNotNull())
         .withColumn("delay", receiving_delay())
@@ -85,14 +139,26 @@ def _ledger_entries(lines: DataFrame) -> DataFrame:
             money_sum("dollars").alias("dollars"),
             F.sum("delay").alias("delay_days"),
             F.count("delay").alias("n_dated"),
+            F.lit(batch).alias("batch"),
+            F.lit(delivery).alias("delivery"),
         )
     )
 
 
-def _order_figures(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("ponumber").agg(
-        F.count_distinct("brand").alias("total_brands"),
-        or_zero(F.sum("quantity")).alias("total_item_quantity"),
-        money_sum_or_zero("dollars").alias("total_item_dollars"),
-        ratio(F.sum("delay_days"), F.sum("n_dated")).alias("avg_receiving_delay"),
+def _order_figures(entries: DataFrame, merged: Mapping[str, dict]) -> DataFrame:
+    """Entries of replaced deliveries count for nothing, but still name the orders that have lost their lines."""
+    is_current = F.col("delivery").isin([note["delivery"] for note in merged.values()])
+    brand, quantity, dollars, delay_days, n_dated = (
+        F.when(F.col("is_current"), F.col(name)) for name in ("brand", "quantity", "dollars", "delay_days", "n_dated")
+    )
+    return (
+        entries.withColumn("is_current", is_current)
+        .groupBy("ponumber")
+        .agg(
+            F.count_distinct(brand).alias("total_brands"),
+            or_zero(F.sum(quantity)).alias("total_item_quantity"),
+            money_sum_or_zero(dollars).alias("total_item_dollars"),
+            ratio(F.sum(delay_days), F.sum(n_dated)).alias("avg_receiving_delay"),
+            F.bool_or("is_current").alias("has_lines"),
+        )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.cleaning import COPIES, audit_cleaning, count_copies
-from tallyard.operators.profiling import approximate_describe, column_profile, describe, missing_values
+from tallyard.operators.profiling import column_profile, describe, missing_values
 from tallyard.plans.freight import dataset as freight
 from tallyard.plans.risk import labels as risk
 from tallyard.sources import Source, load_table, open_store
@@ -32,8 +32,8 @@ def describe_table(spark: SparkSession, source: Source, table: str = "vendor_inv
 
 
 def approx_describe(spark: SparkSession, source: Source, rank_error: float = 0.001) -> DataFrame:
-    """Price, quantity and value of all purchase lines in one pass, with approximate quartiles."""
-    return approximate_describe(load_table(spark, source, "purchases"), ["purchaseprice", "quantity", "dollars"], rank_error)
+    """Price, quantity and value of all purchase lines, with quartiles that may be ``rank_error`` off in rank."""
+    return describe(load_table(spark, source, "purchases"), ["purchaseprice", "quantity", "dollars"], rank_error)
 
 
 def cleaning_audit(spark: SparkSession, source: Source) -> DataFrame:

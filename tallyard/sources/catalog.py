@@ -2,13 +2,13 @@
 
 import re
 import threading
-import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import SourceNotFoundError
-from tallyard.sources.scratch import scratch_folder
+from tallyard.sources.files import unique_stamp
 from tallyard.sources.store import Store
 
 # Tables are written concurrently, and not every metastore lets two callers create one database.
@@ -26,16 +26,6 @@ class CatalogDatabase(Store):
         if not re.fullmatch(r"\w+(\.\w+)?", self.name):
             raise ValueError(f"Not a database name: {self.name!r}")
 
-    @classmethod
-    def named(cls, spark: SparkSession, database: str | Store | None, label: str) -> Store:
-        """The catalog database of that name, or any other store as it is.
-
-        ``None`` gives a database with a fresh name whose files last until the application ends, for trial runs.
-        """
-        if database is None:
-            return cls(f"{label}_{uuid.uuid4().hex[:12]}", scratch_folder(spark, label))
-        return database if isinstance(database, Store) else cls(database)
-
     def tables(self, spark: SparkSession) -> list[str]:
         if not spark.catalog.databaseExists(self.name):
             raise SourceNotFoundError(f"Database not found: {self.name}")
@@ -46,10 +36,16 @@ class CatalogDatabase(Store):
             raise SourceNotFoundError(f"Table '{table}' not found in database {self.name}")
         return spark.table(f"{self.name}.{table}")
 
+    def address(self, spark: SparkSession) -> str:
+        return f"catalog:{self.name.lower()}"
+
     def write(self, rows: DataFrame, table: str) -> None:
-        # With an explicit path, files left by a run that stopped midway are replaced instead of blocking this one.
-        path = f"{self._create(rows.sparkSession)}/{table}"
-        rows.write.saveAsTable(f"{self.name}.{table}", format="parquet", mode="overwrite", path=path)
+        """The files are complete, in a fresh folder, before the table's name is pointed at them."""
+        spark, name = rows.sparkSession, f"{self.name}.{table}"
+        path = f"{self._create(spark)}/{table}-{unique_stamp()}"
+        rows.write.parquet(path)
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        spark.catalog.createTable(name, path, "parquet", rows.schema)
 
     def _create(self, spark: SparkSession) -> str:
         """Create the database if it is absent, and return its location."""
@@ -58,4 +54,4 @@ class CatalogDatabase(Store):
             statement += " LOCATION '{}'".format(self.location.replace("\\", "\\\\").replace("'", "\\'"))
         with _creating:
             spark.sql(statement)
-        return spark.catalog.getDatabase(self.name).locationUri
+        return unquote(spark.catalog.getDatabase(self.name).locationUri)

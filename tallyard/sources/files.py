@@ -1,11 +1,17 @@
 """Small files and folder listings on any file system that Spark can reach (HDFS, object stores, mounts)."""
 
+import time
 import uuid
 from os import PathLike
 
 from pyspark.sql import SparkSession
 
 
+def unique_stamp() -> str:
+    """A name part that no other run will use, and that sorts by the time at which it was made."""
+    return f"{time.strftime('%Y%m%d_%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:10]}"
+
+
 class SharedPath:
     """A path resolved through the session's Hadoop configuration, with a few of ``pathlib``'s methods."""
 
@@ -21,6 +27,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -39,18 +49,23 @@ class SharedPath:
 
     def create(self, text: str) -> None:
         """Write a new file so that readers see all of it or none. An existing file is never replaced."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = SharedPath(self._spark, f"{self}.{unique_stamp()}.draft")
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"Another writer has already created {self}")
+        draft.rename(self)
+
+    def rename(self, target: "SharedPath") -> None:
+        """Give this file or folder another path, at which there must be nothing yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"Another writer has already created {target}")
 
     def new_temporary_folder(self, prefix: str) -> "SharedPath":
         """Make a folder with a fresh name inside this one. Only that new folder goes when the JVM exits."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder = self / f"{prefix}-{unique_stamp()}"
         self._files.mkdirs(folder._path)
         self._files.deleteOnExit(folder._path)
         return folder

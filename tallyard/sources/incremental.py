@@ -1,13 +1,14 @@
 """A Parquet table that takes one batch at a time, exactly once, without rewriting what it already holds."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.errors import SourceNotFoundError
+from tallyard.session import run_together
 from tallyard.sources.versions import VersionedFolder
 
 
@@ -19,7 +20,7 @@ class IncrementalTable:
     keeps the parts that a reader opens logarithmic in the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 24):
         self._spark = spark
         self._versions = VersionedFolder(spark, folder)
         self._merge_every = merge_every
@@ -40,11 +41,13 @@ class IncrementalTable:
 
     def write(self, rows: DataFrame, progress: dict) -> None:
         """Add a batch, which holds a key at most once. Rows and ``progress`` take effect together or not at all."""
-        parts = [*self._manifest["parts"], self._write_part(rows, generation=0)]
-        while len(parts) >= self._merge_every and parts[-self._merge_every]["generation"] == parts[-1]["generation"]:
-            older, newest = parts[: -self._merge_every], parts[-self._merge_every :]
-            parts = [*older, self._write_part(self._current_rows(newest), newest[0]["generation"] + 1)]
-        self._versions.commit({**self._manifest, "parts": parts, "progress": progress})
+        self._commit(self._write_part(rows), progress)
+
+    def write_each(self, batches: Sequence[tuple[DataFrame, dict]]) -> None:
+        """``write`` for a backlog: the batches are computed side by side and take effect one by one, in order."""
+        writes = {place: partial(self._write_part, rows) for place, (rows, _) in enumerate(batches)}
+        for part, (_, progress) in zip(run_together(self._spark, writes).values(), batches):
+            self._commit(part, progress)
 
     @property
     def _manifest(self) -> dict:
@@ -52,19 +55,27 @@ class IncrementalTable:
             raise SourceNotFoundError(f"No stored table in {self._versions.folder}")
         return self._versions.manifest
 
-    def _write_part(self, rows: DataFrame, generation: int) -> dict:
+    def _write_part(self, rows: DataFrame, generation: int = 0) -> dict:
         name = self._versions.new_part()
         rows.write.parquet(self._versions.path(name))
         return {"name": name, "generation": generation}
 
+    def _commit(self, part: dict, progress: dict) -> None:
+        parts = [*self._manifest["parts"], part]
+        while len(parts) >= self._merge_every and parts[-self._merge_every]["generation"] == parts[-1]["generation"]:
+            older, newest = parts[: -self._merge_every], parts[-self._merge_every :]
+            rows = self._current_rows(newest)
+            # Resolving keys shuffles the rows into full-sized files anyway; appended rows need asking.
+            merged = rows if self._manifest["key"] else rows.hint("rebalance")
+            parts = [*older, self._write_part(merged, newest[0]["generation"] + 1)]
+        self._versions.commit({**self._manifest, "parts": parts, "progress": progress})
+
     def _current_rows(self, parts: list[dict]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(self._manifest["schema"]))
         paths = [self._versions.path(part["name"]) for part in parts]
         key = self._manifest["key"]
         if not key or len(paths) < 2:
             return reader.parquet(*paths)
-        stacked = reduce(
-            DataFrame.union, (reader.parquet(path).withColumn("_age", F.lit(-age)) for age, path in enumerate(paths))
-        )
+        aged = (reader.parquet(path).withColumn("_age", F.lit(age)) for age, path in enumerate(reversed(paths)))
         newest_first = F.row_number().over(Window.partitionBy(*key).orderBy("_age"))
-        return stacked.withColumn("_age", newest_first).where(F.col("_age") == 1).drop("_age")
+        return reduce(DataFrame.union, aged).withColumn("_age", newest_first).where(F.col("_age") == 1).drop("_age")

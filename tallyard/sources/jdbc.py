@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from tallyard.errors import SourceNotFoundError
+from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 
 # Columns whose values are spread evenly enough to divide a table by, best first.
@@ -54,8 +55,9 @@ class JdbcDatabase(Store):
         return spark.read.jdbc(self.url, table, properties=self._properties(), **division)
 
     def write(self, rows: DataFrame, table: str) -> None:
+        """The rows are computed and stored before the earlier table is dropped, since they may derive from it."""
         properties = {"numPartitions": str(self.max_connections), **self._properties()}
-        rows.write.jdbc(self.url, table, mode="overwrite", properties=properties)
+        materialize(rows, table).write.jdbc(self.url, table, mode="overwrite", properties=properties)
 
     def _ranges(self, spark: SparkSession, table: str) -> dict:
         """Reader arguments that divide a table by value. The outer ranges are open, and one takes the nulls."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import SourceNotFoundError
-from tallyard.sources.files import SharedPath
+from tallyard.sources.files import SharedPath, unique_stamp
 from tallyard.sources.store import Store
 
 _SUFFIX = ".parquet"
@@ -24,13 +24,23 @@ class ParquetFolder(Store):
         return sorted(name.removesuffix(_SUFFIX) for name in folder.names() if name.endswith(_SUFFIX))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        path = self._path(table)
-        if not SharedPath(spark, path).exists():
+        path = SharedPath(spark, self.location) / f"{table}{_SUFFIX}"
+        if not path.exists():
             raise SourceNotFoundError(f"Table '{table}' not found: there is no {path}")
-        return spark.read.parquet(path)
+        return spark.read.parquet(str(path))
 
-    def write(self, rows: DataFrame, table: str) -> None:
-        rows.write.parquet(self._path(table), mode="overwrite")
+    def address(self, spark: SparkSession) -> str:
+        return SharedPath(spark, self.location).qualified()
 
-    def _path(self, table: str) -> str:
-        return f"{self.location.rstrip('/')}/{table}{_SUFFIX}"
+    def write(self, rows: DataFrame, table: str) -> None:
+        """The new table is complete before it takes the name, and the earlier one is kept under ``_replaced``.
+
+        Spark's overwrite mode deletes first, so a failed run would leave no table at all.
+        """
+        folder, stamp = SharedPath(rows.sparkSession, self.location), unique_stamp()
+        incoming, current = folder / f"_incoming-{table}-{stamp}", folder / f"{table}{_SUFFIX}"
+        rows.write.parquet(str(incoming))
+        if current.exists():
+            current.rename(folder / f"_replaced/{table}-{stamp}")
+        incoming.rename(current)
+        rows.sparkSession.catalog.refreshByPath(str(current))

@@ -2,12 +2,11 @@
 
 import re
 import tempfile
-import uuid
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.sources.files import SharedPath
+from tallyard.sources.files import SharedPath, unique_stamp
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{unique_stamp()}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

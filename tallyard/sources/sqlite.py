@@ -82,7 +82,7 @@ class SqliteFiles(Store):
                 stored = dict(database.execute("SELECT name, upper(type) FROM pragma_table_info(?)", [table]))
             if not stored:
                 raise SourceNotFoundError(f"Table '{table}' not found in {path}")
-            require_columns(stored, types or declared, f"Table '{table}' in {path}")
+            require_columns(stored, map(str.lower, types or declared), f"Table '{table}' in {path}")
             types = types or {name: declared.get(name.lower(), _by_affinity(kind)) for name, kind in stored.items()}
         return types
 

@@ -16,6 +16,10 @@ class Store(ABC):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table as it is stored. Raises ``SourceNotFoundError`` if there is none of that name."""
 
+    def address(self, spark: SparkSession) -> object:
+        """A value that is equal for two ways of naming the same place."""
+        return self
+
     def write(self, rows: DataFrame, table: str) -> None:
         """Store the rows as a table, replacing an earlier table of that name."""
         raise TypeError(f"{type(self).__name__} is read-only")

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import SourceNotFoundError
 from tallyard.sources.catalog import CatalogDatabase
+from tallyard.sources.files import unique_stamp
 from tallyard.sources.jdbc import JdbcDatabase
 from tallyard.sources.parquet import ParquetFolder
 from tallyard.sources.schemas import conform
+from tallyard.sources.scratch import scratch_folder
 from tallyard.sources.sqlite import SQLITE_SUFFIXES, SqliteFiles
 from tallyard.sources.store import Store
 
@@ -53,6 +55,16 @@ def open_store(source: Source) -> Store:
     return ParquetFolder(location)
 
 
+def open_database(spark: SparkSession, database: Source | None, label: str) -> Store:
+    """Like ``open_store``, except that a bare name means a catalog database.
+
+    ``None`` gives a database with a fresh name whose files last until the application ends, for trial runs.
+    """
+    if database is None:
+        return CatalogDatabase(f"{label}_{unique_stamp()}", scratch_folder(spark, label))
+    return CatalogDatabase(database) if isinstance(database, str) and database.isidentifier() else open_store(database)
+
+
 def load_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table with its declared schema. Fails at once if the table or one of its columns is missing."""
     store = open_store(source)

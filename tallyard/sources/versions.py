@@ -1,11 +1,10 @@
 """A folder whose content changes all at once, for saved models and incrementally updated tables."""
 
 import json
-import uuid
 
 from pyspark.sql import SparkSession
 
-from tallyard.sources.files import SharedPath
+from tallyard.sources.files import SharedPath, unique_stamp
 
 
 class VersionedFolder:
@@ -24,7 +23,7 @@ class VersionedFolder:
 
     def new_part(self) -> str:
         """The name of an unused sub-folder, to be listed in the next manifest."""
-        return f"data/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        return f"data/{self._version + 1:08d}-{unique_stamp()}"
 
     def path(self, part: str) -> str:
         """Where a part lies. Manifests hold only names, so the whole folder can be moved or copied."""

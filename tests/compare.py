@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tallyard.sources.schemas import SCHEMAS
@@ -49,3 +50,14 @@ def _same(got: object, wanted: object) -> bool:
 def _sort_key(row: Sequence) -> tuple:
     exact = [(0,) if value is None else (1,) if isinstance(value, float) else (2, value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
+
+
+def roc_area(labels: pd.Series, scores: pd.Series) -> float:
+    """The chance that a positive outscores a negative, from their ranks."""
+    n_positive, n_negative = labels.sum(), (1 - labels).sum()
+    return (scores.astype(float).rank()[labels == 1].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
+
+
+def written(folder: Path) -> dict[str, pd.DataFrame]:
+    """The tables that a job wrote to a folder."""
+    return {path.name.removesuffix(".parquet"): pd.read_parquet(path) for path in folder.glob("*.parquet")}
