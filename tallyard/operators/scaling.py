@@ -26,12 +26,20 @@ class Scaling:
         ).first()
         return cls(dict(zip(features, centers)), dict(zip(features, scales)))
 
+    @classmethod
+    def of(cls, scaled_rows: DataFrame) -> "Scaling":
+        """The scaling that was applied to these rows, even if they have been stored since, for use on new ones."""
+        notes = {each.metadata["feature"]: each.metadata for each in scaled_rows.schema if "center" in each.metadata}
+        return cls(*({feature: note[part] for feature, note in notes.items()} for part in ("center", "scale")))
+
     def scaled(self, feature: str) -> Column:
         return (F.col(feature).cast("double") - self.centers[feature]) / self.scales[feature]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``scaled_<feature>`` for every feature."""
-        return rows.withColumns({f"scaled_{feature}": self.scaled(feature) for feature in self.centers})
+        """Add ``scaled_<feature>`` for every feature, with its center and scale in the column's metadata."""
+        notes = [{"feature": name, "center": self.centers[name], "scale": self.scales[name]} for name in self.centers]
+        scaled = (self.scaled(note["feature"]).alias(f"scaled_{note['feature']}", metadata=note) for note in notes)
+        return rows.select("*", *scaled)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(feature, center, self.scales[feature]) for feature, center in self.centers.items()]

@@ -6,9 +6,11 @@ are found beforehand and salted. Without hot keys the join is a plain one.
 """
 
 import math
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.01
@@ -70,9 +72,17 @@ def lookup_join(
         return facts.join(lookup, key, how)
 
     is_hot = F.col(key).isin(values)
-    # Unlike rand(), this salt sends a row the same way when a lost task is run again. The partition number
-    # is there to spread exact copies.
-    salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(hot.slices))
-    salted = facts.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), salt).otherwise(0))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.slices - 1).otherwise(0))))
+    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(_scatter(facts), F.lit(hot.slices))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.slices - 1).otherwise(0)))
+    salted, replicated = facts.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs even between exact copies, yet unlike ``rand()`` is the same when a task is run again."""
+    # Only rows that come straight from Parquet files know their place in them.
+    with suppress(AnalysisException):
+        position = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(position).schema[0].dataType.names:
+            return F.hash(position["file_name"], position["row_index"])
+    return F.hash("*", F.spark_partition_id())

@@ -83,8 +83,8 @@ def invoice_prepare(
 ) -> DataFrame:
     """The labelled invoices with a stratified ``split`` and each feature standardized on the training rows.
 
-    Written to ``output``: ``missing_values``, ``cleaning_audit``, ``class_balance``, and in ``scaling`` the fitted
-    center and scale of each feature.
+    The fitted scaling travels with the rows: ``Scaling.of(result)`` gives it back. Written to ``output``:
+    ``missing_values``, ``cleaning_audit``, ``class_balance`` and ``scaling``.
     """
     invoices, purchases = load_table(spark, source, "vendor_invoice"), load_table(spark, source, "purchases")
     matched = materialize(_identified(matched_invoices(invoices, purchases)), "matched-invoices")

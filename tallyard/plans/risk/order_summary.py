@@ -11,7 +11,7 @@ from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import money_sum, money_sum_or_zero, or_zero, ratio
 from tallyard.operators.frames import small_frame
 from tallyard.operators.sampling import ROW_ID, with_row_id
-from tallyard.operators.skew import find_hot_keys, lookup_join
+from tallyard.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tallyard.plans.risk.orders import receiving_delay
 from tallyard.session import run_together
 from tallyard.sources import Source, load_table
@@ -22,6 +22,7 @@ from tallyard.sources.scratch import scratch_folder
 
 _LINE_COLUMNS = ("ponumber", "brand", "quantity", "dollars", "podate", "receivingdate")
 _MONTH_PREFIX = "month="
+_MOST_LINES_TO_BROADCAST = 2_000_000
 
 
 class OrderSummary:
@@ -34,8 +35,9 @@ class OrderSummary:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        no_entries = _ledger_entries(small_frame(spark, [], schema_text("purchases")), batch="", delivery="")
-        self._ledger = IncrementalTable(spark, f"{folder}/ledger").create_if_absent(no_entries.schema)
+        no_entries = _ledger_entries(small_frame(spark, [], schema_text("purchases")), delivery="")
+        self._ledger = IncrementalTable(spark, f"{folder}/ledger")
+        self._ledger.create_if_absent(no_entries.schema, order=["ponumber", "brand"])
         self._orders = IncrementalTable(spark, f"{folder}/orders")
         self._orders.create_if_absent(_order_figures(no_entries, {}).schema, key=["ponumber"])
 
@@ -61,7 +63,7 @@ class OrderSummary:
         for name, lines in batches.items():
             if name not in entered or entered[name]["content"] != contents[name]:
                 entered = {**entered, name: {"delivery": uuid.uuid4().hex[:12], "content": contents[name]}}
-                writes.append((_ledger_entries(lines, name, entered[name]["delivery"]), entered))
+                writes.append((_ledger_entries(lines, entered[name]["delivery"]), entered))
         self._ledger.write_each(writes)
 
     def _update_orders(self) -> list[str]:
@@ -72,11 +74,9 @@ class OrderSummary:
         ledger = self._ledger.read()
         hot = find_hot_keys(ledger, "ponumber")
         for name, note in due.items():
-            # Order numbers rise with time, so this range lets Parquet skip most of the ledger.
-            nearby = ledger.where(_order_range(note) | _order_range(merged.get(name, note)))
-            touched = nearby.where(F.col("batch") == name).select("ponumber").distinct()
+            entries = _entries_of_touched_orders(ledger, [note, merged.get(name, note)], hot)
             merged = {**merged, name: note}
-            writes.append((_order_figures(lookup_join(nearby, touched, "ponumber", hot=hot), merged), merged))
+            writes.append((_order_figures(entries, merged), merged))
         self._orders.write_each(writes)
         return list(due)
 
@@ -125,11 +125,19 @@ def _content(lines: DataFrame) -> dict:
     )
 
 
-def _order_range(note: dict) -> Column:
-    return F.col("ponumber").between(F.lit(note["content"]["first_order"]), F.lit(note["content"]["last_order"]))
+def _entries_of_touched_orders(ledger: DataFrame, notes: list[dict], hot: HotKeys) -> DataFrame:
+    """Every ledger entry of the orders that occur in the noted deliveries."""
+    contents = [note["content"] for note in notes]
+    ends = [content[end] for content in contents for end in ("first_order", "last_order") if content[end] is not None]
+    # Order numbers rise with time, so this range lets Parquet skip most of the ledger.
+    nearby = ledger.where(F.col("ponumber").between(min(ends, default=None), max(ends, default=None)))
+    touched = nearby.where(F.col("delivery").isin([note["delivery"] for note in notes])).select("ponumber").distinct()
+    if all(content["n_lines"] <= _MOST_LINES_TO_BROADCAST for content in contents):
+        return nearby.join(F.broadcast(touched), "ponumber")
+    return lookup_join(nearby, touched, "ponumber", hot=hot)
 
 
-def _ledger_entries(lines: DataFrame, batch: str, delivery: str) -> DataFrame:
+def _ledger_entries(lines: DataFrame, delivery: str) -> DataFrame:
     return (
         lines.where(F.col("ponumber").isNotNull())
         .withColumn("delay", receiving_delay())
@@ -139,7 +147,6 @@ def _ledger_entries(lines: DataFrame, batch: str, delivery: str) -> DataFrame:
             money_sum("dollars").alias("dollars"),
             F.sum("delay").alias("delay_days"),
             F.count("delay").alias("n_dated"),
-            F.lit(batch).alias("batch"),
             F.lit(delivery).alias("delivery"),
         )
     )

@@ -1,11 +1,11 @@
 """What the tables hold, and how much of it the models can use."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.errors import SourceNotFoundError
 from tallyard.operators.cleaning import COPIES, audit_cleaning, count_copies
 from tallyard.operators.profiling import column_profile, describe, missing_values
 from tallyard.plans.freight import dataset as freight
@@ -19,10 +19,13 @@ def preview_rows(spark: SparkSession, source: Source, table: str = "purchases",
     return load_table(spark, source, table).limit(limit)
 
 
-def schema_profile(spark: SparkSession, source: Source, tables: Sequence[str] = PURCHASING_TABLES) -> DataFrame:
-    """Each column of each table as the source stores it: its place, its type, and how well it is filled."""
+def schema_profile(spark: SparkSession, source: Source, all_tables: bool = False) -> DataFrame:
+    """The purchasing tables that the source holds, or all its tables, with each column's stored type and fill."""
     store = open_store(source)
-    profiles = (_tagged("table_name", table.lower(), column_profile(store.read(spark, table))) for table in tables)
+    tables = [table for table in store.tables(spark) if all_tables or table in PURCHASING_TABLES]
+    if not tables:
+        raise SourceNotFoundError(f"There are no tables to profile in {store}")
+    profiles = (_tagged("table_name", table, column_profile(store.read(spark, table))) for table in tables)
     return reduce(DataFrame.union, profiles)
 
 

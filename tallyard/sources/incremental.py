@@ -20,14 +20,18 @@ class IncrementalTable:
     keeps the parts that a reader opens logarithmic in the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 24):
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 16):
         self._spark = spark
         self._versions = VersionedFolder(spark, folder)
         self._merge_every = merge_every
 
-    def create_if_absent(self, schema: StructType, key: Sequence[str] = ()) -> "IncrementalTable":
+    def create_if_absent(
+        self, schema: StructType, key: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> "IncrementalTable":
+        """Merged parts are sorted by ``order``, if given, so that readers who want a range of it can skip the rest."""
         if self._versions.manifest is None:
-            self._versions.commit({"schema": schema.jsonValue(), "key": list(key), "parts": [], "progress": {}})
+            layout = {"schema": schema.jsonValue(), "key": list(key), "order": list(order)}
+            self._versions.commit({**layout, "parts": [], "progress": {}})
         return self
 
     @property
@@ -64,12 +68,16 @@ class IncrementalTable:
         parts = [*self._manifest["parts"], part]
         while len(parts) >= self._merge_every and parts[-self._merge_every]["generation"] == parts[-1]["generation"]:
             older, newest = parts[: -self._merge_every], parts[-self._merge_every :]
-            rows = self._current_rows(newest)
-            # Resolving keys shuffles the rows into full-sized files anyway; appended rows need asking.
-            merged = rows if self._manifest["key"] else rows.hint("rebalance")
-            parts = [*older, self._write_part(merged, newest[0]["generation"] + 1)]
+            parts = [*older, self._write_part(self._merged(newest), newest[0]["generation"] + 1)]
         self._versions.commit({**self._manifest, "parts": parts, "progress": progress})
 
+    def _merged(self, parts: list[dict]) -> DataFrame:
+        """The parts' rows, laid out for full-sized files. Resolving keys already shuffles them so."""
+        rows, order = self._current_rows(parts), self._manifest["order"]
+        if order:
+            return rows.orderBy(*order)
+        return rows if self._manifest["key"] else rows.hint("rebalance")
+
     def _current_rows(self, parts: list[dict]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(self._manifest["schema"]))
         paths = [self._versions.path(part["name"]) for part in parts]

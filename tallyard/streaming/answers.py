@@ -13,6 +13,7 @@ from tallyard.plans.risk.orders import order_totals
 from tallyard.plans.risk.verdicts import with_verdict
 from tallyard.sources.schemas import INVOICE_DATES, column_named
 from tallyard.sources.scratch import materialize
+from tallyard.streaming.copies import first_arrivals
 from tallyard.streaming.feeds import RESULTS, result_table, run_batches, store_stream, write_once
 
 REJECTED = "rejected"
@@ -21,14 +22,14 @@ REJECTED = "rejected"
 def quote_requests(freight_requests: DataFrame, model_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
     """Quote each freight request once, from the saved freight model."""
     model = load_model(freight_requests.sparkSession, model_dir).model
-    quoted = model.predict(freight_requests.dropDuplicates(["request_id"]), "predicted_freight")
+    quoted = model.predict(first_arrivals(freight_requests, ["request_id"]), "predicted_freight")
     return store_stream(quoted.select("request_id", "requested_at", "predicted_freight"), folder, every=every)
 
 
 def score_requests(risk_requests: DataFrame, model_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
     """Score each risk request once, from the saved risk model."""
     model = load_model(risk_requests.sparkSession, model_dir).model
-    scored = with_verdict(model, risk_requests.dropDuplicates(["request_id"]))
+    scored = with_verdict(model, first_arrivals(risk_requests, ["request_id"]))
     return store_stream(scored.select("request_id", "requested_at", "scored", "label", "risk_proba"), folder, every=every)
 
 
@@ -59,7 +60,7 @@ def flag_invoices(
             flagged.unpersist()
             batch.unpersist()
 
-    return run_batches(vendor_invoice.distinct(), folder, handle, every)
+    return run_batches(first_arrivals(vendor_invoice), folder, handle, every)
 
 
 def _with_status(invoices: DataFrame, orders: DataFrame, rules: RiskRules) -> DataFrame:

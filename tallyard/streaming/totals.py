@@ -8,6 +8,7 @@ from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import money_sum, money_sum_or_zero
 from tallyard.plans.reports.vendors import with_freight_percentage
 from tallyard.plans.risk.labels import RiskRules
+from tallyard.streaming.copies import first_arrivals
 from tallyard.streaming.feeds import store_stream
 
 
@@ -45,7 +46,7 @@ def track_billing_status(
     """
     has_order = F.col("ponumber").isNotNull()
     lines = purchases.where(has_order).select("ponumber", "dollars", F.lit(False).alias("billed"))
-    invoices = vendor_invoice.where(has_order).distinct().select("ponumber", "dollars", F.lit(True).alias("billed"))
+    invoices = first_arrivals(vendor_invoice.where(has_order)).select("ponumber", "dollars", F.lit(True).alias("billed"))
     billed = F.col("billed")
     orders = (
         lines.union(invoices)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.errors import ModelNotFoundError
 from tallyard.models.store import load_model
 from tallyard.models.tuning import TreeGrid
+from tallyard.operators.scaling import Scaling
 from tallyard.plans.risk import analysis, plain_sql, training
 from tallyard.plans.risk.dataset import ALL_FEATURES, FEATURES, balance_report, invoice_prepare
 from tallyard.plans.risk.evaluation import invoice_evaluate, invoice_trial
@@ -74,6 +75,9 @@ class TestPreparing:
             train = values[rows["split"] == "train"]
             assert list(scaling.loc[feature]) == pytest.approx([train.mean(), train.std(ddof=0)])
             assert list(rows[f"scaled_{feature}"]) == pytest.approx(list((values - train.mean()) / train.std(ddof=0)))
+        prepared.write.parquet(str(tmp_path / "rows"))
+        handed_over = Scaling.of(spark.read.parquet(str(tmp_path / "rows")))
+        assert handed_over == Scaling(scaling["center"].to_dict(), scaling["scale"].to_dict())
         assert reports["cleaning_audit"]["rows_after"].min() == reports["class_balance"]["n"].sum() == len(rows)
         assert len(reports["missing_values"]) == 15
 

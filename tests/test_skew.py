@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tallyard.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tallyard.plans.reports import inventory, margins, products
 from tallyard.plans.risk import labels, order_summary
+from tallyard.sources.scratch import materialize
+from tallyard.streaming.copies import first_arrivals
 from tests.compare import assert_matches_sql
-from tests.plan_checks import shuffles
+from tests.plan_checks import physical_plan, shuffles
 from tests.tables import messy_tables, write_source
 from tests.test_plain_sql import RESULTS
 
@@ -49,6 +51,18 @@ def test_a_hot_key_is_spread_over_tasks(spark, lookup, hot_key, columns):
     assert largest_task_share(lookup_join(facts, lookup, "key", "left").where(uses_lookup)) < 0.25
 
 
+def test_copies_in_a_single_file_are_spread_too(spark, lookup):
+    facts = materialize(facts_with(spark, 8).select("key").coalesce(1), "copies")
+    assert largest_task_share(lookup_join(facts, lookup, "key")) < 0.25
+
+
+def test_a_stream_thins_out_copies_before_it_shuffles(spark):
+    thinned = physical_plan(first_arrivals(spark.range(5)))
+    assert thinned.index("Exchange") < thinned.index("MapInArrow")
+    rows = spark.range(N_ROWS, numPartitions=2).select(F.when(F.col("id") % 3 == 0, F.col("id") % 2).alias("x"))
+    assert sorted(first_arrivals(rows).collect(), key=str) == [(0,), (1,), (None,)]
+
+
 def test_even_keys_cost_no_extra_shuffle(spark, lookup):
     facts = spark.range(N_ROWS).select((F.col("id") % 5000).alias("key"))
     assert find_hot_keys(facts, "key") == HotKeys()
@@ -85,6 +99,7 @@ def test_jobs_salt_their_hot_keys_and_stay_right(spark, hot_source, job):
     assert_matches_sql(result, hot_source, RESULTS[job])
 
 
-def test_merging_an_order_with_very_many_articles(spark, hot_source):
+def test_merging_batches_too_large_to_broadcast(spark, hot_source, monkeypatch):
+    monkeypatch.setattr(order_summary, "_MOST_LINES_TO_BROADCAST", 100)
     job = order_summary.po_rollup_merge
     assert_matches_sql(job(spark, hot_source), hot_source, RESULTS[job])

@@ -8,7 +8,7 @@ from tallyard.plans.reports.vendors import top_vendors
 from tallyard.plans.warehouse import plain_sql
 from tallyard.plans.warehouse.console import SqlConsole, adhoc_sql
 from tallyard.plans.warehouse.ingest import table_migrate
-from tallyard.plans.warehouse.quality import approx_describe, preview_rows
+from tallyard.plans.warehouse.quality import approx_describe, preview_rows, schema_profile
 from tallyard.sources import CatalogDatabase, JdbcDatabase
 from tallyard.sources.schemas import PURCHASING_TABLES
 from tests.compare import assert_matches_sql, sql_rows
@@ -31,6 +31,15 @@ def test_approximate_quartiles_keep_their_rank_error(spark, request, tables):
             assert (values < quartile).sum() <= (p + 0.001) * n + 1 and (values <= quartile).sum() >= (p - 0.001) * n - 1
 
 
+def test_a_profile_lists_what_the_source_holds(spark, tmp_path):
+    with pytest.raises(SourceNotFoundError):
+        schema_profile(spark, tmp_path)
+    for table in ("end_inventory", "notes"):
+        spark.range(2).toDF("Count").write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert schema_profile(spark, tmp_path).collect() == [("end_inventory", "count", 1, "bigint", 2, 2)]
+    assert schema_profile(spark, tmp_path, all_tables=True).count() == 2
+
+
 class TestMigration:
     def test_a_rerun_replaces_earlier_tables_and_files_left_by_a_stopped_run(self, spark, messy_source, worked_source, tmp_path):
         target = CatalogDatabase("copied", str(tmp_path))
