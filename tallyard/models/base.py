@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.frames import small_frame
+from tallyard.operators.frames import single_row
 from tallyard.sources.schemas import require_columns
 
 
@@ -29,8 +29,7 @@ class Model(ABC):
 
     def predict_one(self, spark: SparkSession, values: Mapping[str, float]) -> float | None:
         """The prediction for one set of feature values."""
-        row = small_frame(spark, [list(map(float, values.values()))], ", ".join(f"{name} double" for name in values))
-        return self.predict(row).first()["prediction"]
+        return self.predict(single_row(spark, values)).first()["prediction"]
 
     @abstractmethod
     def _predict(self, rows: DataFrame, output: str) -> DataFrame: ...

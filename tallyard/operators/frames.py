@@ -17,6 +17,11 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+def single_row(spark: SparkSession, figures: Mapping[str, float | None]) -> DataFrame:
+    """Named figures as one row of floating-point columns."""
+    return small_frame(spark, [list(figures.values())], ", ".join(f"{name} double" for name in figures))
+
+
 def collect_small(rows: DataFrame, at_most: int, what: str) -> list[Row]:
     """Collect a summary that is meant to be small, and fail rather than exhaust memory if it is not."""
     collected = rows.limit(at_most + 1).collect()

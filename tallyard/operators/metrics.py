@@ -72,8 +72,9 @@ def confusion_cells(counts: DataFrame) -> DataFrame:
 
 
 def class_report(counts: DataFrame) -> DataFrame:
-    """One model's precision, recall and F1 per class, with accuracy and the macro and weighted averages."""
-    return counts.select(as_rows({"row_name": F.lit(name), **scores} for name, scores in _report_rows().items()))
+    """Each model's precision, recall and F1 per class, with accuracy and the macro and weighted averages."""
+    report = as_rows({"row_name": F.lit(name), **scores} for name, scores in _report_rows().items())
+    return counts.select("model", report)
 
 
 def with_classifier_scores(counts: DataFrame, places: int | None = None) -> DataFrame:

@@ -116,9 +116,10 @@ def _finer_bins(values: DataFrame, parents: list[_Bin]) -> dict[Hashable, list[_
     placed = values.select(value, parent.alias("parent")).where(F.col("parent").isNotNull())
     low = F.get(F.lit([each.low for each in parents]), "parent")
     width = F.get(F.lit([each.high - each.low for each in parents]), "parent")
+    counted = _count_bins(placed, F.col("parent"), [F.floor((value - low) / width * _BINS_PER_SPLIT)])
 
     finer = defaultdict(list)
-    for place, counts in _count_bins(placed, F.col("parent"), [F.floor((value - low) / width * _BINS_PER_SPLIT)]).items():
+    for place, counts in counted.items():
         finer[parents[place].group] += _ranked(parents[place].group, parents[place].first_rank, counts)
     return finer
 

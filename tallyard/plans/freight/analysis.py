@@ -7,9 +7,9 @@ from tallyard.functions.numbers import money_sum, ratio
 from tallyard.models.base import Model
 from tallyard.models.linear import LinearModel, fit_least_squares
 from tallyard.models.store import save_model
-from tallyard.operators.frames import small_frame
+from tallyard.operators.frames import literal_counts, single_row
 from tallyard.operators.metrics import regression_scores
-from tallyard.operators.profiling import histogram
+from tallyard.operators.profiling import histogram, scatter_series
 from tallyard.operators.statistics import correlations
 from tallyard.plans.freight.dataset import FEATURES, MEASURES, SAMPLE_ORDER, TARGET, OrderSizes, clean_invoices
 from tallyard.sources import Source, load_table
@@ -21,6 +21,11 @@ def freight_correlations(spark: SparkSession, source: Source) -> DataFrame:
     return correlations(load_table(spark, source, "vendor_invoice"), MEASURES)
 
 
+def freight_scatter(spark: SparkSession, source: Source) -> DataFrame:
+    """Points for plotting freight against quantity and against value, two for every clean invoice."""
+    return scatter_series(clean_invoices(load_table(spark, source, "vendor_invoice")), FEATURES, TARGET)
+
+
 def bulk_discount(spark: SparkSession, source: Source) -> DataFrame:
     """How much less freight per unit the largest quarter of orders pays than the smallest."""
     return OrderSizes(_stored_clean_invoices(spark, source, "quantity", TARGET)).bulk_discount()
@@ -34,8 +39,7 @@ def freight_linear(spark: SparkSession, source: Source, model_dir: str | None =
     model = fit_freight_line(load_table(spark, source, "vendor_invoice"))
     if model_dir:
         save_model(spark, model, model_dir, name="linear")
-    terms = line_terms(spark, model)
-    return small_frame(spark, [(model.n, *terms.values())], "n bigint, " + ", ".join(f"{term} double" for term in terms))
+    return single_row(spark, line_terms(spark, model)).select(*literal_counts(n=model.n), "*")
 
 
 def regression_metrics(spark: SparkSession, source: Source) -> DataFrame:

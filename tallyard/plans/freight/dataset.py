@@ -52,8 +52,8 @@ class OrderSizes:
 
     def label(self) -> Column:
         """'low' up to and including the lower quartile, 'medium' up to and including the upper, else 'high'."""
-        quantity = F.col("quantity")
-        return F.when(quantity <= self._q25, "low").when(quantity <= self._q75, "medium").when(quantity > self._q75, "high")
+        quantity, q25, q75 = F.col("quantity"), self._q25, self._q75
+        return F.when(quantity <= q25, "low").when(quantity <= q75, "medium").when(quantity > q75, "high")
 
     def bulk_discount(self) -> DataFrame:
         """One row: the orders of each size, and the mean freight per unit at or beyond either quartile."""

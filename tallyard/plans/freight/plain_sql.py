@@ -1,36 +1,39 @@
 """The freight results stated in plain SQL (DuckDB's dialect). The tests hold the jobs to these."""
 
-from itertools import product
+from tallyard.plans.freight.dataset import FEATURES, MEASURES
+from tallyard.plans.plain_sql import correlation_matrix
 
-from tallyard.plans.freight.dataset import MEASURES
-
-CLEAN_INVOICES = "SELECT DISTINCT * FROM vendor_invoice WHERE freight > 0 AND quantity IS NOT NULL AND dollars IS NOT NULL"
+CLEAN_INVOICES = """
+SELECT DISTINCT * FROM vendor_invoice WHERE freight > 0 AND quantity IS NOT NULL AND dollars IS NOT NULL
+"""
 
 # The least-squares line by Cramer's rule, and its value for a row's quantity and dollars.
 WITH_LINE = f"""
 WITH clean AS ({CLEAN_INVOICES}), line AS (
-    SELECT covar_pop(quantity, dollars) AS shared, var_pop(quantity) * var_pop(dollars) - shared * shared AS determinant,
-           (covar_pop(quantity, freight) * var_pop(dollars) - covar_pop(dollars, freight) * shared) / determinant AS per_unit,
-           (covar_pop(dollars, freight) * var_pop(quantity) - covar_pop(quantity, freight) * shared) / determinant AS per_dollar,
+    SELECT var_pop(quantity) AS qq, var_pop(dollars) AS dd, covar_pop(quantity, dollars) AS qd,
+           covar_pop(quantity, freight) AS qf, covar_pop(dollars, freight) AS df,
+           (qf * dd - df * qd) / (qq * dd - qd * qd) AS per_unit,
+           (df * qq - qf * qd) / (qq * dd - qd * qd) AS per_dollar,
            avg(freight) - per_unit * avg(quantity) - per_dollar * avg(dollars) AS base
     FROM clean
 )
 """
-PREDICTION = "((SELECT base FROM line) + (SELECT per_unit FROM line) * quantity + (SELECT per_dollar FROM line) * dollars)"
+PREDICTION = """
+(SELECT base FROM line) + (SELECT per_unit FROM line) * quantity + (SELECT per_dollar FROM line) * dollars
+"""
+
+FREIGHT_CORRELATIONS = correlation_matrix("FROM vendor_invoice", MEASURES)
 
-FREIGHT_CORRELATIONS = " UNION ALL ".join(
-    f"""
-    SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) AS n,
-           CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS r
-    FROM vendor_invoice WHERE {a} IS NOT NULL AND {b} IS NOT NULL
-    """
-    for a, b in product(MEASURES, repeat=2)
+FREIGHT_SCATTER = " UNION ALL ".join(
+    f"SELECT '{name}' AS series, {name}::DOUBLE AS x, freight::DOUBLE AS y FROM ({CLEAN_INVOICES})" for name in FEATURES
 )
 
 BULK_DISCOUNT = f"""
 SELECT min(lower) AS q25, min(upper) AS q75, count(*) FILTER (quantity <= lower) AS n_low,
-       count(*) FILTER (quantity > lower AND quantity <= upper) AS n_medium, count(*) FILTER (quantity > upper) AS n_high,
-       avg(per_unit) FILTER (quantity <= lower) AS low_per_unit, avg(per_unit) FILTER (quantity >= upper) AS high_per_unit,
+       count(*) FILTER (quantity > lower AND quantity <= upper) AS n_medium,
+       count(*) FILTER (quantity > upper) AS n_high,
+       avg(per_unit) FILTER (quantity <= lower) AS low_per_unit,
+       avg(per_unit) FILTER (quantity >= upper) AS high_per_unit,
        if(low_per_unit = 0, 0, 100 * (low_per_unit - high_per_unit) / low_per_unit) AS discount_pct
 FROM (
     SELECT quantity, freight / nullif(quantity, 0) AS per_unit,
@@ -90,7 +93,8 @@ FREIGHT_UNIT_CURVES = f"""
     SELECT DISTINCT request_id, unnest(range(10, 2001, 10)) AS quantity, dollars
     FROM freight_requests WHERE dollars IS NOT NULL
 )
-SELECT *, predicted_freight / quantity AS freight_per_unit FROM (SELECT *, {PREDICTION} AS predicted_freight FROM points)
+SELECT *, predicted_freight / quantity AS freight_per_unit
+FROM (SELECT *, {PREDICTION} AS predicted_freight FROM points)
 """
 
 OPEN_ORDER_FORECAST = f"""

@@ -73,12 +73,10 @@ def freight_train(
     models = _fit_candidates(split, seed)
     scores = _held_out_scores(split, models, places=4).collect()
     best = best_model(scores, criterion)
+    samples = {name: model.predict_one(spark, SAMPLE_ORDER) for name, model in models.items()}
     comparison = small_frame(
         spark,
-        [
-            (name, split.n_train, split.n_test, r2, mae, rmse, name == best, models[name].predict_one(spark, SAMPLE_ORDER))
-            for name, r2, mae, rmse in scores
-        ],
+        [(name, split.n_train, split.n_test, *figures, name == best, samples[name]) for name, *figures in scores],
         "model string, n_train bigint, n_test bigint, r2 double, mae double, rmse double, "
         "is_best boolean, sample_prediction double",
     ).withColumn("sample_prediction", F.round("sample_prediction", 4))
@@ -137,7 +135,8 @@ def _fit_and_predict(invoices: DataFrame, fit: Callable[[Examples, int], Model],
 
 def _fit_candidates(split: Split, seed: int) -> dict[str, Model]:
     examples = Examples.from_split(split, FEATURES, TARGET)
-    return run_together(split.rows.sparkSession, {name: partial(fit, examples, seed) for name, fit in _CANDIDATES.items()})
+    fits = {name: partial(fit, examples, seed) for name, fit in _CANDIDATES.items()}
+    return run_together(split.rows.sparkSession, fits)
 
 
 def _held_out_scores(split: Split, models: Mapping[str, Model], places: int) -> DataFrame:

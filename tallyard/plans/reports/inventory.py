@@ -5,7 +5,7 @@ weighs more. Instead of forming the pairs, the closing count is reduced to one r
 opening row is weighted by the number of rows it would have been paired with.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import or_zero, ratio
@@ -100,7 +100,7 @@ def _purchased(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("inventoryid").agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("purchased"))
 
 
-def _stock_sums() -> list:
+def _stock_sums() -> list[Column]:
     return [
         F.sum(F.col("onhand") * F.col("n_partners")).alias("beginning_inventory"),
         F.sum("closing").alias("ending_inventory"),

@@ -71,6 +71,7 @@ def landed_cost_margin(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("landed_unit_cost", (F.col("goods_cost") + F.col("freight_cost")) / F.col("units"))
     )
-    retail = load_table(spark, source, "purchase_prices").groupBy("description").agg(F.max("price").alias("retail_price"))
+    price_list = load_table(spark, source, "purchase_prices")
+    retail = price_list.groupBy("description").agg(F.max("price").alias("retail_price"))
     margin = F.col("retail_price") - F.col("landed_unit_cost")
     return products.join(retail, "description", "left").withColumn("unit_margin", margin)

@@ -1,6 +1,7 @@
 """The reports stated in plain SQL (DuckDB's dialect), every join spelled out. The tests hold the jobs to these."""
 
-from tallyard.plans.risk.plain_sql import DELAY, LABELLED_INVOICES, two_places
+from tallyard.plans.plain_sql import two_places
+from tallyard.plans.risk.plain_sql import DELAY, LABELLED_INVOICES
 
 _SPEND = "sum(dollars)::DECIMAL(28, 2)"
 _STOCK = "sum(opening.onhand)::BIGINT AS beginning_inventory, sum(closing.onhand)::BIGINT AS ending_inventory"
@@ -105,7 +106,8 @@ WITH lines AS (
     FROM lines GROUP BY 1
 )
 SELECT *, retail_price - landed_unit_cost AS unit_margin
-FROM products LEFT JOIN (SELECT description, max(price) AS retail_price FROM purchase_prices GROUP BY 1) USING (description)
+FROM products
+LEFT JOIN (SELECT description, max(price) AS retail_price FROM purchase_prices GROUP BY 1) USING (description)
 """
 
 STORE_STOCK_CHANGE = f"""
@@ -132,7 +134,8 @@ WITH positions AS (
 )
 SELECT description, count(*) AS n_positions, count(*) FILTER (closed <= 0) AS n_out_of_stock,
        sum(opened)::BIGINT AS beginning_inventory, coalesce(sum(bought), 0)::BIGINT AS total_purchased,
-       sum(closed)::BIGINT AS ending_inventory, beginning_inventory + total_purchased - ending_inventory AS estimated_sales,
+       sum(closed)::BIGINT AS ending_inventory,
+       beginning_inventory + total_purchased - ending_inventory AS estimated_sales,
        CASE WHEN estimated_sales > 0 THEN ending_inventory / estimated_sales END AS stock_cover
 FROM positions LEFT JOIN (SELECT inventoryid, sum(quantity) AS bought FROM purchases GROUP BY 1) USING (inventoryid)
 GROUP BY 1
@@ -162,7 +165,7 @@ STORE_MOVEMENT_SUMMARY = " UNION ALL ".join(
 FORMATTED_TOP_VENDORS = f"""
 SELECT (row_number() OVER (ORDER BY total_purchase_value DESC NULLS LAST, vendorname NULLS LAST))::INT AS position,
        vendorname, left(vendorname, 20) AS short_name,
-       '$' || format('{{:,}}', round_even(total_purchase_value::DOUBLE, 0)::BIGINT) AS spend_text,
+       '$' || format('{{:,}}', round_even(total_purchase_value, 0)::BIGINT) AS spend_text,
        format('{{:,}}', total_items_purchased) AS units_text,
        '$' || round_even(total_purchase_value / 100000, 0)::BIGINT * 0.1 || 'M' AS spend_millions
 FROM ({TOP_VENDORS})
@@ -170,7 +173,8 @@ FROM ({TOP_VENDORS})
 
 DASHBOARD_PANELS = " UNION ALL ".join(
     f"""
-    SELECT '{panel}' AS panel, (row_number() OVER (ORDER BY {measure} DESC NULLS LAST, {label} NULLS LAST))::INT AS position,
+    SELECT '{panel}' AS panel,
+           (row_number() OVER (ORDER BY {measure} DESC NULLS LAST, {label} NULLS LAST))::INT AS position,
            {label}::VARCHAR AS label, {measure}::DECIMAL(28, 2) AS measure, {detail}::DECIMAL(28, 2) AS detail
     FROM ({report})
     """

@@ -34,7 +34,8 @@ def vendor_freight_ratio(spark: SparkSession, source: Source) -> DataFrame:
 
 def with_freight_percentage(totals: DataFrame) -> DataFrame:
     """Add freight as a percentage of the invoiced value, to 2 places; null where that value is 0."""
-    return totals.withColumn("freight_percentage", percentage(F.col("total_freight_cost"), F.col("total_invoice_value")))
+    share = percentage(F.col("total_freight_cost"), F.col("total_invoice_value"))
+    return totals.withColumn("freight_percentage", share)
 
 
 def vendor_dependency(spark: SparkSession, source: Source) -> DataFrame:

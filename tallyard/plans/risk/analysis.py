@@ -23,6 +23,11 @@ def risk_correlations(spark: SparkSession, source: Source) -> DataFrame:
     return correlations(invoice_labels(spark, source), [*FEATURES, LABEL]).drop("n")
 
 
+def reconciliation_correlations(spark: SparkSession, source: Source) -> DataFrame:
+    """How all nine features and the label correlate in the uncleaned reconciliation, to see which give it away."""
+    return correlations(invoice_reconciliation(spark, source), [*ALL_FEATURES, LABEL])
+
+
 def freight_histogram(spark: SparkSession, source: Source, bins: int = 40) -> DataFrame:
     """The distribution of freight over the labelled invoices."""
     return histogram(materialize(invoice_labels(spark, source).select("freight"), "freight"), "freight", bins)

@@ -54,7 +54,9 @@ def split_labelled(labelled: DataFrame, test_share: float = DEFAULT_TEST_SHARE,
     return hold_out(stored_labelled(labelled), test_share, seed, stratify=LABEL)
 
 
-def split_reconciled(reconciled: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED) -> StudyRows:
+def split_reconciled(
+    reconciled: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
+) -> StudyRows:
     """Split the uncleaned reconciliation, in which each copy of an invoice is a row in its own right."""
     stored = materialize(with_copy_ids(reconciled), "reconciled-invoices")
     return StudyRows(stored.drop(ROW_ID), hold_out(stored.where(all_present(ALL_FEATURES)), test_share, seed))

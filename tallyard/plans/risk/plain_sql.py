@@ -1,22 +1,8 @@
 """The invoice-risk results stated in plain SQL (DuckDB's dialect). The tests hold the jobs to these."""
 
-from itertools import product
-
+from tallyard.plans.plain_sql import correlation_matrix, day
 from tallyard.plans.risk.dataset import ALL_FEATURES, FEATURES
-
-
-def day(column: str) -> str:
-    """A text column as a date if it is a real day written exactly yyyy-MM-dd."""
-    shaped = rf"regexp_full_match({column}, '\d{{4}}-\d\d-\d\d') AND {column} >= '0001'"
-    return f"CASE WHEN {shaped} THEN try_cast({column} AS DATE) END"
-
-
-def two_places(numerator: str, denominator: str) -> str:
-    """A quotient of amounts to 2 places, halves away from zero, worked out in whole numbers."""
-    top, bottom = (f"CAST(({amount}) * 100 AS HUGEINT)" for amount in (numerator, denominator))
-    hundredths = f"sign({top}) * sign({bottom}) * ((200 * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0))"
-    return f"CAST(CAST({hundredths} AS DECIMAL(30, 0)) * 0.01 AS DECIMAL(28, 2))"
-
+from tallyard.plans.risk.labels import LABEL
 
 DELAY = f"{day('receivingdate')} - {day('podate')}"
 _FLAG = "CASE WHEN abs(invoice_dollars - total_item_dollars) > 5 OR avg_receiving_delay > 10 THEN 1 ELSE 0 END"
@@ -56,10 +42,12 @@ FROM ({_DATED_INVOICES}) LEFT JOIN (
 
 ORDER_BILLING = f"""
 SELECT ponumber, coalesce(n_lines, 0) AS n_lines, coalesce(n_invoices, 0) AS n_invoices,
-       coalesce(ordered, 0)::DECIMAL(28, 2) AS line_dollars, coalesce(billed, 0)::DECIMAL(28, 2) AS invoiced_dollars, delay
+       coalesce(ordered, 0)::DECIMAL(28, 2) AS line_dollars,
+       coalesce(billed, 0)::DECIMAL(28, 2) AS invoiced_dollars, delay
 FROM (SELECT ponumber, count(*) AS n_lines, sum(dollars) AS ordered, avg({DELAY}) AS delay FROM purchases GROUP BY 1)
 FULL JOIN (
-    SELECT ponumber, count(*) AS n_invoices, sum(dollars) AS billed FROM (SELECT DISTINCT * FROM vendor_invoice) GROUP BY 1
+    SELECT ponumber, count(*) AS n_invoices, sum(dollars) AS billed
+    FROM (SELECT DISTINCT * FROM vendor_invoice) GROUP BY 1
 ) USING (ponumber)
 WHERE ponumber IS NOT NULL
 """
@@ -93,11 +81,9 @@ SELECT flag_invoice, count(*) AS n, sum(count(*)) OVER () / (count(*) OVER () *
 FROM ({LABELLED_INVOICES}) GROUP BY flag_invoice
 """
 
-FEATURE_CORRELATIONS = f"WITH labelled AS MATERIALIZED ({LABELLED_INVOICES})" + " UNION ALL ".join(
-    f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
-    f"CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS r FROM labelled"
-    for a, b in product([*FEATURES, "flag_invoice"], repeat=2)
-)
+FEATURE_CORRELATIONS = f"SELECT * EXCLUDE (n) FROM ({correlation_matrix(LABELLED_INVOICES, [*FEATURES, LABEL])})"
+
+RECONCILIATION_CORRELATIONS = correlation_matrix(RECONCILED_INVOICES, [*ALL_FEATURES, LABEL])
 
 FREIGHT_HISTOGRAM = f"""
 WITH labelled AS ({LABELLED_INVOICES}), bins AS (
@@ -137,7 +123,8 @@ FROM ({LABELLED_INVOICES})
 
 CONFUSION_MATRIX = f"""
 SELECT actual, predicted, count(score) AS n
-FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells (actual, predicted) LEFT JOIN ({_SCORED}) USING (actual, predicted)
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells (actual, predicted)
+LEFT JOIN ({_SCORED}) USING (actual, predicted)
 GROUP BY ALL
 """
 
@@ -160,6 +147,16 @@ UNION ALL SELECT 'accuracy', sum(hits) / greatest(sum(support), 1) AS correct, c
           FROM counts
 """
 
+CLASSIFIER_METRICS = f"""
+SELECT count(*) FILTER (actual = 0 AND predicted = 0) AS tn, count(*) FILTER (actual < predicted) AS fp,
+       count(*) FILTER (actual > predicted) AS fn, count(*) FILTER (actual = 1 AND predicted = 1) AS tp,
+       round((tn + tp) / greatest(count(*), 1), 4) AS accuracy, round(tp / greatest(tp + fp, 1), 4) AS precision_risky,
+       round(tp / greatest(tp + fn, 1), 4) AS recall_risky,
+       round(2 * tp / greatest(2 * tp + fp + fn, 1), 4) AS f1_risky,
+       (SELECT round(f1_score, 4) FROM ({CLASSIFICATION_REPORT}) WHERE row_name = 'weighted_avg') AS f1_weighted
+FROM ({_SCORED})
+"""
+
 _CURVE_POINTS = f"""
 SELECT threshold, (sum(risky) OVER falling)::BIGINT AS tp, (sum(normal) OVER falling)::BIGINT AS fp,
        tp / nullif(sum(risky) OVER (), 0) AS tpr, fp / nullif(sum(normal) OVER (), 0) AS fpr,

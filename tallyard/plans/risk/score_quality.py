@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import clamp
 from tallyard.models.store import load_model
 from tallyard.operators.curves import ThresholdSweep
-from tallyard.operators.metrics import class_report, confusion_cells, confusion_counts
+from tallyard.operators.metrics import class_report, confusion_cells, confusion_counts, with_classifier_scores
 from tallyard.plans.risk.labels import LABEL, invoice_labels
 from tallyard.sources import Source
 
@@ -22,12 +22,17 @@ def rule_of_thumb() -> Column:
 
 def confusion_matrix(spark: SparkSession, source: Source, model_dir: str | None = None) -> DataFrame:
     """The score's hits and misses against the labels, when a score above 0.5 means risky."""
-    return confusion_cells(confusion_counts(_scored(spark, source, model_dir), LABEL, ["score"]))
+    return confusion_cells(_counts(spark, source, model_dir))
 
 
 def classification_report(spark: SparkSession, source: Source, model_dir: str | None = None) -> DataFrame:
     """The score's precision, recall and F1 per class, with accuracy and the macro and weighted averages."""
-    return class_report(confusion_counts(_scored(spark, source, model_dir), LABEL, ["score"]))
+    return class_report(_counts(spark, source, model_dir)).drop("model")
+
+
+def classifier_metrics(spark: SparkSession, source: Source, model_dir: str | None = None) -> DataFrame:
+    """The score's confusion counts and headline figures to 4 places, on one row like a model comparison's."""
+    return with_classifier_scores(_counts(spark, source, model_dir), places=4).drop("model")
 
 
 def roc_curve(spark: SparkSession, source: Source, model_dir: str | None = None) -> DataFrame:
@@ -40,6 +45,10 @@ def pr_curve(spark: SparkSession, source: Source, model_dir: str | None = None)
     return ThresholdSweep.of(_scored(spark, source, model_dir), LABEL, "score").precision_recall_curve()
 
 
+def _counts(spark: SparkSession, source: Source, model_dir: str | None) -> DataFrame:
+    return confusion_counts(_scored(spark, source, model_dir), LABEL, ["score"])
+
+
 def _scored(spark: SparkSession, source: Source, model_dir: str | None) -> DataFrame:
     if model_dir is None:
         return invoice_labels(spark, source).withColumn("score", rule_of_thumb())

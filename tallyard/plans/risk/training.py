@@ -12,8 +12,14 @@ from tallyard.models.linear import fit_logistic
 from tallyard.models.store import save_model
 from tallyard.models.trees import TreeSettings, feature_importances, fit_forest, fit_tree
 from tallyard.models.tuning import TreeGrid, TreeSearch, search_trees
-from tallyard.operators.frames import literal_counts, small_frame
-from tallyard.operators.metrics import CONFUSION_CELLS, confusion_counts, predicted_class, with_classifier_scores
+from tallyard.operators.frames import literal_counts, single_row, small_frame
+from tallyard.operators.metrics import (
+    CONFUSION_CELLS,
+    class_report,
+    confusion_counts,
+    predicted_class,
+    with_classifier_scores,
+)
 from tallyard.operators.profiling import describe, missing_values, value_counts
 from tallyard.operators.sampling import DEFAULT_SEED, DEFAULT_TEST_SHARE, ROW_ID, Split
 from tallyard.operators.scaling import balanced_weights
@@ -52,7 +58,8 @@ def risk_logistic(spark: SparkSession, source: Source) -> DataFrame:
     class_sizes = dict(labelled.groupBy(LABEL).count().collect())
     terms = []
     if len(class_sizes) > 1:
-        model = fit_logistic(Examples(labelled, FEATURES, LABEL, sum(class_sizes.values()), balanced_weights(class_sizes)))
+        weights = balanced_weights(class_sizes)
+        model = fit_logistic(Examples(labelled, FEATURES, LABEL, sum(class_sizes.values()), weights))
         centers, scales = model.scaling.centers, model.scaling.scales
         terms = [(name, model.coefficients[name], centers[name], scales[name]) for name in FEATURES]
         terms.append(("intercept", model.intercept, None, None))
@@ -71,7 +78,9 @@ def risk_tree(spark: SparkSession, source: Source, model_dir: str | None = None,
     return _score_all(model, split)
 
 
-def risk_forest(spark: SparkSession, source: Source, model_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def risk_forest(
+    spark: SparkSession, source: Source, model_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit a class-balanced forest of 100 trees on the training invoices and score every labelled invoice.
 
     The forest is saved to ``model_dir`` if one is given.
@@ -124,7 +133,8 @@ def invoice_train(
     """Train three class-balanced classifiers and a tuned tree, and return their scores on held-out invoices.
 
     The tuned tree is saved to ``model_dir`` even if another model beats it, since its decisions can be traced.
-    Written to ``output``: ``model_comparison``, ``tuning``, ``feature_importance`` and ``sample_invoice``.
+    Written to ``output``: ``model_comparison`` and ``classification_reports``, and for the tuned tree ``tuning``,
+    ``feature_importance`` and ``sample_invoice``.
     """
     split = split_labelled(invoice_labels(spark, source), test_share, seed)
     contest = _Contest.run(balanced_examples(split), split.test, grid, seed)
@@ -137,7 +147,7 @@ def invoice_train(
         "f1_risky",
         F.when(F.col("model") == "tuned_tree", str(contest.search.best)).alias("best_params"),
     )
-    publish(spark, output, {"model_comparison": comparison, **contest.tuned_tree_reports(spark)})
+    publish(spark, output, {"model_comparison": comparison, **contest.reports(spark)})
     contest.save_tuned_tree(spark, model_dir, split=split.settings)
     return comparison
 
@@ -177,7 +187,7 @@ def invoice_study(
         "welch_tests": welch_tests(study.reconciled, ALL_FEATURES, LABEL),
         "model_comparison": comparison,
     }
-    written = publish(spark, output, reports | contest.tuned_tree_reports(spark))
+    written = publish(spark, output, reports | contest.reports(spark))
     publish(spark, written, {"significant_features": only_significant(written.read(spark, "welch_tests"))})
     contest.save_tuned_tree(spark, model_dir)
     return comparison
@@ -218,12 +228,11 @@ class _Contest:
         counts = confusion_counts(predict_each(models, held_out), LABEL, list(models))
         return cls(search, small_frame(spark, counts.collect(), counts.schema.toDDL()))
 
-    def tuned_tree_reports(self, spark: SparkSession) -> dict[str, DataFrame]:
+    def reports(self, spark: SparkSession) -> dict[str, DataFrame]:
         tree = self.search.model
-        sample = small_frame(
-            spark, [[SAMPLE_INVOICE[name] for name in tree.features]], ", ".join(f"{name} double" for name in tree.features)
-        )
+        sample = single_row(spark, {name: SAMPLE_INVOICE[name] for name in tree.features})
         return {
+            "classification_reports": class_report(self.counts),
             "tuning": self.search.scores(spark),
             "feature_importance": feature_importances(spark, tree),
             "sample_invoice": with_verdict(tree, sample),

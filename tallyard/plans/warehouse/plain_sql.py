@@ -1,8 +1,9 @@
 """The table profiles and loads stated in plain SQL (DuckDB's dialect). The tests hold the jobs to these."""
 
 from tallyard.plans.freight.plain_sql import CLEAN_INVOICES
+from tallyard.plans.plain_sql import day, two_places
 from tallyard.plans.risk.labels import DERIVED_COLUMNS, INVOICE_NAMES
-from tallyard.plans.risk.plain_sql import DELAY, LABELLED_INVOICES, MATCHED_INVOICES, day, two_places
+from tallyard.plans.risk.plain_sql import DELAY, LABELLED_INVOICES, MATCHED_INVOICES
 from tallyard.sources.schemas import INVOICE_COLUMNS, PURCHASING_TABLES, SCHEMAS
 
 _DISTINCT_INVOICES = "SELECT DISTINCT * FROM vendor_invoice"
@@ -12,7 +13,8 @@ ALL_INVOICES = f"SELECT {', '.join(INVOICE_COLUMNS)} FROM vendor_invoice"
 INVOICES_WITH_FREIGHT = "SELECT vendornumber, quantity, dollars, freight FROM vendor_invoice WHERE freight > 0"
 
 TYPED_PURCHASES = f"""
-SELECT * REPLACE ({day('podate')} AS podate, {day('receivingdate')} AS receivingdate), ({DELAY})::INT AS receiving_delay_days
+SELECT * REPLACE ({day('podate')} AS podate, {day('receivingdate')} AS receivingdate),
+       ({DELAY})::INT AS receiving_delay_days
 FROM purchases
 """
 
@@ -39,7 +41,8 @@ COLUMN_PROFILES = " UNION ALL ".join(
 INVOICE_STATISTICS = " UNION ALL ".join(
     f"""
     SELECT '{column}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
-           quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max_value
+           quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
+           max(x) AS max_value
     FROM (SELECT {column}::DOUBLE AS x FROM vendor_invoice)
     """
     for column in ["vendornumber", "ponumber", "quantity", "dollars", "freight"]
@@ -47,7 +50,8 @@ INVOICE_STATISTICS = " UNION ALL ".join(
 
 _ROWS_AROUND_STEPS = f"""
 SELECT flow, step_no, step,
-       lag(rows_after, 1, (SELECT count(*) FROM vendor_invoice)) OVER (PARTITION BY flow ORDER BY step_no) AS rows_before,
+       lag(rows_after, 1, (SELECT count(*) FROM vendor_invoice))
+           OVER (PARTITION BY flow ORDER BY step_no) AS rows_before,
        rows_after
 FROM (
     SELECT 'freight' AS flow, 1 AS step_no, 'duplicates' AS step, count(*) AS rows_after FROM ({_DISTINCT_INVOICES})
@@ -59,6 +63,13 @@ FROM (
 """
 CLEANING_AUDIT = f"SELECT *, rows_before - rows_after AS rows_removed FROM ({_ROWS_AROUND_STEPS})"
 
+DUPLICATE_INVOICES = f"""
+SELECT vendornumber, vendorname, ponumber, quantity, dollars, freight, podate, invoicedate,
+       count(*) AS n_rows, count(DISTINCT {day('paydate')}) AS n_pay_dates,
+       (greatest(n_pay_dates - 1, 0) * (coalesce(dollars, 0) + coalesce(freight, 0)))::DECIMAL(28, 2) AS overpaid
+FROM vendor_invoice GROUP BY 1, 2, 3, 4, 5, 6, 7, 8 HAVING n_rows > 1
+"""
+
 MISSING_VALUES = f"""
 WITH freight_flow AS MATERIALIZED ({_DISTINCT_INVOICES}), invoice_flow AS MATERIALIZED ({MATCHED_INVOICES})
 """ + " UNION ALL ".join(

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.errors import SourceNotFoundError
+from tallyard.functions.dates import parse_day
+from tallyard.functions.numbers import MONEY_TOTAL, or_zero
 from tallyard.operators.cleaning import COPIES, audit_cleaning, count_copies
 from tallyard.operators.profiling import column_profile, describe, missing_values
 from tallyard.plans.freight import dataset as freight
 from tallyard.plans.risk import labels as risk
 from tallyard.sources import Source, load_table, open_store
-from tallyard.sources.schemas import PURCHASING_TABLES
+from tallyard.sources.schemas import INVOICE_COLUMNS, PURCHASING_TABLES
 
 
 def preview_rows(spark: SparkSession, source: Source, table: str = "purchases", limit: int = 10) -> DataFrame:
@@ -47,6 +49,22 @@ def cleaning_audit(spark: SparkSession, source: Source) -> DataFrame:
     return _tagged("flow", "freight", for_freight).union(_tagged("flow", "invoice", for_risk))
 
 
+def duplicate_invoices(spark: SparkSession, source: Source) -> DataFrame:
+    """The invoices that are on file more than once, and what was overpaid if they were paid on several days.
+
+    Rows are one invoice if they differ at most in ``paydate``. Cleaning removes only the exact copies among them.
+    """
+    invoice = [column for column in INVOICE_COLUMNS if column != "paydate"]
+    extra_payments = F.greatest(F.col("n_pay_dates") - 1, F.lit(0))
+    return (
+        load_table(spark, source, "vendor_invoice")
+        .groupBy(*invoice)
+        .agg(F.count("*").alias("n_rows"), F.count_distinct(parse_day("paydate")).alias("n_pay_dates"))
+        .where(F.col("n_rows") > 1)
+        .withColumn("overpaid", (extra_payments * (or_zero("dollars") + or_zero("freight"))).cast(MONEY_TOTAL))
+    )
+
+
 def missing_report(spark: SparkSession, source: Source) -> DataFrame:
     """The missing values per column, in the distinct invoices as each of the two flows sees them."""
     invoices, purchases = load_table(spark, source, "vendor_invoice"), load_table(spark, source, "purchases")

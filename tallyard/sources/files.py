@@ -15,7 +15,7 @@ def unique_stamp() -> str:
 class SharedPath:
     """A path resolved through the session's Hadoop configuration, with a few of ``pathlib``'s methods."""
 
-    def __init__(self, spark: SparkSession, location: "str | PathLike | SharedPath"):
+    def __init__(self, spark: SparkSession, location: str | PathLike):
         self._spark = spark
         self._location = str(location).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)

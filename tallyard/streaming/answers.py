@@ -19,7 +19,9 @@ from tallyard.streaming.feeds import RESULTS, result_table, run_batches, store_s
 REJECTED = "rejected"
 
 
-def quote_requests(freight_requests: DataFrame, model_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
+def quote_requests(
+    freight_requests: DataFrame, model_dir: str, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Quote each freight request once, from the saved freight model."""
     model = load_model(freight_requests.sparkSession, model_dir).model
     quoted = model.predict(first_arrivals(freight_requests, ["request_id"]), "predicted_freight")
@@ -30,7 +32,8 @@ def score_requests(risk_requests: DataFrame, model_dir: str, folder: str, every:
     """Score each risk request once, from the saved risk model."""
     model = load_model(risk_requests.sparkSession, model_dir).model
     scored = with_verdict(model, first_arrivals(risk_requests, ["request_id"]))
-    return store_stream(scored.select("request_id", "requested_at", "scored", "label", "risk_proba"), folder, every=every)
+    verdicts = scored.select("request_id", "requested_at", "scored", "label", "risk_proba")
+    return store_stream(verdicts, folder, every=every)
 
 
 def flag_invoices(

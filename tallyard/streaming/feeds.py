@@ -1,13 +1,13 @@
 """Reading arriving files as a stream, and storing what a stream produces exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.errors import SourceNotFoundError
+from tallyard.session import default_settings
 from tallyard.sources.files import SharedPath
 from tallyard.sources.incremental import IncrementalTable
 from tallyard.sources.schemas import schema_text
@@ -53,10 +53,11 @@ def store_stream(rows: DataFrame, folder: str, key: Sequence[str] = (), every: s
 def run_batches(
     rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Start handing batches to ``handle``: at an interval such as "1 minute", or else until all that has arrived is done."""
+    """Start handing batches to ``handle``: ``every`` so often, such as "1 minute", or else until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
-    with _state_settings(rows.sparkSession):
+    # A query copies the session's settings when it starts, so they are needed only for that moment.
+    with default_settings(rows.sparkSession, _STATE_SETTINGS):
         return writer.foreachBatch(handle).start()
 
 
@@ -69,17 +70,4 @@ def write_once(table: IncrementalTable, rows: DataFrame, batch_id: int) -> None:
         # The stream's state moves on only if the batch is computed.
         rows.write.format("noop").mode("append").save()
     else:
-        raise RuntimeError(f"The checkpoint is at batch {batch_id} but the table at {last_stored}; they do not belong together")
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session is changed only for that moment."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        raise RuntimeError(f"Checkpoint (batch {batch_id}) and table (batch {last_stored}) do not belong together")

@@ -1,8 +1,9 @@
 """What each streaming job's table holds once everything has arrived, in plain SQL (DuckDB's dialect)."""
 
 from tallyard.plans.freight.plain_sql import PREDICTION, WITH_LINE
+from tallyard.plans.plain_sql import day
 from tallyard.plans.reports.plain_sql import FREIGHT_TOTALS
-from tallyard.plans.risk.plain_sql import ORDER_BILLING, ORDER_TOTALS, day
+from tallyard.plans.risk.plain_sql import ORDER_BILLING, ORDER_TOTALS
 from tallyard.sources.schemas import INVOICE_DATES
 
 VENDOR_SPEND = """
@@ -12,7 +13,8 @@ FROM purchases GROUP BY 1
 """
 
 MONTHLY_FREIGHT = f"""
-SELECT vendorname, date_trunc('month', {day('invoicedate')})::DATE AS invoice_month, count(*) AS n_invoices, {FREIGHT_TOTALS}
+SELECT vendorname, date_trunc('month', {day('invoicedate')})::DATE AS invoice_month,
+       count(*) AS n_invoices, {FREIGHT_TOTALS}
 FROM vendor_invoice GROUP BY 1, 2
 """
 
@@ -27,7 +29,8 @@ INVOICE_STATUS = f"""
 SELECT invoice.*,
        CASE WHEN quantity IS NULL OR freight IS NULL OR total_brands IS NULL
                  OR {' OR '.join(f'{day(column)} IS NULL' for column in INVOICE_DATES)} THEN 'rejected'
-            WHEN abs(dollars - total_item_dollars) > 5 OR avg_receiving_delay > 10 THEN 'risky' ELSE 'normal' END AS status
+            WHEN abs(dollars - total_item_dollars) > 5 OR avg_receiving_delay > 10 THEN 'risky'
+            ELSE 'normal' END AS status
 FROM (SELECT DISTINCT * FROM vendor_invoice) AS invoice LEFT JOIN ({ORDER_TOTALS}) USING (ponumber)
 """
 

@@ -24,7 +24,8 @@ def track_vendor_spend(purchases: DataFrame, folder: str, every: str | None = No
 
 def track_monthly_freight(vendor_invoice: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each vendor's freight share per month current; a late invoice corrects the month it belongs to."""
-    months = vendor_invoice.groupBy("vendorname", F.trunc(parse_day("invoicedate"), "month").alias("invoice_month")).agg(
+    month = F.trunc(parse_day("invoicedate"), "month").alias("invoice_month")
+    months = vendor_invoice.groupBy("vendorname", month).agg(
         F.count("*").alias("n_invoices"),
         money_sum("dollars").alias("total_invoice_value"),
         money_sum("freight").alias("total_freight_cost"),
@@ -45,11 +46,12 @@ def track_billing_status(
     status can be revised any number of times. Repeated invoices count once; repeated lines count each time.
     """
     has_order = F.col("ponumber").isNotNull()
-    lines = purchases.where(has_order).select("ponumber", "dollars", F.lit(False).alias("billed"))
-    invoices = first_arrivals(vendor_invoice.where(has_order)).select("ponumber", "dollars", F.lit(True).alias("billed"))
+    lines = purchases.where(has_order).select("ponumber", "dollars")
+    invoices = first_arrivals(vendor_invoice.where(has_order)).select("ponumber", "dollars")
     billed = F.col("billed")
     orders = (
-        lines.union(invoices)
+        lines.withColumn("billed", F.lit(False))
+        .union(invoices.withColumn("billed", F.lit(True)))
         .groupBy("ponumber")
         .agg(
             F.count_if(~billed).alias("n_lines"),

@@ -55,7 +55,8 @@ def _sort_key(row: Sequence) -> tuple:
 def roc_area(labels: pd.Series, scores: pd.Series) -> float:
     """The chance that a positive outscores a negative, from their ranks."""
     n_positive, n_negative = labels.sum(), (1 - labels).sum()
-    return (scores.astype(float).rank()[labels == 1].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
+    rank_sum = scores.astype(float).rank()[labels == 1].sum()
+    return (rank_sum - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
 
 
 def written(folder: Path) -> dict[str, pd.DataFrame]:

@@ -26,7 +26,9 @@ def design(invoices: pd.DataFrame) -> np.ndarray:
 
 class TestPreparing:
     def test_an_order_at_the_upper_quartile_is_medium_yet_counts_as_bulk(self, spark, tmp_path):
-        source = write_source(tmp_path, vendor_invoice=[{"quantity": n, "dollars": 1, "freight": 12} for n in range(1, 6)])
+        source = write_source(
+            tmp_path, vendor_invoice=[{"quantity": n, "dollars": 1, "freight": 12} for n in range(1, 6)]
+        )
         sizes = freight_prepare(spark, source).orderBy("quantity").toPandas()["order_size"]
         assert list(sizes) == ["low", "low", "medium", "medium", "high"]
         assert tuple(bulk_discount(spark, source).first()) == pytest.approx((2, 4, 2, 2, 1, 9, 2.7, 70))
@@ -58,7 +60,8 @@ def test_residuals_come_by_rising_value(spark, as_if_large, messy_source):
 def test_tree_models_beat_a_mean_per_quartile(spark, request, job, tables):
     scored = job(spark, request.getfixturevalue(tables)).toPandas().astype({"freight": float, "dollars": float})
     train = scored[scored["split"] == "train"]
-    quartile_means = train.groupby(pd.qcut(train["dollars"], 4, duplicates="drop"), observed=True)["freight"].transform("mean")
+    quartile = pd.qcut(train["dollars"], 4, duplicates="drop")
+    quartile_means = train.groupby(quartile, observed=True)["freight"].transform("mean")
     assert ((train["freight"] - train["prediction"]) ** 2).sum() < ((train["freight"] - quartile_means) ** 2).sum()
     assert scored["prediction"].between(train["freight"].min(), train["freight"].max()).all()
     if job is freight_tree:
@@ -93,9 +96,11 @@ class TestTraining:
         folder, comparison = training_run
         assert list(comparison.index) == ["linear", "tree", "forest"] and (comparison["r2"] > 0.8).all()
         best = comparison["r2"].idxmax()
-        assert list(comparison.index[comparison["is_best"]]) == [best] == [load_model(spark, folder / "model").notes["name"]]
+        assert list(comparison.index[comparison["is_best"]]) == [best]
+        assert load_model(spark, folder / "model").notes["name"] == best
         reports = written(folder / "reports")
-        assert (len(reports["model_comparison"]), len(reports["held_out_predictions"])) == (3, comparison["n_test"].max())
+        assert len(reports["model_comparison"]) == 3
+        assert len(reports["held_out_predictions"]) == comparison["n_test"].max()
 
     def test_evaluation_reproduces_the_training_scores(self, spark, medium_source, training_run, tmp_path):
         folder, comparison = training_run
@@ -103,7 +108,8 @@ class TestTraining:
         figures = ["n_test", "r2", "mae", "rmse"]
         assert [summary[name] for name in figures] == list(comparison.loc[summary["model"], figures])
         expected = f"""
-            SELECT corr(quantity, dollars), corr(quantity, freight), corr(dollars, freight) FROM ({plain_sql.CLEAN_INVOICES})
+            SELECT corr(quantity, dollars), corr(quantity, freight), corr(dollars, freight)
+            FROM ({plain_sql.CLEAN_INVOICES})
         """
         assert summary[7:10] == pytest.approx(sql_rows(medium_source, expected)[0])
         assert summary[10:] == pytest.approx(sql_rows(medium_source, plain_sql.BULK_DISCOUNT)[0][5:7])
@@ -111,7 +117,8 @@ class TestTraining:
         reports = written(tmp_path)
         held_out = reports["held_out_predictions"]
         assert held_out["dollars"].is_monotonic_increasing
-        assert summary["mape"] == round(100 * (held_out["residual"] / held_out["freight"].astype(float)).abs().mean(), 2)
+        relative_errors = held_out["residual"] / held_out["freight"].astype(float)
+        assert summary["mape"] == round(100 * relative_errors.abs().mean(), 2)
         assert (len(reports["residual_histogram"]), reports["residual_histogram"]["n"].sum()) == (45, summary["n_test"])
         assert len(reports["freight_scatter"]) == 2 * summary["n_clean"]
 
@@ -122,12 +129,15 @@ class TestTraining:
 
     def test_the_study_keeps_repeats_and_saves_the_line(self, spark, messy_source, tmp_path):
         study = freight_study(spark, messy_source, tmp_path / "model", tmp_path).first()
-        expected = "SELECT quantile_cont(quantity, [0.25, 0.75]), count(quantity + dollars + freight) FROM vendor_invoice"
+        expected = """
+            SELECT quantile_cont(quantity, [0.25, 0.75]), count(quantity + dollars + freight) FROM vendor_invoice
+        """
         assert ([study["q25"], study["q75"]], study["n_rows"]) == sql_rows(messy_source, expected)[0]
         assert study["n_test"] == math.ceil(study["n_rows"] / 5) == len(written(tmp_path)["held_out_predictions"])
-        assert all(0 < study[f"{name}_r2"] == round(study[f"{name}_r2"], 3) <= 1 for name in ("linear", "tree", "forest"))
+        assert all(0 < r2 == round(r2, 3) <= 1 for r2 in (study["linear_r2"], study["tree_r2"], study["forest_r2"]))
         line = load_model(spark, tmp_path / "model").model
-        assert isinstance(line, LinearModel) and (line.intercept, line.n) == (study["intercept"], study["n_rows"] - study["n_test"])
+        assert isinstance(line, LinearModel)
+        assert (line.intercept, line.n) == (study["intercept"], study["n_rows"] - study["n_test"])
         terms = [study["intercept"], study["coef_quantity"], study["coef_dollars"]]
         assert study["sample_prediction"] == pytest.approx(np.dot(terms, [1, 500, 12000]))
 

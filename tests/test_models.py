@@ -40,7 +40,8 @@ def examples(spark):
 
 class TestLeastSquares:
     def fit(self, spark, rows):
-        return fit_least_squares(small_frame(spark, rows, "a double, b double, y double").repartition(3), ["a", "b"], "y")
+        frame = small_frame(spark, rows, "a double, b double, y double")
+        return fit_least_squares(frame.repartition(3), ["a", "b"], "y")
 
     def test_agrees_with_numpy_on_features_of_very_different_scale(self, spark):
         generator = np.random.default_rng(0)
@@ -147,7 +148,8 @@ class TestSearch:
         assert np.mean(search.fold_f1[search.best]) == max(map(np.mean, search.fold_f1.values()))
 
     def test_ties_go_to_the_simplest_tree_even_with_fewer_rows_than_folds(self, examples):
-        search = search_trees(balanced(examples.rows.where("y = 0").orderBy("id").limit(2)), TreeGrid(min_leaves=(2, 1)))
+        two_rows = balanced(examples.rows.where("y = 0").orderBy("id").limit(2))
+        search = search_trees(two_rows, TreeGrid(min_leaves=(2, 1)))
         assert search.best == TreeSettings(3, 2, 1)
         assert set(map(tuple, search.fold_f1.values())) == {(0.0,) * 5}
 

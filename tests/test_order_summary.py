@@ -34,9 +34,9 @@ def test_a_corrected_batch_replaces_its_earlier_delivery(spark, batches, tmp_pat
         assert_same_rows(summary.read().collect(), order_totals(kept.union(lines)).collect())
 
 
-@pytest.mark.parametrize("commits_before_the_stop", [1, 3, 4])
-def test_a_stopped_merge_is_finished_by_the_next(spark, batches, messy_source, tmp_path, monkeypatch, commits_before_the_stop):
-    summary, commit, allowed = OrderSummary(spark, tmp_path), VersionedFolder.commit, iter(range(commits_before_the_stop))
+@pytest.mark.parametrize("n_commits", [1, 3, 4])
+def test_a_stopped_merge_is_finished_by_the_next(spark, batches, messy_source, tmp_path, monkeypatch, n_commits):
+    summary, commit, allowed = OrderSummary(spark, tmp_path), VersionedFolder.commit, iter(range(n_commits))
 
     def commit_until_stopped(folder, manifest):
         if next(allowed, None) is None:
@@ -60,5 +60,6 @@ def test_a_later_run_picks_up_late_lines_and_lines_that_have_since_been_dated(sp
 
 def test_a_source_of_new_lines_is_added_under_a_batch_name(spark, worked_source, tmp_path):
     for n, line in enumerate(WORKED_EXAMPLE["purchases"]):
-        summary = po_rollup_merge(spark, write_source(tmp_path / str(n), purchases=[line]), tmp_path / "summary", f"day {n}")
+        source = write_source(tmp_path / str(n), purchases=[line])
+        summary = po_rollup_merge(spark, source, tmp_path / "summary", f"day {n}")
     assert_matches_sql(summary, worked_source, ORDER_TOTALS)

@@ -43,9 +43,12 @@ def test_the_margin_shortcut_orders_unknown_profits_like_the_full_join(spark, tm
 
     def rows(column, null_share):
         names = [*chance.choices("ab", k=40), *"cdefghijklmnop", None]
-        return [{"description": name, column: None if chance.random() < null_share else chance.randint(1, 30)} for name in names]
+        amounts = [None if chance.random() < null_share else chance.randint(1, 30) for _ in names]
+        return [{"description": name, column: amount} for name, amount in zip(names, amounts)]
 
-    source = write_source(tmp_path, purchases=rows("purchaseprice", null_costs), purchase_prices=rows("price", null_prices))
+    source = write_source(
+        tmp_path, purchases=rows("purchaseprice", null_costs), purchase_prices=rows("price", null_prices)
+    )
     assert_matches_sql(margins.price_margin(spark, source), source, plain_sql.PRICE_MARGIN, ordered=True)
     merged = plain_sql.PRICE_MARGIN.replace("SELECT", "SELECT DISTINCT")
     assert_matches_sql(margins.price_margin(spark, source, distinct=True), source, merged, ordered=True)
@@ -71,15 +74,20 @@ def test_sole_sourcing_scans_the_purchases_once(spark, small_source):
 @pytest.mark.parametrize("tables", ["messy_source", "medium_source", "empty_source"])
 def test_estimates_against_exact_counts(spark, request, tables):
     source = request.getfixturevalue(tables)
-    exact = "SELECT vendorname, sum(dollars), count(DISTINCT description), count(DISTINCT ponumber) FROM purchases GROUP BY 1"
+    exact = """
+        SELECT vendorname, sum(dollars), count(DISTINCT description), count(DISTINCT ponumber) FROM purchases GROUP BY 1
+    """
     assert_same_rows(vendors.approx_vendor_dependency(spark, source).collect(), sql_rows(source, exact))
 
-    bought = "SELECT description, sum(quantity) FROM purchases WHERE quantity > 0 AND description IS NOT NULL GROUP BY 1"
+    bought = """
+        SELECT description, sum(quantity) FROM purchases WHERE quantity > 0 AND description IS NOT NULL GROUP BY 1
+    """
     units = dict(sql_rows(source, bought))
     total, reported = sum(units.values()), products.approx_frequent_products(spark, source).collect()
     assert {name for name in units if units[name] >= 0.002 * total} <= {row["description"] for row in reported}
     for name, estimate, reported_total in reported:
-        assert reported_total == total and units[name] >= 0.001 * total and abs(estimate - units[name]) <= 0.0005 * total
+        assert reported_total == total and units[name] >= 0.001 * total
+        assert abs(estimate - units[name]) <= 0.0005 * total
 
 
 def test_a_refresh_replaces_the_panels_and_their_headlines(spark, messy_source, worked_source, tmp_path):

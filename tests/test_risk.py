@@ -45,9 +45,12 @@ class TestLabels:
     def test_an_order_of_unknown_value_counts_as_zero_only_for_labelling(self, spark, tmp_path):
         invoice = (1, "Acme", 1, 1, 50, 1, *["2025-01-01"] * 3)
         source = write_source(tmp_path, purchases=[{"ponumber": 1}], vendor_invoice=[invoice])
-        assert (flags(invoice_labels(spark, source)), flags(invoice_reconciliation(spark, source))) == ([(1, 1)], [(1, 0)])
+        assert flags(invoice_labels(spark, source)) == [(1, 1)]
+        assert flags(invoice_reconciliation(spark, source)) == [(1, 0)]
 
-    def test_invoices_are_shuffled_once_and_articles_counted_only_when_asked_for(self, spark, as_if_large, small_source):
+    def test_invoices_are_shuffled_once_and_articles_counted_only_when_asked_for(
+        self, spark, as_if_large, small_source
+    ):
         labelled = invoice_labels(spark, small_source)
         assert sorted(shuffles(labelled)) == [*["hashpartitioning(ponumber)"] * 2, "hashpartitioning(ponumber, brand)"]
         assert shuffles(labelled.select("flag_invoice")) == ["hashpartitioning(ponumber)"] * 2
@@ -129,7 +132,8 @@ class TestSingleModels:
     def test_the_logistic_coefficients_leave_no_gradient(self, spark, messy_source):
         terms = training.risk_logistic(spark, messy_source).toPandas().set_index("term")
         labelled = sql_database(messy_source).sql(plain_sql.LABELLED_INVOICES).df()
-        x, y, slopes = labelled[list(FEATURES)].astype(float), labelled["flag_invoice"], terms["coefficient"][list(FEATURES)]
+        x, y = labelled[list(FEATURES)].astype(float), labelled["flag_invoice"]
+        slopes = terms["coefficient"][list(FEATURES)]
         assert list(terms["scale"].dropna()) == pytest.approx(list(x.std(ddof=0)))
         x = (x - x.mean()) / x.std(ddof=0)
         p = 1 / (1 + np.exp(-(x @ slopes + terms["coefficient"]["intercept"])))
@@ -176,7 +180,9 @@ class TestTraining:
             assert row.tp / (row.tp + row.fn) + row.tn / (row.tn + row.fp) > 1.25
             assert row.f1_risky == round(2 * row.tp / (2 * row.tp + row.fp + row.fn), 4)
 
-    def test_the_whole_grid_is_searched_and_a_separate_search_agrees(self, spark, medium_source, training_run, tmp_path):
+    def test_the_whole_grid_is_searched_and_a_separate_search_agrees(
+        self, spark, medium_source, training_run, tmp_path
+    ):
         folder, comparison = training_run
         scores = training.tune_decision_tree(spark, reshuffled(spark, medium_source), output=tmp_path).toPandas()
         assert len(scores) == 45 and list(scores["mean_f1"]) == list(written(folder)["tuning"]["mean_f1"])
@@ -213,7 +219,9 @@ class TestTraining:
         assert by_model.first()["auc"] > by_rule.first()["auc"]
 
     def test_the_study_keeps_repeats_and_saves_a_tree_of_nine_features(self, spark, messy_source, tmp_path):
-        comparison = training.invoice_study(spark, messy_source, tmp_path / "model", tmp_path, grid=SMALL_GRID).toPandas()
+        comparison = training.invoice_study(
+            spark, messy_source, tmp_path / "model", tmp_path, grid=SMALL_GRID).toPandas(
+        )
         complete = sql_database(messy_source).sql(plain_sql.RECONCILED_INVOICES).df().dropna(subset=list(ALL_FEATURES))
         expected = [len(complete), complete["flag_invoice"].sum(), math.ceil(len(complete) / 5)]
         assert comparison[["n_rows", "n_risky", "n_test"]].values.tolist() == [expected] * 4
@@ -241,7 +249,8 @@ class TestScoring:
 
     def test_requests_that_break_the_rules_score_higher(self, spark, medium_source, training_run):
         answers = self.answered(spark, score_invoice_risk, medium_source, training_run[0] / "model").dropna()
-        broken = ((answers["invoice_dollars"] - answers["total_item_dollars"]).abs() > 5) | (answers["avg_receiving_delay"] > 10)
+        gap = answers["invoice_dollars"] - answers["total_item_dollars"]
+        broken = (gap.abs() > 5) | (answers["avg_receiving_delay"] > 10)
         assert answers["risk_proba"][broken].mean() > answers["risk_proba"][~broken].mean() + 0.1
 
     def test_nine_features_rediscover_the_delay_rule(self, spark, medium_source):

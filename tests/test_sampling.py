@@ -16,7 +16,9 @@ def ids(rows):
     return {row["id"] for row in rows.collect()}
 
 
-@pytest.mark.parametrize("n, share, n_test", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (50_001, 0.2, 10_001)])
+@pytest.mark.parametrize(
+    "n, share, n_test", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (50_001, 0.2, 10_001)]
+)
 def test_the_held_out_share_is_rounded_up_exactly(spark, n, share, n_test):
     split = hold_out(population(spark, n), share)
     assert (split.n_test, split.n_train) == (split.test.count(), split.train.count()) == (n_test, n - n_test)
@@ -68,7 +70,7 @@ def test_each_copy_gets_its_own_id_and_many_copies_are_spread(spark):
     value = F.when(F.col("id") < 40_000, None).when(F.col("id") < 44_096, -1).otherwise(F.col("id") % 50)
     rows = spark.range(45_000).select(value.alias("x"))
     numbered = with_copy_ids(rows)
-    assert sorted(numbered.groupBy("x").count().collect(), key=str) == sorted(rows.groupBy("x").count().collect(), key=str)
+    assert dict(numbered.groupBy("x").count().collect()) == dict(rows.groupBy("x").count().collect())
     assert numbered.select(ROW_ID).distinct().count() == 45_000
     assert numbered.where("x IS NULL").select(F.spark_partition_id()).distinct().count() > 1
     assert hold_out(numbered).test.where("x IS NULL").count() == pytest.approx(8_000, abs=150)

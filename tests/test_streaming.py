@@ -105,13 +105,16 @@ def test_streamed_risk_scores_equal_those_of_the_whole_table(spark, run_with_fai
     risk_tree(spark, messy_source, tmp_path / "model")
     run_with_failures(lambda requests: answers.score_requests(requests, tmp_path / "model", folder), "risk_requests")
     streamed = read_results(spark, folder)
-    at_once = score_invoice_risk(spark, messy_source).join(load_table(spark, messy_source, "risk_requests"), "request_id")
+    requests = load_table(spark, messy_source, "risk_requests")
+    at_once = score_invoice_risk(spark, messy_source).join(requests, "request_id")
     assert_same_rows(streamed.collect(), at_once.select(streamed.columns).distinct().collect())
 
 
 def test_a_status_is_revised_as_late_rows_arrive(spark, feed, folder):
     lines, invoice = WORKED_EXAMPLE["purchases"], WORKED_EXAMPLE["vendor_invoice"][0]
-    query = totals.track_billing_status(feed.stream("purchases"), feed.stream("vendor_invoice"), folder, every="50 milliseconds")
+    query = totals.track_billing_status(
+        feed.stream("purchases"), feed.stream("vendor_invoice"), folder, every="50 milliseconds"
+    )
     try:
         assert read_results(spark, folder).isEmpty()
         for table, row, status in [

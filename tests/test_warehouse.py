@@ -26,9 +26,11 @@ def test_approximate_quartiles_keep_their_rank_error(spark, request, tables):
     source = request.getfixturevalue(tables)
     for name, n, mean, std, low, *quartiles, high in approx_describe(spark, source).collect():
         values = np.array(sql_rows(source, f"SELECT {name}::DOUBLE FROM purchases WHERE {name} IS NOT NULL"))
-        assert (n, mean, std, low, high) == pytest.approx((values.size, values.mean(), values.std(ddof=1), values.min(), values.max()))
+        assert (n, low, high) == (values.size, values.min(), values.max())
+        assert (mean, std) == pytest.approx((values.mean(), values.std(ddof=1)))
         for p, quartile in zip((0.25, 0.5, 0.75), quartiles):
-            assert (values < quartile).sum() <= (p + 0.001) * n + 1 and (values <= quartile).sum() >= (p - 0.001) * n - 1
+            assert (values < quartile).sum() <= (p + 0.001) * n + 1
+            assert (values <= quartile).sum() >= (p - 0.001) * n - 1
 
 
 def test_a_profile_lists_what_the_source_holds(spark, tmp_path):
@@ -41,7 +43,9 @@ def test_a_profile_lists_what_the_source_holds(spark, tmp_path):
 
 
 class TestMigration:
-    def test_a_rerun_replaces_earlier_tables_and_files_left_by_a_stopped_run(self, spark, messy_source, worked_source, tmp_path):
+    def test_a_rerun_replaces_earlier_tables_and_files_left_by_a_stopped_run(
+        self, spark, messy_source, worked_source, tmp_path
+    ):
         target = CatalogDatabase("copied", str(tmp_path))
         spark.range(5).write.parquet(str(tmp_path / "end_inventory"))
         table_migrate(spark, worked_source, target, ["purchases"])
