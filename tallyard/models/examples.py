@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -40,20 +40,26 @@ class Examples:
 
     @contextmanager
     def for_mllib(
-        self, inputs: Sequence[Column] | None = None, keep: Sequence[str] = (), tasks: int = 8
+        self,
+        feature: Callable[[str], Column] = F.col,
+        target: Callable[[str], Column] = F.col,
+        keep: Sequence[str] = (),
+        tasks: int = 8,
     ) -> Iterator[DataFrame]:
         """The cached columns ``features``, ``label`` and ``weight``, in up to ``tasks`` tasks or as many as needed.
 
-        MLlib samples by position within a partition. The layout therefore depends on nothing but the rows
-        themselves, so that a rerun, a larger cluster or a partition rebuilt after a failure gives the same model.
+        ``feature`` and ``target`` give the value to use for a column's name. MLlib samples by position within a
+        partition. The layout therefore depends on nothing but the rows themselves, so that a rerun, a larger cluster
+        or a partition rebuilt after a failure gives the same model.
         """
-        values = F.array(*(inputs or [F.col(feature).cast("double") for feature in self.features]))
+        values = F.array(*(feature(name).cast("double") for name in self.features)).alias("features")
+        label = target(self.target).cast("double").alias("label")
         n_tasks = max(math.ceil(self.n / _MOST_ROWS_PER_TASK), min(tasks, math.ceil(self.n / _FEWEST_ROWS_PER_TASK)))
         arranged = (
-            self.rows.select(ROW_ID, values.alias("features"), F.col(self.target).cast("double").alias("label"), *keep)
+            self.rows.select(ROW_ID, values, label, row_weight(self.target, self.class_weights), *keep)
             .repartition(n_tasks, ROW_ID)
             .sortWithinPartitions(ROW_ID, "features", "label")
-            .select(array_to_vector("features").alias("features"), "label", row_weight(self.class_weights), *keep)
+            .select(array_to_vector("features").alias("features"), "label", "weight", *keep)
             # Equal plans share a cache entry, which the first of two concurrent fits would drop under the other.
             .withColumn("_owner", F.lit(uuid.uuid4().hex))
             .persist()
@@ -64,11 +70,11 @@ class Examples:
             arranged.unpersist()
 
 
-def row_weight(class_weights: dict) -> Column:
-    """The ``weight`` of each row by its ``label``.
+def row_weight(label: str, class_weights: dict) -> Column:
+    """The ``weight`` of each row by its class.
 
     Weights are held to 24 binary places, so their sums are exact in any order. Otherwise rounding noise would
     choose between equally good splits, differently on each run.
     """
-    weights = {label: round(weight / _WEIGHT_STEP) * _WEIGHT_STEP for label, weight in class_weights.items()}
-    return (lookup(F.col("label"), weights) if weights else F.lit(1.0)).alias("weight")
+    weights = {each: round(weight / _WEIGHT_STEP) * _WEIGHT_STEP for each, weight in class_weights.items()}
+    return (lookup(F.col(label), weights) if weights else F.lit(1.0)).alias("weight")

@@ -96,9 +96,8 @@ def fit_logistic(examples: Examples, inverse_penalty: float = 1.0, max_iteration
         standardization=False,
         weightCol="weight",
         maxIter=max_iterations,
-        tol=1e-8,
     )
-    with examples.for_mllib([scaling.scaled(feature) for feature in examples.features]) as rows:
+    with examples.for_mllib(scaling.scaled) as rows:
         fitted = estimator.fit(rows)
     coefficients = dict(zip(examples.features, fitted.coefficients.toArray().tolist()))
     return LogisticModel(examples.features, fitted.intercept, coefficients, scaling)

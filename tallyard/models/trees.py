@@ -6,7 +6,7 @@ classifiers would merge neighbouring leaves that vote for the same class, which
 invoices are ranked by.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.predicates import all_present
 from tallyard.models.base import Model, UntrainedModel
+from tallyard.models.encoding import Encoding
 from tallyard.models.examples import Examples
 from tallyard.operators.frames import small_frame
 from tallyard.operators.sampling import DEFAULT_SEED
@@ -52,29 +53,29 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """A fitted tree whose leaves hold the target times ``target_scale``."""
+    """A fitted tree, with the encoding that it was grown on."""
 
     fitted: DecisionTreeRegressionModel | RandomForestRegressionModel
-    target_scale: int = 1
+    encoding: Encoding
 
     _MLLIB_TYPE: ClassVar[type] = DecisionTreeRegressionModel
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
-        filled = F.array(*(F.coalesce(F.col(feature).cast("double"), F.lit(0.0)) for feature in self.features))
+        filled = F.array(*(F.coalesce(self.encoding.feature(feature), F.lit(0.0)) for feature in self.features))
         scored = self.fitted.transform(
             rows.withColumn("_features", array_to_vector(filled)),
             {self.fitted.featuresCol: "_features", self.fitted.predictionCol: "_value"},
         )
-        prediction = F.when(all_present(self.features), F.col("_value") / self.target_scale)
+        prediction = F.when(all_present(self.features), self.encoding.decoded(F.col("_value")))
         return scored.withColumn(output, prediction).drop("_features", "_value")
 
     def dump(self, folder: str) -> dict:
         self.fitted.save(folder)
-        return {"target_scale": self.target_scale}
+        return asdict(self.encoding)
 
     @classmethod
     def restore(cls, features: tuple[str, ...], state: dict, folder: str) -> "TreeModel":
-        return cls(features, cls._MLLIB_TYPE.load(folder), **state)
+        return cls(features, cls._MLLIB_TYPE.load(folder), Encoding(**state))
 
 
 @dataclass(frozen=True)
@@ -89,21 +90,17 @@ def fit_tree(
     settings: TreeSettings = TreeSettings(),
     seed: int = DEFAULT_SEED,
     bins: int = DEFAULT_BINS,
-    target_scale: int = 1,
+    encoding: Encoding = Encoding(),
 ) -> Model:
-    """Grow one tree, choosing each split among up to ``bins`` quantiles of a feature.
-
-    ``target_scale`` turns the target into whole numbers (100 for money), whose sums do not depend on the order
-    in which tasks finish.
-    """
+    """Grow one tree, choosing each split among up to ``bins`` quantiles of a feature."""
     if not examples.n:
         return UntrainedModel(examples.features)
-    with examples.for_mllib() as rows:
-        fitted = tree_estimator(settings, seed, bins).fit(_with_whole_label(rows, target_scale))
+    with examples.for_mllib(encoding.feature, encoding.target) as rows:
+        fitted = tree_estimator(settings, seed, bins).fit(rows)
     # A node under twice min_leaf cannot be split in any case.
     if settings.min_split > 2 * settings.min_leaf:
         fitted = _without_small_splits(rows.sparkSession, fitted, settings.min_split)
-    return TreeModel(examples.features, fitted, target_scale)
+    return TreeModel(examples.features, fitted, encoding)
 
 
 def fit_forest(
@@ -113,7 +110,7 @@ def fit_forest(
     max_depth: int = 6,
     seed: int = DEFAULT_SEED,
     bins: int = DEFAULT_BINS,
-    target_scale: int = 1,
+    encoding: Encoding = Encoding(),
 ) -> Model:
     """Grow trees on bootstrap samples; ``features_per_split`` is ``"all"``, ``"sqrt"`` or a number as text."""
     if not examples.n:
@@ -126,8 +123,8 @@ def fit_forest(
         weightCol="weight",
         seed=seed,
     )
-    with examples.for_mllib() as rows:
-        return ForestModel(examples.features, estimator.fit(_with_whole_label(rows, target_scale)), target_scale)
+    with examples.for_mllib(encoding.feature, encoding.target) as rows:
+        return ForestModel(examples.features, estimator.fit(rows), encoding)
 
 
 def feature_importances(spark: SparkSession, model: Model) -> DataFrame:
@@ -163,10 +160,6 @@ def _saved(spark: SparkSession, fitted: DecisionTreeRegressionModel) -> str:
     return folder
 
 
-def _with_whole_label(rows: DataFrame, scale: int) -> DataFrame:
-    return rows if scale == 1 else rows.withColumn("label", F.rint(F.col("label") * scale))
-
-
 def _without_small_splits(
     spark: SparkSession, fitted: DecisionTreeRegressionModel, min_split: int
 ) -> DecisionTreeRegressionModel:

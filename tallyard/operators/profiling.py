@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from tallyard.functions.numbers import percentage
 from tallyard.operators.frames import aggregate_to_rows, lookup, small_frame
-from tallyard.operators.quantiles import QUARTILES, quantiles
+from tallyard.operators.quantiles import QUARTILES, column_quantiles, quantiles
 from tallyard.operators.ranking import highest_first
 from tallyard.sources.schemas import column_named
 
@@ -28,14 +28,13 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None, rank_error:
     The quartiles are exact unless a ``rank_error``, as a share of the count, is allowed in return for fewer passes.
     """
     columns = columns or numeric_columns(rows)
-    values = [column_named(name).cast("double") for name in columns]
-    series = rows.select(F.posexplode(F.array(*values)).alias("place", "value"))
-    found = quantiles(series, "value", group="place", rank_error=rank_error)
+    found = column_quantiles(rows, columns, rank_error=rank_error)
 
-    def record(place: int, value: Column) -> dict[str, Column]:
-        q25, q50, q75 = (F.lit(quartile).cast("double") for quartile in found.get(place, [None] * len(QUARTILES)))
+    def record(name: str) -> dict[str, Column]:
+        value = column_named(name).cast("double")
+        q25, q50, q75 = (F.lit(quartile).cast("double") for quartile in found.get(name, [None] * len(QUARTILES)))
         return {
-            "column_name": F.lit(columns[place]),
+            "column_name": F.lit(name),
             "n": F.count(value),
             "mean": F.avg(value),
             "std": F.stddev_samp(value),
@@ -46,7 +45,7 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None, rank_error:
             "max_value": F.max(value),
         }
 
-    return aggregate_to_rows(rows, (record(place, value) for place, value in enumerate(values)))
+    return aggregate_to_rows(rows, map(record, columns))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

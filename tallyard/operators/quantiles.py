@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.frames import collect_small
+from tallyard.sources.schemas import column_named
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -100,6 +101,16 @@ def quantiles(
     return {name: [interpolated(statistics, p) for p in probabilities] for name, statistics in groups.items()}
 
 
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES, rank_error: float = 0.0
+) -> dict[str, list[float]]:
+    """``quantiles`` of several columns in the same passes. Columns without values are left out."""
+    values = F.array(*(column_named(name).cast("double") for name in columns))
+    series = rows.select(F.posexplode(values).alias("place", "value"))
+    found = quantiles(series, "value", probabilities, "place", rank_error)
+    return {name: found[place] for place, name in enumerate(columns) if place in found}
+
+
 def _first_bins(values: DataFrame) -> dict[Hashable, list[_Bin]]:
     """Logarithmic bins, which need no earlier pass to learn the range."""
     value = F.col("value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.predicates import all_present
 from tallyard.models.base import Model, predict_each
+from tallyard.models.encoding import Encoding
 from tallyard.models.examples import Examples
 from tallyard.models.linear import fit_least_squares
 from tallyard.models.store import save_model
@@ -24,7 +25,8 @@ from tallyard.sources import Source, load_table
 from tallyard.sources.publish import publish
 from tallyard.sources.scratch import materialize, scratch_folder
 
-_CENTS = 100
+# Enough bins for each step of the encoded features to get its own.
+_BINS = 512
 
 
 def _fit_line(examples: Examples, seed: int) -> Model:
@@ -32,11 +34,12 @@ def _fit_line(examples: Examples, seed: int) -> Model:
 
 
 def _fit_tree(examples: Examples, seed: int) -> Model:
-    return fit_tree(examples, TreeSettings(max_depth=5), seed=seed, target_scale=_CENTS)
+    return fit_tree(examples, TreeSettings(max_depth=5), seed, _BINS, Encoding.for_amounts(examples))
 
 
 def _fit_forest(examples: Examples, seed: int) -> Model:
-    return fit_forest(examples, features_per_split="all", n_trees=100, max_depth=6, seed=seed, target_scale=_CENTS)
+    encoding = Encoding.for_amounts(examples)
+    return fit_forest(examples, "all", n_trees=100, max_depth=6, seed=seed, bins=_BINS, encoding=encoding)
 
 
 # Simplest first, which is the order that breaks ties.

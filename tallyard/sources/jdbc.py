@@ -57,7 +57,13 @@ class JdbcDatabase(Store):
     def write(self, rows: DataFrame, table: str) -> None:
         """The rows are computed and stored before the earlier table is dropped, since they may derive from it."""
         properties = {"numPartitions": str(self.max_connections), **self._properties()}
-        materialize(rows, table).write.jdbc(self.url, table, mode="overwrite", properties=properties)
+        stored = materialize(rows, table)
+        stored.write.jdbc(self.url, table, mode="overwrite", properties=properties)
+        # An executor that is lost just after committing its rows has them written again by the next.
+        with self._connection(rows.sparkSession) as connection:
+            (arrived,) = _whole_numbers(connection, f"SELECT COUNT(*) FROM {table}")
+        if arrived != (sent := stored.count()):
+            raise RuntimeError(f"Table '{table}' holds {arrived} rows instead of {sent}; run the job again")
 
     def _ranges(self, spark: SparkSession, table: str) -> dict:
         """Reader arguments that divide a table by value. The outer ranges are open, and one takes the nulls."""
@@ -70,9 +76,7 @@ class JdbcDatabase(Store):
             quote = connection.getMetaData().getIdentifierQuoteString()
             quoted = quote + column.replace(quote, quote * 2) + quote
             statement = f"SELECT MIN({quoted}), MAX({quoted}), COUNT(*) FROM {table}"
-            extent = connection.createStatement().executeQuery(statement)
-            extent.next()
-            low, high, n_rows = (extent.getLong(position) for position in (1, 2, 3))
+            low, high, n_rows = _whole_numbers(connection, statement)
         tasks = max(1, min(math.ceil(n_rows / self.rows_per_task), self.max_connections))
         return {"column": column, "lowerBound": low, "upperBound": high, "numPartitions": tasks}
 
@@ -89,3 +93,10 @@ class JdbcDatabase(Store):
             yield connection
         finally:
             connection.close()
+
+
+def _whole_numbers(connection: JavaObject, statement: str) -> list[int]:
+    """The single row that a statement returns, with 0 for null."""
+    result = connection.createStatement().executeQuery(statement)
+    result.next()
+    return [result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())]

@@ -56,9 +56,13 @@ def flag_invoices(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         flagged = _with_status(batch, orders, rules).persist()
+        left_over = flagged.where(F.col("status") == REJECTED)
+        if judged.progress != rejected.progress:
+            # The job stopped between the two tables, perhaps with other purchase lines. What it judged then stands.
+            left_over = batch.subtract(judged.read().drop("status")).withColumn("status", F.lit(REJECTED))
         try:
             write_once(judged, flagged.where(F.col("status") != REJECTED), batch_id)
-            write_once(rejected, flagged.where(F.col("status") == REJECTED), batch_id)
+            write_once(rejected, left_over, batch_id)
         finally:
             flagged.unpersist()
             batch.unpersist()

@@ -29,7 +29,8 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     """The Parquet files that land in ``folder``, as a stream with the table's declared schema."""
     if not SharedPath(spark, folder).exists():
         raise SourceNotFoundError(f"Arrival folder for '{table}' not found: {folder}")
-    reader = spark.readStream.schema(schema_text(table)).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that is dated a week before the newest, as a late copy may well be.
+    reader = spark.readStream.schema(schema_text(table)).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyard.errors import MissingColumnError, ModelNotFoundError
 from tallyard.models.base import UntrainedModel
+from tallyard.models.encoding import Encoding
 from tallyard.models.examples import Examples
 from tallyard.models.linear import fit_least_squares, fit_logistic
 from tallyard.models.store import load_model, save_model
 from tallyard.models.trees import TreeSettings, feature_importances, fit_forest, fit_tree
 from tallyard.models.tuning import TreeGrid, search_trees
 from tallyard.operators.frames import small_frame
+from tallyard.operators.metrics import regression_scores
 from tallyard.operators.sampling import with_folds, with_row_id
 from tallyard.operators.scaling import balanced_weights
 
@@ -118,6 +120,17 @@ class TestTrees:
         first, second = (fit_forest(each, "sqrt", n_trees=10) for each in (examples, shuffled))
         assert predictions(first, examples.rows) == predictions(second, examples.rows)
 
+    @pytest.mark.parametrize(
+        "amount, least_r2",
+        [("1e5 / (id + 1)", 0.995), ("if(id = 0, 0, 1000 + id / 500)", 0.999)],
+        ids=["a long tail", "a narrow bulk"],
+    )
+    def test_encoded_amounts_resolve_both_tail_and_bulk(self, spark, amount, least_r2):
+        rows = with_row_id(spark.range(5_000).selectExpr("id", f"{amount} AS x", "round(x, 2) AS y"), ["id"])
+        amounts = Examples(rows, ("x",), "y", 5_000)
+        tree = fit_tree(amounts, TreeSettings(6), encoding=Encoding.for_amounts(amounts))
+        assert regression_scores(tree.predict(rows.where("x > 0")), "y", ["prediction"]).first()["r2"] >= least_r2
+
     def test_importances_sum_to_one_and_skip_constants(self, spark, examples):
         ranked = feature_importances(spark, fit_tree(examples)).collect()
         assert [(row["feature"], row["position"]) for row in ranked] == [("a", 1), ("b", 2), ("constant", 3)]
@@ -159,7 +172,7 @@ class TestSaving:
         "line": lambda examples: fit_least_squares(examples.rows, FEATURES, "y"),
         "logistic": fit_logistic,
         "cut tree": lambda examples: fit_tree(examples, TreeSettings(0, 40, 1)),
-        "forest": lambda examples: fit_forest(examples, "all", n_trees=3, target_scale=100),
+        "forest": lambda examples: fit_forest(examples, "all", n_trees=3, encoding=Encoding.for_amounts(examples)),
     }
 
     @pytest.mark.parametrize("kind", FITS)

@@ -1,3 +1,4 @@
+import os
 import random
 import uuid
 
@@ -23,10 +24,12 @@ class Feed:
     def __init__(self, spark, folder):
         self._spark, self._folder = spark, folder
 
-    def deliver(self, table, rows):
+    def deliver(self, table, rows, modified_at=None):
         (self._folder / table).mkdir(parents=True, exist_ok=True)
         draft = self._folder / f"{uuid.uuid4().hex}.parquet"
         pq.write_table(arrow_table(table, rows), draft)
+        if modified_at:
+            os.utime(draft, (modified_at, modified_at))
         draft.rename(self._folder / table / draft.name)
 
     def stream(self, table):
@@ -95,6 +98,32 @@ def test_each_invoice_is_flagged_or_rejected_once(spark, run_with_failures, fold
     assert_matches_sql(read_results(spark, folder, "rejected"), messy_source, f"{everything} WHERE status = 'rejected'")
 
 
+def test_no_invoice_is_lost_between_the_two_tables_when_lines_come_during_a_stop(
+    spark, feed, folder, worked_source, monkeypatch
+):
+    purchases, commit = load_table(spark, worked_source, "purchases"), VersionedFolder.commit
+    feed.deliver("vendor_invoice", WORKED_EXAMPLE["vendor_invoice"])
+
+    def die_at_the_second_table(versions, manifest):
+        if versions.folder.endswith("rejected") and manifest["parts"]:
+            raise ConnectionError
+        commit(versions, manifest)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedFolder, "commit", die_at_the_second_table)
+        answers.flag_invoices(feed.stream("vendor_invoice"), purchases.where("ponumber < 3"), folder).awaitTermination()
+    answers.flag_invoices(feed.stream("vendor_invoice"), purchases, folder).awaitTermination()
+    for table, orders in [("results", [1, 2]), ("rejected", [3, 4, 5])]:
+        assert sorted(invoice["ponumber"] for invoice in read_results(spark, folder, table).collect()) == orders
+
+
+def test_a_file_counts_however_old_its_date(spark, feed, folder):
+    for modified_at in (None, 1_000_000_000):
+        feed.deliver("purchases", WORKED_EXAMPLE["purchases"][:1], modified_at)
+        totals.track_vendor_spend(feed.stream("purchases"), folder).awaitTermination()
+    assert read_results(spark, folder).first()["n_lines"] == 2
+
+
 def test_each_freight_request_is_quoted_once(spark, run_with_failures, folder, messy_source, tmp_path):
     freight_linear(spark, messy_source, tmp_path / "model")
     run_with_failures(lambda requests: answers.quote_requests(requests, tmp_path / "model", folder), "freight_requests")
