@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 _SAMPLE_FRACTION = 0.01
 _MIN_SLICE_ROWS = 4_000
 _MAX_SLICES = 4_096
+_MOST_KEYS_TO_BROADCAST = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,17 @@ def lookup_join(
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
+def rows_named_by(rows: DataFrame, batch: DataFrame, key: str, batch_size: int, hot: HotKeys = HotKeys()) -> DataFrame:
+    """The rows whose numeric ``key`` occurs in a batch that is known to have at most ``batch_size`` rows.
+
+    A small batch's keys are broadcast, so that the large table is only scanned; a large batch is joined to it.
+    """
+    keys = batch.select(key).distinct()
+    if batch_size <= _MOST_KEYS_TO_BROADCAST:
+        return rows.join(F.broadcast(keys), key)
+    return lookup_join(rows, keys, key, hot=hot)
+
+
 def _scatter(rows: DataFrame) -> Column:
     """A number that differs even between exact copies, yet unlike ``rand()`` is the same when a task is run again."""
     # Only rows that come straight from Parquet files know their place in them.

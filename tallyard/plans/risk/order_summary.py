@@ -11,7 +11,7 @@ from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import money_sum, money_sum_or_zero, or_zero, ratio
 from tallyard.operators.frames import small_frame
 from tallyard.operators.sampling import ROW_ID, with_row_id
-from tallyard.operators.skew import HotKeys, find_hot_keys, lookup_join
+from tallyard.operators.skew import HotKeys, find_hot_keys, rows_named_by
 from tallyard.plans.risk.orders import receiving_delay
 from tallyard.session import run_together
 from tallyard.sources import Source, load_table
@@ -22,7 +22,6 @@ from tallyard.sources.scratch import scratch_folder
 
 _LINE_COLUMNS = ("ponumber", "brand", "quantity", "dollars", "podate", "receivingdate")
 _MONTH_PREFIX = "month="
-_MOST_LINES_TO_BROADCAST = 2_000_000
 
 
 class OrderSummary:
@@ -74,7 +73,7 @@ class OrderSummary:
         ledger = self._ledger.read()
         hot = find_hot_keys(ledger, "ponumber")
         for name, note in due.items():
-            entries = _entries_of_touched_orders(ledger, [note, merged.get(name, note)], hot)
+            entries = _entries_of_touched_orders(ledger, [note, merged[name]] if name in merged else [note], hot)
             merged = {**merged, name: note}
             writes.append((_order_figures(entries, merged), merged))
         self._orders.write_each(writes)
@@ -131,10 +130,8 @@ def _entries_of_touched_orders(ledger: DataFrame, notes: list[dict], hot: HotKey
     ends = [content[end] for content in contents for end in ("first_order", "last_order") if content[end] is not None]
     # Order numbers rise with time, so this range lets Parquet skip most of the ledger.
     nearby = ledger.where(F.col("ponumber").between(min(ends, default=None), max(ends, default=None)))
-    touched = nearby.where(F.col("delivery").isin([note["delivery"] for note in notes])).select("ponumber").distinct()
-    if all(content["n_lines"] <= _MOST_LINES_TO_BROADCAST for content in contents):
-        return nearby.join(F.broadcast(touched), "ponumber")
-    return lookup_join(nearby, touched, "ponumber", hot=hot)
+    delivered = nearby.where(F.col("delivery").isin([note["delivery"] for note in notes]))
+    return rows_named_by(nearby, delivered, "ponumber", sum(content["n_lines"] for content in contents), hot)
 
 
 def _ledger_entries(lines: DataFrame, delivery: str) -> DataFrame:

@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A sketch aggregate sorts its input once a task has seen this many groups; the default is only 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Recording a Python call site for every column expression slows down building the wider plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

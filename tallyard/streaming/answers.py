@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.dates import parse_day
 from tallyard.functions.predicates import all_of, all_present
 from tallyard.models.store import load_model
-from tallyard.operators.skew import lookup_join
+from tallyard.operators.skew import lookup_join, rows_named_by
 from tallyard.plans.risk.labels import RiskRules
 from tallyard.plans.risk.orders import order_totals
 from tallyard.plans.risk.verdicts import with_verdict
@@ -71,8 +71,8 @@ def flag_invoices(
 
 
 def _with_status(invoices: DataFrame, orders: DataFrame, rules: RiskRules) -> DataFrame:
-    # A left join alone would shuffle every stored order for each batch; the semi join first keeps the batch's own.
-    named_orders = orders.join(invoices.select("ponumber").distinct(), "ponumber", "semi")
+    # A left join alone would shuffle every stored order for each batch, so the batch's own are picked out first.
+    named_orders = rows_named_by(orders, invoices, "ponumber", invoices.count())
     dated = all_of(parse_day(column).isNotNull() for column in INVOICE_DATES)
     usable = dated & all_present(["quantity", "freight", "total_item_dollars"])
     status = F.when(~usable, REJECTED).when(rules.risky("dollars"), "risky").otherwise("normal")

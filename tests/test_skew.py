@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import HotKeys, find_hot_keys, lookup_join
+from tallyard.operators.skew import HotKeys, find_hot_keys, lookup_join, rows_named_by
 from tallyard.plans.reports import inventory, margins, products
 from tallyard.plans.risk import labels, order_summary
 from tallyard.sources.scratch import materialize
@@ -69,6 +69,14 @@ def test_even_keys_cost_no_extra_shuffle(spark, lookup):
     assert shuffles(lookup_join(facts, lookup, "key")) == shuffles(facts.join(lookup, "key"))
 
 
+@pytest.mark.parametrize("batch_size, is_broadcast", [(10, True), (10**9, False)])
+def test_a_batch_is_broadcast_only_if_it_is_known_to_be_small(spark, lookup, batch_size, is_broadcast):
+    batch = spark.range(10).select((F.col("id") % 5).alias("key"))
+    named = rows_named_by(lookup, batch, "key", batch_size)
+    assert ("BroadcastHashJoin" in physical_plan(named)) is is_broadcast
+    assert sorted(row["key"] for row in named.collect()) == [0, 2, 4]
+
+
 @pytest.fixture(scope="module")
 def hot_source(tmp_path_factory):
     """Messy tables in which one order and one stock position are frequent enough to be salted."""
@@ -100,6 +108,6 @@ def test_jobs_salt_their_hot_keys_and_stay_right(spark, hot_source, job):
 
 
 def test_merging_batches_too_large_to_broadcast(spark, hot_source, monkeypatch):
-    monkeypatch.setattr(order_summary, "_MOST_LINES_TO_BROADCAST", 100)
+    monkeypatch.setattr("tallyard.operators.skew._MOST_KEYS_TO_BROADCAST", 100)
     job = order_summary.po_rollup_merge
     assert_matches_sql(job(spark, hot_source), hot_source, RESULTS[job])
