@@ -74,11 +74,12 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
     return counts.orderBy(*highest_first("n", column))
 
 
-def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
+def histogram(rows: DataFrame, column: str, bins: int, noise: float = 0.0) -> DataFrame:
     """Counts in equal-width bins from the smallest value to the largest, empty bins included.
 
     A bin holds ``lo <= value < hi`` and the last one the maximum too. Whole numbers and money are placed in
-    exact arithmetic. A single value gets a range of 0.5 either side. The rows are read twice.
+    exact arithmetic. If the values differ by no more than ``noise``, the range is widened by 0.5 either side. The
+    rows are read twice.
     """
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}")
@@ -88,7 +89,7 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
         return small_frame(spark, [], "bin int, lo double, hi double, n bigint")
 
     number = float if isinstance(low, float) else Decimal
-    margin = number("0.5" if low == high else "0")
+    margin = number("0.5" if high - low <= noise else "0")
     low, high = number(low) - margin, number(high) + margin
     offset, width = (value - F.lit(low)) * bins, F.lit(high - low)
     place = F.floor(offset / width) if number is float else F.call_function("div", offset, width)

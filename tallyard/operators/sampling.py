@@ -74,11 +74,13 @@ def with_copy_ids(rows: DataFrame) -> DataFrame:
     """
     counted = with_row_id(count_copies(rows), rows.columns)
     copies = F.col(COPIES)
+    # Chunks are tiny until they are written out; without a stated number they would be gathered into one task.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     few = counted.where(copies <= _COPIES_PER_CHUNK).withColumn("_first", F.lit(1).cast("bigint"))
     many = (
         counted.where(copies > _COPIES_PER_CHUNK)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, ROW_ID, "_first")
+        .repartition(n_tasks, ROW_ID, "_first")
     )
     numbers = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), copies))
     numbered = few.union(many).withColumn("_copy", F.explode(numbers))

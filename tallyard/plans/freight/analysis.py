@@ -55,7 +55,7 @@ def residual_diagnostics(spark: SparkSession, source: Source) -> DataFrame:
 
 def residual_histogram(spark: SparkSession, source: Source, bins: int = 45) -> DataFrame:
     """The distribution of the linear model's errors."""
-    return histogram(_with_own_fit(_stored_clean_invoices(spark, source, *MEASURES)), "residual", bins)
+    return residual_bins(_with_own_fit(_stored_clean_invoices(spark, source, *MEASURES)), bins)
 
 
 def freight_overcharge(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,6 +90,11 @@ def with_residuals(model: Model, invoices: DataFrame) -> DataFrame:
     return model.predict(invoices).withColumn("residual", F.col(TARGET) - F.col("prediction"))
 
 
+def residual_bins(invoices: DataFrame, bins: int) -> DataFrame:
+    """A histogram of residuals. Those of a perfect fit differ only by rounding, and count as equal."""
+    return histogram(invoices, "residual", bins, noise=1e-9)
+
+
 def by_rising_value(invoices: DataFrame) -> DataFrame:
     """Sort distinct invoices by value. Ties are ordered by a hash, so that a common amount spans several tasks."""
     return invoices.withColumn("_tie_break", F.hash("*")).orderBy("dollars", "_tie_break").drop("_tie_break")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyard.models.store import load_model
 from tallyard.operators.frames import literal_counts
 from tallyard.operators.metrics import regression_scores
-from tallyard.operators.profiling import histogram, scatter_series
+from tallyard.operators.profiling import scatter_series
 from tallyard.operators.sampling import ROW_ID
 from tallyard.operators.statistics import correlations
-from tallyard.plans.freight.analysis import by_rising_value, with_residuals
+from tallyard.plans.freight.analysis import by_rising_value, residual_bins, with_residuals
 from tallyard.plans.freight.dataset import FEATURES, MEASURES, TARGET, OrderSizes, split_invoices
 from tallyard.plans.freight.training import freight_train
 from tallyard.sources import Source, load_table
@@ -31,7 +31,7 @@ def freight_evaluate(spark: SparkSession, source: Source, model_dir: str, output
         output,
         {
             "held_out_predictions": by_rising_value(held_out),
-            "residual_histogram": lambda: histogram(held_out, "residual", bins=45),
+            "residual_histogram": lambda: residual_bins(held_out, bins=45),
             "correlations": correlations(split.rows, MEASURES),
             "bulk_discount": lambda: OrderSizes(split.rows).bulk_discount(),
             "freight_scatter": scatter_series(split.rows, FEATURES, TARGET),

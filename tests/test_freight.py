@@ -8,7 +8,7 @@ from tallyard.errors import ModelNotFoundError
 from tallyard.models.linear import LinearModel
 from tallyard.models.store import load_model
 from tallyard.plans.freight import plain_sql
-from tallyard.plans.freight.analysis import bulk_discount, freight_linear, residual_diagnostics
+from tallyard.plans.freight.analysis import bulk_discount, freight_linear, residual_diagnostics, residual_histogram
 from tallyard.plans.freight.dataset import freight_prepare
 from tallyard.plans.freight.evaluation import freight_evaluate, freight_trial
 from tallyard.plans.freight.quotes import freight_quote
@@ -51,6 +51,12 @@ class TestPreparing:
         assert reports["cleaning_audit"][["rows_before", "rows_after"]].values.tolist() == [[6, 5], [5, 4], [4, 4]]
 
 
+def test_a_perfect_fit_has_no_spread_of_errors(spark, tmp_path):
+    invoices = [{"quantity": n, "dollars": n * n, "freight": round(7 + n / 10 + n * n / 100, 2)} for n in range(9)]
+    bins = residual_histogram(spark, write_source(tmp_path, vendor_invoice=invoices)).collect()
+    assert (bins[0]["lo"], bins[-1]["hi"], bins[22]["n"]) == pytest.approx((-0.5, 0.5, 9))
+
+
 def test_residuals_come_by_rising_value(spark, as_if_large, messy_source):
     assert residual_diagnostics(spark, messy_source).toPandas()["dollars"].is_monotonic_increasing
 
