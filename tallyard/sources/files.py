@@ -2,6 +2,8 @@
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -69,3 +71,13 @@ class SharedPath:
         self._files.mkdirs(folder._path)
         self._files.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator["SharedPath"]:
+        """Make a folder with a fresh name inside this one. Only that new folder goes when the block ends."""
+        folder = self / f"{prefix}-{unique_stamp()}"
+        self._files.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from tallyard.sources.files import SharedPath, unique_stamp
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may do without naming one."""
@@ -22,8 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{unique_stamp()}"
+    """An unused path in the shared folder. It lasts until the application, or an enclosing ``settle``, ends."""
+    return f"{_workspace.get() or _run_folder(spark, shared_folder(spark))}/{label}-{unique_stamp()}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -36,6 +40,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def settle(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the intermediate tables that it made on the way."""
+    result = scratch_folder(spark, label)
+    with SharedPath(spark, _run_folder(spark, shared_folder(spark))).temporary_folder("work") as workspace:
+        outer = _workspace.set(str(workspace))
+        try:
+            rows = compute()
+            rows.write.parquet(result)
+        finally:
+            _workspace.reset(outer)
+    return spark.read.schema(rows.schema).parquet(result)
+
+
 @lru_cache(maxsize=8)
 def _run_folder(spark: SparkSession, shared: str) -> str:
     return str(SharedPath(spark, shared).new_temporary_folder("tallyard"))
