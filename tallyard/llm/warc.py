@@ -54,7 +54,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: str, file_bytes: int
 
 def list_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each ``.warc`` and ``.warc.gz`` file under a folder, and as ``file`` its name within it."""
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc{,.gz}", recursiveFileLookup=True).load(folder)
+    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc{,.gz}", recursiveFileLookup=True)
     prefix = len(SharedPath(spark, folder).qualified()) + 1
     return listing.select("path", F.substr("path", F.lit(prefix + 1)).alias("file"))
 
