@@ -18,6 +18,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return (spread ^ (spread >> np.uint64(32))) * _ODD_MULTIPLIER
 
 
+def hash_shingles(words: Sequence[bytes], width: int) -> np.ndarray:
+    """The hash of each run of ``width`` words, in order. Fewer words than that make one run, and none make none."""
+    single = hash_words(words)
+    count = max(len(words) - width + 1, 1)
+    hashes = single[:count]
+    for step in range(1, min(width, len(words))):
+        hashes = scramble(hashes) + single[step : step + count]
+    return hashes
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Which values differ from the one before them."""
     starts = np.ones(len(ordered), bool)

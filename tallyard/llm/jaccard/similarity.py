@@ -6,7 +6,7 @@ from functools import cached_property
 
 import numpy as np
 
-from tallyard.llm.hashing import distinct, hash_words, scramble
+from tallyard.llm.hashing import distinct, hash_shingles
 
 
 @dataclass(frozen=True)
@@ -29,12 +29,7 @@ class Similarity:
 
         Words are what ASCII white space separates, and only A to Z are put in lower case.
         """
-        words = hash_words(text.lower().split())
-        count = max(len(words) - self.width + 1, 1)
-        hashes = words[:count]
-        for step in range(1, min(self.width, len(words))):
-            hashes = scramble(hashes) + words[step : step + count]
-        return distinct(hashes)
+        return distinct(hash_shingles(text.lower().split(), self.width))
 
     def links(self, common: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
         above, below = self._ratio

@@ -4,7 +4,7 @@ Each dictionary is plain text of its language, which Zstandard uses as raw conte
 """
 
 from functools import cached_property
-from itertools import chain, zip_longest
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import with_fields
+from tallyard.llm.hashing import distinct, hash_shingles, run_starts
 from tallyard.llm.tasks import blockwise
 from tallyard.operators.frames import collect_small, lookup
 
@@ -24,6 +25,7 @@ _WINDOW_BYTES = 4096
 # Zstandard stores a few words as they are, at one size for all dictionaries. With this tail it always compresses.
 _PADDING = bytes(64)
 _PASSAGE_WORDS = 32
+_BOILERPLATE_WORDS = 8
 
 
 class LanguageModel:
@@ -101,16 +103,24 @@ def _letters() -> Column:
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """Passages from anywhere in the texts, taken in turns so that no text dominates, and each only once."""
+    """Passages from anywhere in the texts, taken in turns so that no text dominates.
+
+    Passages that several texts share come last. They are boilerplate, often in another language, and would draw
+    every document that carries them to this one.
+    """
     order = np.random.default_rng(0)
+    shingles = [hash_shingles(text.split(), _BOILERPLATE_WORDS) for text in texts]
+    seen = np.sort(np.concatenate([distinct(each) for each in shingles]))
+    shared = set(seen[~run_starts(seen)].tolist())
 
-    def passages(text: bytes) -> list[bytes]:
+    ranked = []
+    for text, own in zip(texts, shingles):
         words = text.split()
-        starts = order.permutation(range(0, len(words), _PASSAGE_WORDS))
-        return [b" ".join(words[start : start + _PASSAGE_WORDS]) for start in starts]
-
-    in_turns = filter(None, chain.from_iterable(zip_longest(*map(passages, texts))))
-    return b" ".join([b"", *dict.fromkeys(in_turns), b""])[:size]
+        for turn, start in enumerate(order.permutation(range(0, len(words), _PASSAGE_WORDS))):
+            span = slice(start, start + _PASSAGE_WORDS)
+            ranked.append(((not shared.isdisjoint(own[span].tolist()), turn), b" ".join(words[span])))
+    passages = dict.fromkeys(passage for _, passage in sorted(ranked, key=itemgetter(0)))
+    return b" ".join([b"", *passages, b""])[:size]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -40,6 +40,13 @@ def test_models_of_one_language_and_of_none(spark):
     assert verdicts(spark, english, []) == []
 
 
+def test_boilerplate_in_another_language_stays_out_of_a_dictionary(spark):
+    own_words = [" ".join(f"wort{first}{second}" for second in "abcdefgh" * 8) for first in "abcdefgh"]
+    rows = [(n, f"{words} {ENGLISH * 3}", "de") for n, words in enumerate(own_words)]
+    content = learn_languages(documents(spark, rows, SCHEMA), dictionary_bytes=1500).dictionaries["de"]
+    assert len(content) == 1500 and b"the" not in content
+
+
 def test_dictionaries_are_bounded_and_do_not_depend_on_partitioning(spark, small_source):
     docs = load_documents(spark, small_source)
     first, second = (learn_languages(rows, 10, 2000).dictionaries for rows in (docs, docs.repartition(5)))
