@@ -117,8 +117,9 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
     for text, own in zip(texts, shingles):
         words = text.split()
         for turn, start in enumerate(order.permutation(range(0, len(words), _PASSAGE_WORDS))):
-            span = slice(start, start + _PASSAGE_WORDS)
-            ranked.append(((not shared.isdisjoint(own[span].tolist()), turn), b" ".join(words[span])))
+            end = start + _PASSAGE_WORDS
+            touched = own[max(start - _BOILERPLATE_WORDS + 1, 0) : end].tolist()
+            ranked.append(((not shared.isdisjoint(touched), turn), b" ".join(words[start:end])))
     passages = dict.fromkeys(passage for _, passage in sorted(ranked, key=itemgetter(0)))
     return b" ".join([b"", *passages, b""])[:size]
 
