@@ -45,22 +45,29 @@ class OrderSummary:
         """The names of the batches delivered so far."""
         return list(self._ledger.progress)
 
-    def merge(self, batches: Mapping[str, DataFrame]) -> list[str]:
+    def merge(self, batches: Mapping[str, DataFrame], corrections: bool = True) -> list[str]:
         """Merge named batches of purchase lines, one after the other, and return the names that changed anything.
 
-        A batch that comes again with the same lines is ignored; with other lines it replaces its earlier delivery.
+        A batch that comes again with the same lines is ignored. With other lines it replaces its earlier delivery,
+        or, if ``corrections`` are not expected, nothing at all is merged.
         """
-        self._enter(batches)
+        self._enter(batches, corrections)
         return self._update_orders()
 
     def read(self) -> DataFrame:
         return self._orders.read().where("has_lines").drop("has_lines")
 
-    def _enter(self, batches: Mapping[str, DataFrame]) -> None:
+    def _enter(self, batches: Mapping[str, DataFrame], corrections: bool) -> None:
         contents = run_together(self._spark, {name: partial(_content, lines) for name, lines in batches.items()})
         entered, writes = self._ledger.progress, []
+        changed = [name for name in batches if name in entered and entered[name]["content"] != contents[name]]
+        if changed and not corrections:
+            raise ValueError(
+                f"The summary holds other lines for {', '.join(changed)}; "
+                "name a batch to add these to them, or ask for a full refresh to replace them"
+            )
         for name, lines in batches.items():
-            if name not in entered or entered[name]["content"] != contents[name]:
+            if name not in entered or name in changed:
                 entered = {**entered, name: {"delivery": uuid.uuid4().hex[:12], "content": contents[name]}}
                 writes.append((_ledger_entries(lines, entered[name]["delivery"]), entered))
         self._ledger.write_each(writes)
@@ -81,21 +88,26 @@ class OrderSummary:
 
 
 def po_rollup_merge(
-    spark: SparkSession, source: Source, summary_dir: str | None = None, batch: str | None = None
+    spark: SparkSession,
+    source: Source,
+    summary_dir: str | None = None,
+    batch: str | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Merge the purchase lines into the summary in ``summary_dir`` by month of receipt, and return the summary.
 
-    Lines without a valid receiving date form one more batch. Only months that have changed since the last run are
-    merged, so the job can be repeated, or started again after a stop, at any time. If the source holds only new
-    lines rather than all of them, give them a ``batch`` name and they are merged as one batch.
+    The source need hold only the new months: stored months that it lacks are left alone, and one that comes again
+    counts once. Lines without a valid receiving date form one more batch.
+
+    A stored month that comes with other lines is refused, because they could be additions as well as corrections.
+    Give additions a ``batch`` name, under which the whole source is merged as one batch. Or ask for a
+    ``full_refresh``, after which the summary holds exactly the source's lines.
     """
     purchases = load_table(spark, source, "purchases")
     summary = OrderSummary(spark, summary_dir or scratch_folder(spark, "order-summary"))
-    if batch:
-        summary.merge({batch: purchases})
-    else:
-        emptied = {name: purchases.limit(0) for name in summary.batches if name.startswith(_MONTH_PREFIX)}
-        summary.merge(emptied | _monthly_batches(purchases))
+    batches = {batch: purchases} if batch else _monthly_batches(purchases)
+    emptied = dict.fromkeys(summary.batches, purchases.limit(0)) if full_refresh else {}
+    summary.merge(emptied | batches, corrections=full_refresh or bool(batch))
     return summary.read()
 
 

@@ -51,11 +51,26 @@ def test_a_stopped_merge_is_finished_by_the_next(spark, batches, messy_source, t
     assert_matches_sql(resumed.read(), messy_source, ORDER_TOTALS)
 
 
-def test_a_later_run_picks_up_late_lines_and_lines_that_have_since_been_dated(spark, worked_source, tmp_path):
+def test_only_a_full_refresh_takes_late_lines_and_lines_that_have_since_been_dated(spark, worked_source, tmp_path):
     po_rollup_merge(spark, worked_source, tmp_path / "summary")
     *dated, undated = WORKED_EXAMPLE["purchases"]
     source = write_source(tmp_path / "later", purchases=[*dated, dated[0], (*undated[:-1], "2024-02-01")])
-    assert_matches_sql(po_rollup_merge(spark, source, tmp_path / "summary"), source, ORDER_TOTALS)
+    with pytest.raises(ValueError, match="other lines for month=2024-01"):
+        po_rollup_merge(spark, source, tmp_path / "summary")
+    assert_matches_sql(OrderSummary(spark, tmp_path / "summary").read(), worked_source, ORDER_TOTALS)
+    assert_matches_sql(po_rollup_merge(spark, source, tmp_path / "summary", full_refresh=True), source, ORDER_TOTALS)
+
+
+@pytest.mark.parametrize("months", [("01", "02", "01"), ("02", "01", "01")], ids="-".join)
+def test_a_month_that_the_source_lacks_is_left_alone(spark, tmp_path, months):
+    received = {"01": [(1, 10, 6, 60, "11"), (2, 10, 1, 5, "03")], "02": [(1, 20, 2, 40, "01"), (3, 10, 4, 8, "02")]}
+    for run, month in enumerate(months):
+        lines = [
+            (order, None, None, brand, None, None, quantity, dollars, "2024-01-01", f"2024-{month}-{day}")
+            for order, brand, quantity, dollars, day in received[month]
+        ]
+        summary = po_rollup_merge(spark, write_source(tmp_path / str(run), purchases=lines), tmp_path / "summary")
+    assert sorted(summary.collect()) == [(1, 2, 8, 100, 20.5), (2, 1, 1, 5, 2), (3, 1, 4, 8, 32)]
 
 
 def test_a_source_of_new_lines_is_added_under_a_batch_name(spark, worked_source, tmp_path):
