@@ -4,14 +4,15 @@ import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from fractions import Fraction
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.frames import lookup
-from tallyard.operators.sampling import ROW_ID, Split
+from tallyard.operators.sampling import ROW_ID, Split, sample_share
 from tallyard.operators.scaling import balanced_weights
 
 _MOST_ROWS_PER_TASK = 1_000_000
@@ -31,6 +32,7 @@ class Examples:
     target: str
     n: int
     class_weights: dict = field(default_factory=dict)
+    _laid_out: DataFrame | None = None
 
     @classmethod
     def from_split(cls, split: Split, features: Sequence[str], target: str, balanced: bool = False) -> "Examples":
@@ -38,6 +40,19 @@ class Examples:
         weights = balanced_weights(split.train_sizes) if balanced else {}
         return cls(split.train, tuple(features), target, split.n_train, weights)
 
+    def at_most(self, n_rows: int, seed: int) -> "Examples":
+        """These examples of a class label or, if there are more, a sample that keeps the classes' proportions."""
+        if self.n <= n_rows:
+            return self
+        rows, n = sample_share(self.rows, Fraction(n_rows, self.n), seed, stratify=self.target)
+        return Examples(rows, self.features, self.target, n, self.class_weights)
+
+    @contextmanager
+    def laid_out(self, feature: Callable[[str], Column], target: Callable[[str], Column]) -> Iterator["Examples"]:
+        """These examples for several fits with one encoding, which then share a single shuffle and cache."""
+        with self.for_mllib(feature, target) as rows:
+            yield replace(self, _laid_out=rows)
+
     @contextmanager
     def for_mllib(
         self,
@@ -52,6 +67,9 @@ class Examples:
         partition. The layout therefore depends on nothing but the rows themselves, so that a rerun, a larger cluster
         or a partition rebuilt after a failure gives the same model.
         """
+        if self._laid_out is not None:
+            yield self._laid_out
+            return
         values = F.array(*(feature(name).cast("double") for name in self.features)).alias("features")
         label = target(self.target).cast("double").alias("label")
         n_tasks = max(math.ceil(self.n / _MOST_ROWS_PER_TASK), min(tasks, math.ceil(self.n / _FEWEST_ROWS_PER_TASK)))

@@ -25,12 +25,13 @@ from tallyard.models.encoding import Encoding
 from tallyard.models.examples import Examples
 from tallyard.operators.frames import small_frame
 from tallyard.operators.sampling import DEFAULT_SEED
-from tallyard.sources.scratch import scratch_folder
+from tallyard.sources.scratch import enable_checkpoints, scratch_folder
 
 UNLIMITED_DEPTH = 0
 DEFAULT_BINS = 256
 
 _DEEPEST_IN_MLLIB = 30
+_DEEPEST_SMALL_TREE = 10
 _NO_CHILD = -1
 
 
@@ -47,6 +48,11 @@ class TreeSettings:
         """``max_depth``, with MLlib's ceiling standing in for unlimited."""
         return _DEEPEST_IN_MLLIB if self.max_depth == UNLIMITED_DEPTH else self.max_depth
 
+    @property
+    def is_deep(self) -> bool:
+        """Whether it is the number of training rows, rather than the depth, that limits such a tree's size."""
+        return self.depth > _DEEPEST_SMALL_TREE
+
     def __str__(self) -> str:
         return f"max_depth={self.max_depth}, min_split={self.min_split}, min_leaf={self.min_leaf}"
 
@@ -96,7 +102,7 @@ def fit_tree(
     if not examples.n:
         return UntrainedModel(examples.features)
     with examples.for_mllib(encoding.feature, encoding.target) as rows:
-        fitted = tree_estimator(settings, seed, bins).fit(rows)
+        fitted = grow_tree(rows, settings, seed, bins)
     # A node under twice min_leaf cannot be split in any case.
     if settings.min_split > 2 * settings.min_leaf:
         fitted = _without_small_splits(rows.sparkSession, fitted, settings.min_split)
@@ -136,8 +142,10 @@ def feature_importances(spark: SparkSession, model: Model) -> DataFrame:
     return small_frame(spark, rows, "feature string, importance double, position int")
 
 
-def tree_estimator(settings: TreeSettings, seed: int, bins: int) -> DecisionTreeRegressor:
-    """MLlib's estimator for these settings, except ``min_split``, which it does not have."""
+def grow_tree(rows: DataFrame, settings: TreeSettings, seed: int, bins: int) -> DecisionTreeRegressionModel:
+    """MLlib's tree for these settings, except ``min_split``, which it does not have."""
+    if settings.is_deep:
+        enable_checkpoints(rows.sparkSession)
     return DecisionTreeRegressor(
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf,
@@ -145,8 +153,8 @@ def tree_estimator(settings: TreeSettings, seed: int, bins: int) -> DecisionTree
         weightCol="weight",
         seed=seed,
         # Remembering each row's node saves sending a deep tree to every task at every level.
-        cacheNodeIds=settings.depth > 10,
-    )
+        cacheNodeIds=settings.is_deep,
+    ).fit(rows)
 
 
 def node_table(spark: SparkSession, fitted: DecisionTreeRegressionModel) -> DataFrame:

@@ -121,6 +121,12 @@ def sample_exactly(rows: DataFrame, size: int, seed: int = DEFAULT_SEED, stratif
     return rows.where(part == 0).withColumn("population", lookup(_stratum(stratify), sizes).cast("bigint"))
 
 
+def sample_share(rows: DataFrame, share: Fraction, seed: int, stratify: str) -> tuple[DataFrame, int]:
+    """Draw this share, rounded down, of each ``stratify`` class, and say how many rows that makes."""
+    part, sizes = _cut(rows, _draw("share", seed), stratify, lambda n: [math.floor(n * share)])
+    return rows.where(part == 0), sum(math.floor(n * share) for n in sizes.values())
+
+
 def _draw(purpose: str, seed: int) -> Column:
     """A uniform number in [0, 1) for each row. Draws for different purposes are independent."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), ROW_ID), 11) * 2.0**-53

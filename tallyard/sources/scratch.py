@@ -30,6 +30,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_workspace.get() or _run_folder(spark, shared_folder(spark))}/{label}-{unique_stamp()}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut long lineages, which it does only if the context knows a checkpoint folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_run_folder(spark, shared_folder(spark)))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return a frame that reads them back, with no lineage behind it.
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.errors import MissingColumnError, ModelNotFoundError
+from tallyard.models import tuning
 from tallyard.models.base import UntrainedModel
 from tallyard.models.encoding import Encoding
 from tallyard.models.examples import Examples
 from tallyard.models.linear import fit_least_squares, fit_logistic
+from tallyard.models.pruning import f1_when_cut_back
 from tallyard.models.store import load_model, save_model
-from tallyard.models.trees import TreeSettings, feature_importances, fit_forest, fit_tree
+from tallyard.models.trees import DEFAULT_BINS, TreeSettings, feature_importances, fit_forest, fit_tree
 from tallyard.models.tuning import TreeGrid, search_trees
 from tallyard.operators.frames import small_frame
 from tallyard.operators.metrics import regression_scores
@@ -140,6 +142,15 @@ class TestTrees:
         stump = fit_tree(balanced(examples.rows.where("y = 1")))
         assert [row["importance"] for row in feature_importances(spark, stump).collect()] == [0, 0, 0]
 
+    def test_fits_can_share_one_layout(self, examples):
+        with examples.laid_out(F.col, F.col) as shared:
+            with shared.for_mllib() as first:
+                tree = fit_tree(shared)
+            with shared.for_mllib() as second:
+                assert first is second and second.is_cached
+        assert not first.is_cached
+        assert predictions(tree, examples.rows) == predictions(fit_tree(examples), examples.rows)
+
     def test_fitting_leaves_nothing_cached(self, spark, examples):
         before = set(spark.sparkContext._jsc.getPersistentRDDs())
         fit_tree(examples)
@@ -160,6 +171,24 @@ class TestSearch:
                 assert scores[fold] == pytest.approx(f1), settings
         assert np.mean(search.fold_f1[search.best]) == max(map(np.mean, search.fold_f1.values()))
 
+    def test_deep_trees_stay_bounded_and_shallow_ones_still_learn_from_all_rows(self, examples, monkeypatch):
+        grid = TreeGrid(max_depths=(2, 0), min_splits=(2,), min_leaves=(1,), n_folds=2)
+        unbounded, scored = search_trees(examples, grid), []
+
+        def spy(fitted, rows, candidates):
+            scored.append((fitted.numNodes, rows.count()))
+            return f1_when_cut_back(fitted, rows, candidates)
+
+        monkeypatch.setattr(tuning, "f1_when_cut_back", spy)
+        bounded = search_trees(examples, replace(grid, deep_fit_rows=20))
+        assert bounded.fold_f1[TreeSettings(2)] == unbounded.fold_f1[TreeSettings(2)]
+        assert len(scored) == 4 and all(n_nodes < 40 and n_rows >= 199 for n_nodes, n_rows in scored)
+        winner = search_trees(examples, replace(grid, max_depths=(0,), deep_fit_rows=20)).model
+        assert winner.fitted.numNodes < 40 < fit_tree(examples, TreeSettings(0)).fitted.numNodes
+
+    def test_the_search_and_a_plain_tree_have_the_same_split_points(self):
+        assert TreeGrid().bins == DEFAULT_BINS
+
     def test_ties_go_to_the_simplest_tree_even_with_fewer_rows_than_folds(self, examples):
         two_rows = balanced(examples.rows.where("y = 0").orderBy("id").limit(2))
         search = search_trees(two_rows, TreeGrid(min_leaves=(2, 1)))
