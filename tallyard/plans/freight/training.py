@@ -29,16 +29,15 @@ from tallyard.sources.scratch import materialize, scratch_folder
 _BINS = 512
 
 
-def _fit_line(examples: Examples, seed: int) -> Model:
+def _fit_line(examples: Examples, encoding: Encoding, seed: int) -> Model:
     return fit_least_squares(examples.rows, examples.features, examples.target)
 
 
-def _fit_tree(examples: Examples, seed: int) -> Model:
-    return fit_tree(examples, TreeSettings(max_depth=5), seed, _BINS, Encoding.for_amounts(examples))
+def _fit_tree(examples: Examples, encoding: Encoding, seed: int) -> Model:
+    return fit_tree(examples, TreeSettings(max_depth=5), seed, _BINS, encoding)
 
 
-def _fit_forest(examples: Examples, seed: int) -> Model:
-    encoding = Encoding.for_amounts(examples)
+def _fit_forest(examples: Examples, encoding: Encoding, seed: int) -> Model:
     return fit_forest(examples, "all", n_trees=100, max_depth=6, seed=seed, bins=_BINS, encoding=encoding)
 
 
@@ -131,15 +130,18 @@ def freight_study(
     )
 
 
-def _fit_and_predict(invoices: DataFrame, fit: Callable[[Examples, int], Model], seed: int) -> DataFrame:
+def _fit_and_predict(invoices: DataFrame, fit: Callable[[Examples, Encoding, int], Model], seed: int) -> DataFrame:
     split = split_invoices(invoices, seed=seed)
-    return fit(Examples.from_split(split, FEATURES, TARGET), seed).predict(split.rows).drop(ROW_ID)
+    examples = Examples.from_split(split, FEATURES, TARGET)
+    return fit(examples, Encoding.for_amounts(examples), seed).predict(split.rows).drop(ROW_ID)
 
 
 def _fit_candidates(split: Split, seed: int) -> dict[str, Model]:
     examples = Examples.from_split(split, FEATURES, TARGET)
-    fits = {name: partial(fit, examples, seed) for name, fit in _CANDIDATES.items()}
-    return run_together(split.rows.sparkSession, fits)
+    encoding = Encoding.for_amounts(examples)
+    with examples.laid_out(encoding.feature, encoding.target) as shared:
+        fits = {name: partial(fit, shared, encoding, seed) for name, fit in _CANDIDATES.items()}
+        return run_together(split.rows.sparkSession, fits)
 
 
 def _held_out_scores(split: Split, models: Mapping[str, Model], places: int) -> DataFrame:
