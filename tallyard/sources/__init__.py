@@ -5,7 +5,7 @@ from tallyard.sources.jdbc import JdbcDatabase
 from tallyard.sources.parquet import ParquetFolder
 from tallyard.sources.sqlite import SqliteFiles
 from tallyard.sources.store import Store
-from tallyard.sources.tables import Source, load_table, load_tables, open_database, open_store
+from tallyard.sources.tables import Source, extract_table, load_table, load_tables, open_database, open_store
 
 __all__ = [
     "CatalogDatabase",
@@ -14,6 +14,7 @@ __all__ = [
     "Source",
     "SqliteFiles",
     "Store",
+    "extract_table",
     "load_table",
     "load_tables",
     "open_database",

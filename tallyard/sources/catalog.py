@@ -8,19 +8,26 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import SourceNotFoundError
-from tallyard.sources.files import unique_stamp
+from tallyard.sources.files import SharedPath, unique_stamp
+from tallyard.sources.retention import VERSIONS_KEPT, retire, write_version
 from tallyard.sources.store import Store
 
 # Tables are written concurrently, and not every metastore lets two callers create one database.
 _creating = threading.Lock()
 
+_INCOMING = "__incoming"
+
 
 @dataclass(frozen=True)
 class CatalogDatabase(Store):
-    """A catalog database. The first write creates it, at ``location`` or else in the warehouse folder."""
+    """A catalog database. The first write creates it, at ``location`` or else in the warehouse folder.
+
+    Of the versions of a table that this application wrote and then replaced, the last ``versions_kept`` stay.
+    """
 
     name: str
     location: str | None = None
+    versions_kept: int = VERSIONS_KEPT
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+(\.\w+)?", self.name):
@@ -29,29 +36,59 @@ class CatalogDatabase(Store):
     def tables(self, spark: SparkSession) -> list[str]:
         if not spark.catalog.databaseExists(self.name):
             raise SourceNotFoundError(f"Database not found: {self.name}")
-        return sorted(table.name.lower() for table in spark.catalog.listTables(self.name) if not table.isTemporary)
+        listed = (table.name.lower() for table in spark.catalog.listTables(self.name) if not table.isTemporary)
+        return sorted({name.removesuffix(_INCOMING) for name in listed})
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        if not spark.catalog.tableExists(f"{self.name}.{table}"):
-            raise SourceNotFoundError(f"Table '{table}' not found in database {self.name}")
-        return spark.table(f"{self.name}.{table}")
+        for name in (f"{self.name}.{table}", f"{self.name}.{table}{_INCOMING}"):
+            if spark.catalog.tableExists(name):
+                return spark.table(name)
+        raise SourceNotFoundError(f"Table '{table}' not found in database {self.name}")
 
     def address(self, spark: SparkSession) -> str:
         return f"catalog:{self.name.lower()}"
 
     def write(self, rows: DataFrame, table: str) -> None:
-        """The files are complete, in a fresh folder, before the table's name is pointed at them."""
+        """The files are complete, in a fresh folder, before the table's name is pointed at them in one step.
+
+        Other columns need a new table. That is made under a second name first, where ``read`` finds it if the
+        writer stops between dropping the old one and renaming the new.
+        """
         spark, name = rows.sparkSession, f"{self.name}.{table}"
-        path = f"{self._create(spark)}/{table}-{unique_stamp()}"
-        rows.write.parquet(path)
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        spark.catalog.createTable(name, path, "parquet", rows.schema)
+        stem = f"{self._create(spark)}/{table}"
+        folder = SharedPath(spark, f"{stem}-{unique_stamp()}")
+        write_version(rows, folder)
+        names = {"name": name, "incoming": name + _INCOMING}
+        if _can_be_repointed(name, rows):
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_literal(str(folder))}", names)
+        else:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:incoming)", names)
+            spark.catalog.createTable(names["incoming"], str(folder), "parquet", rows.schema)
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", names)
+            spark.sql("ALTER TABLE IDENTIFIER(:incoming) RENAME TO IDENTIFIER(:name)", names)
+        # The version in use waits in the queue too, at its end.
+        retire(stem, [folder], self.versions_kept + 1)
 
     def _create(self, spark: SparkSession) -> str:
         """Create the database if it is absent, and return its location."""
         statement = f"CREATE DATABASE IF NOT EXISTS {self.name}"
         if self.location:
-            statement += " LOCATION '{}'".format(self.location.replace("\\", "\\\\").replace("'", "\\'"))
+            statement += f" LOCATION {_literal(self.location)}"
         with _creating:
             spark.sql(statement)
         return unquote(spark.catalog.getDatabase(self.name).locationUri)
+
+
+def _can_be_repointed(name: str, rows: DataFrame) -> bool:
+    """Whether the table is plain external Parquet, as this store makes it, and has the columns of the rows."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(name) or spark.table(name).dtypes != rows.dtypes:
+        return False
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    details = {row["col_name"]: row["data_type"] for row in described}
+    plain = details.keys().isdisjoint(("# Partition Information", "Num Buckets"))
+    return plain and (details.get("Type"), details.get("Provider")) == ("EXTERNAL", "parquet")
+
+
+def _literal(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

@@ -14,6 +14,10 @@ def unique_stamp() -> str:
     return f"{time.strftime('%Y%m%d_%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:10]}"
 
 
+# The name of the file by which this application, and no other, recognises the folders that it wrote.
+_CLAIM = f"_written-by-{unique_stamp()}"
+
+
 class SharedPath:
     """A path resolved through the session's Hadoop configuration, with a few of ``pathlib``'s methods."""
 
@@ -65,6 +69,15 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"Another writer has already created {target}")
 
+    def claim(self) -> None:
+        """Note that this application has just made this folder. The note stays with it if it is renamed."""
+        self._files.createNewFile((self / _CLAIM)._path)
+
+    def remove_if_claimed(self) -> None:
+        """Remove this folder if this application made it. Any other is left alone."""
+        if (self / _CLAIM).exists():
+            self._files.delete(self._path, True)
+
     def new_temporary_folder(self, prefix: str) -> "SharedPath":
         """Make a folder with a fresh name inside this one. Only that new folder goes when the JVM exits."""
         folder = self / f"{prefix}-{unique_stamp()}"

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tallyard.errors import SourceNotFoundError
 from tallyard.session import run_together
+from tallyard.sources.files import SharedPath
+from tallyard.sources.retention import VERSIONS_KEPT, retire, write_version
 from tallyard.sources.versions import VersionedFolder
 
 
@@ -17,13 +19,15 @@ class IncrementalTable:
 
     Each batch becomes a part of its own, so its cost follows the batch and not the table. Whenever
     ``merge_every`` parts of one generation have gathered they are merged into one part of the next, which
-    keeps the parts that a reader opens logarithmic in the number of batches.
+    keeps the parts that a reader opens logarithmic in the number of batches. Merged parts that this application
+    wrote are freed once ``versions_kept`` more merges have followed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 16, versions_kept: int = VERSIONS_KEPT):
         self._spark = spark
         self._versions = VersionedFolder(spark, folder)
         self._merge_every = merge_every
+        self._versions_kept = versions_kept
 
     def create_if_absent(
         self, schema: StructType, key: Sequence[str] = (), order: Sequence[str] = ()
@@ -40,9 +44,13 @@ class IncrementalTable:
         return self._manifest["progress"]
 
     def read(self) -> DataFrame:
-        """The table as of now. Later batches do not change the frame returned."""
+        """The table as of now. Later batches do not change the frame returned, which lasts as its parts do."""
         return self._current_rows(self._manifest["parts"])
 
+    def read_newest_part(self) -> DataFrame:
+        """The rows of the last batch and, if it has just been merged, of the batches merged with it."""
+        return self._current_rows(self._manifest["parts"][-1:])
+
     def write(self, rows: DataFrame, progress: dict) -> None:
         """Add a batch, which holds a key at most once. Rows and ``progress`` take effect together or not at all."""
         self._commit(self._write_part(rows), progress)
@@ -59,17 +67,23 @@ class IncrementalTable:
             raise SourceNotFoundError(f"No stored table in {self._versions.folder}")
         return self._versions.manifest
 
+    def _folder(self, part_name: str) -> SharedPath:
+        return SharedPath(self._spark, self._versions.path(part_name))
+
     def _write_part(self, rows: DataFrame, generation: int = 0) -> dict:
         name = self._versions.new_part()
-        rows.write.parquet(self._versions.path(name))
+        write_version(rows, self._folder(name))
         return {"name": name, "generation": generation}
 
     def _commit(self, part: dict, progress: dict) -> None:
-        parts = [*self._manifest["parts"], part]
+        parts, absorbed = [*self._manifest["parts"], part], []
         while len(parts) >= self._merge_every and parts[-self._merge_every]["generation"] == parts[-1]["generation"]:
             older, newest = parts[: -self._merge_every], parts[-self._merge_every :]
             parts = [*older, self._write_part(self._merged(newest), newest[0]["generation"] + 1)]
+            absorbed += [self._folder(each["name"]) for each in newest]
         self._versions.commit({**self._manifest, "parts": parts, "progress": progress})
+        if absorbed:
+            retire(self._versions.folder, absorbed, self._versions_kept)
 
     def _merged(self, parts: list[dict]) -> DataFrame:
         """The parts' rows, laid out for full-sized files. Resolving keys already shuffles them so."""

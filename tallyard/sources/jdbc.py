@@ -1,20 +1,22 @@
 """Tables in a relational database, read and written over several connections."""
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from tallyard.errors import SourceNotFoundError
+from tallyard.sources.division import even_predicates
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 
 # Columns whose values are spread evenly enough to divide a table by, best first.
 _SPLIT_COLUMNS = ("request_id", "ponumber", "store")
+_MOST_SPLIT_COLUMNS = 3
 
 
 @dataclass(frozen=True)
@@ -22,8 +24,8 @@ class JdbcDatabase(Store):
     """A database behind a JDBC URL, whose connector must be on the class path of every Spark process.
 
     Spark sends column lists and filters to the database, so only what a job uses is fetched. A table is
-    read in ranges of a numeric column, about ``rows_per_task`` rows each. Where one value of that column
-    dominates, give ``predicates`` for the table: SQL conditions of which every row meets exactly one.
+    read in parts of about ``rows_per_task`` rows, found by counting ranges of its numeric columns. To spare the
+    database those counts, give ``predicates`` for the table: SQL conditions of which every row meets exactly one.
     ``options`` go to Spark's JDBC source and to the connection.
     """
 
@@ -48,11 +50,8 @@ class JdbcDatabase(Store):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         if table.lower() not in self.tables(spark):
             raise SourceNotFoundError(f"Table '{table}' not found in the database")
-        if table in self.predicates:
-            division = {"predicates": list(self.predicates[table])}
-        else:
-            division = self._ranges(spark, table)
-        return spark.read.jdbc(self.url, table, properties=self._properties(), **division)
+        predicates = list(self.predicates.get(table) or self._even_predicates(spark, table))
+        return spark.read.jdbc(self.url, table, predicates=predicates or None, properties=self._properties())
 
     def write(self, rows: DataFrame, table: str) -> None:
         """The rows are computed and stored before the earlier table is dropped, since they may derive from it."""
@@ -61,24 +60,21 @@ class JdbcDatabase(Store):
         stored.write.jdbc(self.url, table, mode="overwrite", properties=properties)
         # An executor that is lost just after committing its rows has them written again by the next.
         with self._connection(rows.sparkSession) as connection:
-            (arrived,) = _whole_numbers(connection, f"SELECT COUNT(*) FROM {table}")
+            [[arrived]] = _whole_numbers(connection, f"SELECT COUNT(*) FROM {table}")
         if arrived != (sent := stored.count()):
             raise RuntimeError(f"Table '{table}' holds {arrived} rows instead of {sent}; run the job again")
 
-    def _ranges(self, spark: SparkSession, table: str) -> dict:
-        """Reader arguments that divide a table by value. The outer ranges are open, and one takes the nulls."""
+    def _even_predicates(self, spark: SparkSession, table: str) -> list[str]:
         schema = spark.read.jdbc(self.url, table, properties=self._properties()).schema
         numeric = {column.name.lower(): column.name for column in schema if isinstance(column.dataType, NumericType)}
-        if not numeric:
-            return {}
-        column = next(numeric[name] for name in (*_SPLIT_COLUMNS, *numeric) if name in numeric)
+        columns = list(dict.fromkeys(numeric[name] for name in (*_SPLIT_COLUMNS, *numeric) if name in numeric))
+        if not columns:
+            return []
         with self._connection(spark) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-            quoted = quote + column.replace(quote, quote * 2) + quote
-            statement = f"SELECT MIN({quoted}), MAX({quoted}), COUNT(*) FROM {table}"
-            low, high, n_rows = _whole_numbers(connection, statement)
-        tasks = max(1, min(math.ceil(n_rows / self.rows_per_task), self.max_connections))
-        return {"column": column, "lowerBound": low, "upperBound": high, "numPartitions": tasks}
+            quoted = [quote + column.replace(quote, quote * 2) + quote for column in columns[:_MOST_SPLIT_COLUMNS]]
+            fetch = partial(_whole_numbers, connection)
+            return even_predicates(fetch, table, quoted, self.rows_per_task, self.max_connections)
 
     def _properties(self) -> dict[str, str]:
         given = {"fetchsize": "10000", "batchsize": "10000", "user": self.user, "password": self.password}
@@ -95,8 +91,9 @@ class JdbcDatabase(Store):
             connection.close()
 
 
-def _whole_numbers(connection: JavaObject, statement: str) -> list[int]:
-    """The single row that a statement returns, with 0 for null."""
-    result = connection.createStatement().executeQuery(statement)
-    result.next()
-    return [result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())]
+def _whole_numbers(connection: JavaObject, statement: str) -> list[list[int]]:
+    """The few rows that a statement returns, with 0 for null."""
+    result, rows = connection.createStatement().executeQuery(statement), []
+    while result.next():
+        rows.append([result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())])
+    return rows

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import SourceNotFoundError
 from tallyard.sources.files import SharedPath, unique_stamp
+from tallyard.sources.retention import VERSIONS_KEPT, retire, write_version
 from tallyard.sources.store import Store
 
 _SUFFIX = ".parquet"
@@ -13,9 +14,13 @@ _SUFFIX = ".parquet"
 
 @dataclass(frozen=True)
 class ParquetFolder(Store):
-    """A folder in which each table is a file or a folder named ``<table>.parquet``."""
+    """A folder in which each table is a file or a folder named ``<table>.parquet``.
+
+    Of the versions of a table that this application wrote and then replaced, the last ``versions_kept`` stay.
+    """
 
     location: str
+    versions_kept: int = VERSIONS_KEPT
 
     def tables(self, spark: SparkSession) -> list[str]:
         folder = SharedPath(spark, self.location)
@@ -39,8 +44,10 @@ class ParquetFolder(Store):
         """
         folder, stamp = SharedPath(rows.sparkSession, self.location), unique_stamp()
         incoming, current = folder / f"_incoming-{table}-{stamp}", folder / f"{table}{_SUFFIX}"
-        rows.write.parquet(str(incoming))
+        replaced = folder / f"_replaced/{table}-{stamp}"
+        write_version(rows, incoming)
         if current.exists():
-            current.rename(folder / f"_replaced/{table}-{stamp}")
+            current.rename(replaced)
         incoming.rename(current)
         rows.sparkSession.catalog.refreshByPath(str(current))
+        retire(current.qualified(), [replaced], self.versions_kept)

@@ -82,9 +82,9 @@ def require_columns(present: Iterable[str], required: Iterable[str], owner: str)
         raise MissingColumnError(f"{owner} lacks the required column(s): {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give stored rows the declared names, order and types. Undeclared columns follow, unchanged."""
-    declared = SCHEMAS[table]
+def conform(rows: DataFrame, table: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """Give stored rows the declared names, order and types, or those of some ``columns``. Others follow, unchanged."""
+    declared = {name: SCHEMAS[table][name] for name in columns or SCHEMAS[table]}
     require_columns(rows.columns, declared, f"Table '{table}'")
     stored = {name.lower(): (name, data_type) for name, data_type in rows.dtypes}
     converted = [_converted(*stored[name], data_type).alias(name) for name, data_type in declared.items()]

@@ -4,7 +4,7 @@ import math
 import os
 import sqlite3
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -51,16 +51,28 @@ class SqliteFiles(Store):
         return sorted(name.lower() for (name,) in names if not name.startswith("sqlite_"))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        types = self._column_types(table)
-        n_tasks = math.ceil(sum(map(os.path.getsize, self.paths)) / (_TYPICAL_ROW_BYTES * self.rows_per_task))
+        return self.read_part(spark, table, columns=(), above={})
+
+    def read_part(
+        self, spark: SparkSession, table: str, columns: Sequence[str], above: Mapping[str, float]
+    ) -> DataFrame:
+        """SQLite itself picks the columns, all if none are named, and the rows, so the rest never reaches Python."""
+        types = _column_types(self._existing_paths()[0], table, columns or SCHEMAS.get(table, {}))
+        types = {name: data_type for name, data_type in types.items() if not columns or name.lower() in columns}
         files = spark.createDataFrame(pa.table({"path": list(self.paths)}))
+        if len(self.paths) > 1:
+            needed = [name.lower() for name in types]
+            for (path,) in files.mapInArrow(partial(_lacking, table=table, columns=needed), "path string").take(1):
+                _column_types(path, table, needed)
+
+        n_tasks = math.ceil(sum(map(os.path.getsize, self.paths)) / (_TYPICAL_ROW_BYTES * self.rows_per_task))
         slices = files.mapInArrow(
             partial(_list_slices, table=table, size=self.rows_per_task), "path string, clause string"
         ).repartition(max(n_tasks, spark.sparkContext.defaultParallelism), "path", "clause")
 
         fetched_as = ["binary" if data_type == "binary" else "string" for data_type in types.values()]
         fetched = slices.mapInArrow(
-            partial(_fetch_slices, table=table, columns=dict(zip(types, fetched_as))),
+            partial(_fetch_slices, table=table, columns=dict(zip(types, fetched_as)), above=above),
             ", ".join(f"c{place} {data_type}" for place, data_type in enumerate(fetched_as)),
         )
         return fetched.select(
@@ -73,18 +85,25 @@ class SqliteFiles(Store):
             raise SourceNotFoundError(f"SQLite file not found: {', '.join(missing) or 'no path was given'}")
         return self.paths
 
-    def _column_types(self, table: str) -> dict[str, str]:
-        """The Spark type of each column of the first file, once every file is seen to have those columns."""
-        declared = SCHEMAS.get(table, {})
-        types: dict[str, str] = {}
-        for path in self._existing_paths():
-            with _opened(path) as database:
-                stored = dict(database.execute("SELECT name, upper(type) FROM pragma_table_info(?)", [table]))
-            if not stored:
-                raise SourceNotFoundError(f"Table '{table}' not found in {path}")
-            require_columns(stored, map(str.lower, types or declared), f"Table '{table}' in {path}")
-            types = types or {name: declared.get(name.lower(), _by_affinity(kind)) for name, kind in stored.items()}
-        return types
+
+def _column_types(path: str, table: str, required: Iterable[str]) -> dict[str, str]:
+    """The Spark type of each column of a file's table. Raises an error that names what is missing."""
+    if not (stored := _stored_columns(path, table)):
+        raise SourceNotFoundError(f"Table '{table}' not found in {path}")
+    require_columns(stored, required, f"Table '{table}' in {path}")
+    return {name: SCHEMAS.get(table, {}).get(name.lower(), _by_affinity(kind)) for name, kind in stored.items()}
+
+
+def _stored_columns(path: str, table: str) -> dict[str, str]:
+    with _opened(path) as database:
+        return dict(database.execute("SELECT name, upper(type) FROM pragma_table_info(?)", [table]))
+
+
+def _lacking(files: Iterable[pa.RecordBatch], table: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in files:
+        for path in batch["path"].to_pylist():
+            if not set(columns) <= set(map(str.lower, _stored_columns(path, table))):
+                yield pa.record_batch({"path": [path]})
 
 
 def _by_affinity(stored_type: str) -> str:
@@ -112,42 +131,55 @@ def _quoted(identifier: str) -> str:
 def _list_slices(files: Iterable[pa.RecordBatch], table: str, size: int) -> Iterator[pa.RecordBatch]:
     for batch in files:
         for path in batch["path"].to_pylist():
-            if clauses := _slice_clauses(path, _quoted(table), size):
+            if clauses := _slice_clauses(path, table, size):
                 yield pa.record_batch({"path": [path] * len(clauses), "clause": clauses})
 
 
 def _slice_clauses(path: str, table: str, size: int) -> list[str]:
-    """SQL clauses that divide a file's table into pieces of at most ``size`` rows, each row in one piece."""
+    """SQL conditions that divide a file's table into pieces of at most ``size`` rows, each row in one piece."""
     with _opened(path) as database:
         try:
-            extent = f"SELECT (SELECT min(_rowid_) FROM {table}), (SELECT max(_rowid_) FROM {table})"
+            extent = f"SELECT (SELECT min(_rowid_) FROM {_quoted(table)}), (SELECT max(_rowid_) FROM {_quoted(table)})"
             first, last = database.execute(extent).fetchone()
         except sqlite3.OperationalError:
-            # A WITHOUT ROWID table can only be divided by position.
-            (n_rows,) = database.execute(f"SELECT count(*) FROM {table}").fetchone()
-            return [f"LIMIT {size} OFFSET {offset}" for offset in range(0, n_rows, size)]
+            # A WITHOUT ROWID table is stored in the order of its primary key.
+            key = database.execute("SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", [table])
+            return _key_ranges(database, table, [_quoted(name) for (name,) in key], size)
         if first is None:
             return []
-        if last - first < os.path.getsize(path):
-            starts = list(range(first, last + 1, size))
-        else:
-            # With more row numbers than bytes the numbering is mostly gaps, so step through the rows instead.
-            starts = [first]
-            step = f"SELECT _rowid_ FROM {table} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET {size}"
-            while following := database.execute(step, starts[-1:]).fetchone():
-                starts.append(following[0])
-    ends = [start - 1 for start in starts[1:]] + [last]
-    return [f"WHERE _rowid_ BETWEEN {start} AND {end}" for start, end in zip(starts, ends)]
-
-
-def _fetch_slices(slices: Iterable[pa.RecordBatch], table: str, columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
+        if last - first >= os.path.getsize(path):
+            # With more row numbers than bytes the numbering is mostly gaps.
+            return _key_ranges(database, table, ["_rowid_"], size)
+    return [f"_rowid_ BETWEEN {start} AND {min(start + size - 1, last)}" for start in range(first, last + 1, size)]
+
+
+def _key_ranges(database: sqlite3.Connection, table: str, key: list[str], size: int) -> list[str]:
+    """Step through a unique key once, seeking from each range's start to the next."""
+    names, literals = ", ".join(key), " || ', ' || ".join(f"quote({name})" for name in key)
+    select, skip = f"SELECT {literals}, {names} FROM {_quoted(table)}", f"ORDER BY {names} LIMIT 1 OFFSET {size}"
+    seek = f"{select} WHERE ({names}) >= ({', '.join('?' * len(key))}) {skip}"
+    ranges, lower, start = [], "TRUE", database.execute(f"{select} {skip}").fetchone()
+    while start:
+        ranges.append(f"{lower} AND ({names}) < ({start[0]})")
+        lower, start = f"({names}) >= ({start[0]})", database.execute(seek, start[1:]).fetchone()
+    return [*ranges, lower]
+
+
+def _fetch_slices(
+    slices: Iterable[pa.RecordBatch], table: str, columns: dict[str, str], above: Mapping[str, float]
+) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(f"c{place}", kind) for place, kind in enumerate(columns.values())])
     values = ", ".join(
         f"CAST({_quoted(name)} AS {'BLOB' if kind == 'binary' else 'TEXT'})" for name, kind in columns.items()
     )
+    # SQLite reads any text that is no number as 0. Such rows are let through, so that they still fail the job.
+    wanted = "".join(
+        f" AND (CAST({_quoted(name)} AS REAL) > {float(floor)} OR {_quoted(name)} GLOB '*[^0-9.+-]*')"
+        for name, floor in above.items()
+    )
     for batch in slices:
         for piece in batch.to_pylist():
             with _opened(piece["path"]) as database:
-                cursor = database.execute(f"SELECT {values} FROM {_quoted(table)} {piece['clause']}")
+                cursor = database.execute(f"SELECT {values} FROM {_quoted(table)} WHERE {piece['clause']}{wanted}")
                 while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                     yield pa.record_batch(list(zip(*rows)), schema=schema)

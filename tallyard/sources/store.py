@@ -1,6 +1,7 @@
 """What all table stores have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,12 @@ class Store(ABC):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table as it is stored. Raises ``SourceNotFoundError`` if there is none of that name."""
 
+    def read_part(
+        self, spark: SparkSession, table: str, columns: Sequence[str], above: Mapping[str, float]
+    ) -> DataFrame:
+        """At least these columns, and the rows that exceed the values in ``above``. Most stores leave that to Spark."""
+        return self.read(spark, table)
+
     def address(self, spark: SparkSession) -> object:
         """A value that is equal for two ways of naming the same place."""
         return self

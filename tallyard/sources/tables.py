@@ -1,7 +1,7 @@
 """Loading the input tables from wherever a caller keeps them."""
 
 import glob
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from os import PathLike
 
@@ -72,6 +72,19 @@ def load_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return rows if isinstance(store, LoadedTables) else conform(rows, table)
 
 
+def extract_table(
+    spark: SparkSession, source: Source, table: str, columns: Sequence[str], above: Mapping[str, float]
+) -> DataFrame:
+    """Some declared columns of the rows in which those named in ``above`` exceed its values.
+
+    Unlike a filter on ``load_table``, this also reaches the stores into which Spark cannot push one.
+    """
+    rows = conform(open_store(source).read_part(spark, table, columns, above), table, columns).select(*columns)
+    for column, floor in above.items():
+        rows = rows.where(rows[column] > floor)
+    return rows
+
+
 def load_tables(spark: SparkSession, source: Source, tables: Iterable[str]) -> dict[str, DataFrame]:
     """Several input tables by name. The result can itself be passed on as a source."""
     return {table: load_table(spark, source, table) for table in tables}
