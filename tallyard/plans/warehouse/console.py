@@ -4,7 +4,7 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.sources import Source, load_tables
+from tallyard.sources import Source, load_tables, open_store
 from tallyard.sources.schemas import PURCHASING_TABLES
 
 # The statement that is run when the caller gives none: the rows, keys, units and dollars in each table.
@@ -24,30 +24,43 @@ UNION ALL
 SELECT 'end_inventory', count(*), count(DISTINCT inventoryid), CAST(sum(onhand) AS BIGINT), NULL FROM end_inventory
 """
 
+# The consoles that ``adhoc_sql`` has opened, each with its session and its source's address; the latest used is last.
+_consoles: list[tuple[tuple, "SqlConsole"]] = []
+_MOST_CONSOLES = 4
+
 
 class SqlConsole:
     """Runs Spark SQL against one source's tables by name, and keeps the latest results on the executors.
 
-    A repeated statement is answered from its kept result, which spills to disk and is recomputed if an executor
-    is lost. Call ``forget`` once the source has changed, or to free the memory.
+    A repeated query is answered from its kept result, which is recomputed if an executor is lost. Results of more
+    than ``most_rows_kept`` are returned whole but not kept. Commands such as ``USE`` run every time, and since they
+    can change what a query means, they drop the kept results. So does ``forget``, for when the source has changed.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, results_kept: int = 16):
+    def __init__(self, spark: SparkSession, source: Source, results_kept: int = 16, most_rows_kept: int = 1_000_000):
         self._spark = spark
         self._source = source
         self._results_kept = results_kept
+        self._most_rows_kept = most_rows_kept
         self._results: OrderedDict[str, DataFrame] = OrderedDict()
 
     def run(self, statement: str) -> DataFrame:
         statement = statement.strip().removesuffix(";")
-        if statement not in self._results:
-            # The views are set anew each time, because another console may have pointed them elsewhere.
-            for name, rows in load_tables(self._spark, self._source, PURCHASING_TABLES).items():
-                rows.createOrReplaceTempView(name)
-            self._results[statement] = self._spark.sql(statement).persist()
-        self._results.move_to_end(statement)
-        result = self._results[statement]
-        self._keep_at_most(self._results_kept)
+        if statement in self._results:
+            self._results.move_to_end(statement)
+            return self._results[statement]
+
+        # The views are set anew each time, because another console may have pointed them elsewhere.
+        for name, rows in load_tables(self._spark, self._source, PURCHASING_TABLES).items():
+            rows.createOrReplaceTempView(name)
+        result = self._spark.sql(statement)
+        if result.isLocal():
+            self.forget()
+        elif result.persist().offset(self._most_rows_kept).select().take(1):
+            result.unpersist()
+        else:
+            self._results[statement] = result
+            self._keep_at_most(self._results_kept)
         return result
 
     def forget(self) -> None:
@@ -58,6 +71,17 @@ class SqlConsole:
             self._results.popitem(last=False)[1].unpersist()
 
 
-def adhoc_sql(spark: SparkSession, source: Source, statement: str = TABLE_TOTALS) -> DataFrame:
-    """Answer a SQL statement over the five purchasing tables. The session keeps the result for a repeat."""
-    return SqlConsole(spark, source).run(statement)
+def adhoc_sql(spark: SparkSession, source: Source, statement: str = TABLE_TOTALS, refresh: bool = False) -> DataFrame:
+    """Answer a SQL statement over the five purchasing tables.
+
+    The session keeps the source's latest 16 results for a repeat; ``refresh`` drops them first.
+    """
+    key = (spark, open_store(source).address(spark))
+    known = next((place for place, (other, _) in enumerate(_consoles) if other == key), None)
+    console = SqlConsole(spark, source) if known is None else _consoles.pop(known)[1]
+    _consoles.append((key, console))
+    if len(_consoles) > _MOST_CONSOLES:
+        _consoles.pop(0)[1].forget()
+    if refresh:
+        console.forget()
+    return console.run(statement)

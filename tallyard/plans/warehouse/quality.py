@@ -1,5 +1,6 @@
 """What the tables hold, and how much of it the models can use."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tallyard.plans.risk import labels as risk
 from tallyard.sources import Source, load_table, open_store
 from tallyard.sources.schemas import INVOICE_COLUMNS, PURCHASING_TABLES
 
+logger = logging.getLogger(__name__)
+
 
 def preview_rows(spark: SparkSession, source: Source, table: str = "purchases", limit: int = 10) -> DataFrame:
     """A few rows of a table, to confirm that the source is readable."""
@@ -22,11 +25,16 @@ def preview_rows(spark: SparkSession, source: Source, table: str = "purchases",
 
 
 def schema_profile(spark: SparkSession, source: Source, all_tables: bool = False) -> DataFrame:
-    """The purchasing tables that the source holds, or all its tables, with each column's stored type and fill."""
+    """The purchasing tables that the source holds, or all its tables, with each column's stored type and fill.
+
+    A warning names the purchasing tables that are absent.
+    """
     store = open_store(source)
     tables = [table for table in store.tables(spark) if all_tables or table in PURCHASING_TABLES]
     if not tables:
         raise SourceNotFoundError(f"There are no tables to profile in {store}")
+    if absent := [table for table in PURCHASING_TABLES if table not in tables]:
+        logger.warning("The profile lacks tables that are not in %s: %s", store, ", ".join(absent))
     profiles = (_tagged("table_name", table, column_profile(store.read(spark, table))) for table in tables)
     return reduce(DataFrame.union, profiles)
 

@@ -12,7 +12,7 @@ from tallyard.plans.warehouse.quality import approx_describe, preview_rows, sche
 from tallyard.sources import CatalogDatabase, JdbcDatabase
 from tallyard.sources.schemas import PURCHASING_TABLES
 from tests.compare import assert_matches_sql, sql_rows
-from tests.plan_checks import physical_plan
+from tests.tables import WORKED_EXAMPLE, write_source
 
 
 def test_a_preview_shows_stored_rows(spark, messy_source, worked_source):
@@ -33,12 +33,13 @@ def test_approximate_quartiles_keep_their_rank_error(spark, request, tables):
             assert (values <= quartile).sum() >= (p - 0.001) * n - 1
 
 
-def test_a_profile_lists_what_the_source_holds(spark, tmp_path):
+def test_a_profile_lists_what_the_source_holds_and_names_what_it_lacks(spark, tmp_path, caplog):
     with pytest.raises(SourceNotFoundError):
         schema_profile(spark, tmp_path)
     for table in ("end_inventory", "notes"):
         spark.range(2).toDF("Count").write.parquet(str(tmp_path / f"{table}.parquet"))
     assert schema_profile(spark, tmp_path).collect() == [("end_inventory", "count", 1, "bigint", 2, 2)]
+    assert "purchases, vendor_invoice, purchase_prices, begin_inventory" in caplog.text
     assert schema_profile(spark, tmp_path, all_tables=True).count() == 2
 
 
@@ -77,13 +78,29 @@ class TestConsole:
         console = SqlConsole(spark, worked_source, results_kept=1)
         first = console.run(self.STATEMENT)
         assert first.collect() == [(6,)] and console.run(self.STATEMENT) is first
-        assert "InMemoryTableScan" in physical_plan(adhoc_sql(spark, worked_source, self.STATEMENT))
 
         second = console.run("SELECT * FROM end_inventory")
         assert second.is_cached and not first.is_cached
         console.forget()
         assert not second.is_cached
 
+    def test_twenty_statements_leave_sixteen_results_and_a_repeat_rereads_nothing(self, spark, tmp_path):
+        source = write_source(tmp_path, **WORKED_EXAMPLE)
+        statements = [f"SELECT max(quantity) + {n} FROM purchases" for n in range(20)]
+        results = [adhoc_sql(spark, source, statement) for statement in statements]
+        assert [result.storageLevel.useMemory for result in results] == [False] * 4 + [True] * 16
+
+        write_source(tmp_path, purchases=[{"quantity": 100}])
+        assert adhoc_sql(spark, source, statements[-1]).collect() == [(25,)]
+        assert adhoc_sql(spark, source, statements[-1], refresh=True).collect() == [(119,)]
+
+    def test_commands_and_large_results_are_not_kept(self, spark, worked_source):
+        console = SqlConsole(spark, worked_source, most_rows_kept=4)
+        assert console.run("SHOW TABLES") is not console.run("SHOW TABLES")
+        large, small = console.run("SELECT * FROM purchases"), console.run("SELECT * FROM begin_inventory")
+        assert (large.count(), large.is_cached, small.is_cached) == (5, False, True)
+        console.forget()
+
     def test_each_source_gets_its_own_answer(self, spark, worked_source, empty_source):
         answers = [adhoc_sql(spark, source, self.STATEMENT) for source in (worked_source, empty_source)]
         assert [answer.first()["n"] for answer in answers] == [6, 0]
