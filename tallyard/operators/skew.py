@@ -8,6 +8,8 @@ are found beforehand and salted. Without hot keys the join is a plain one.
 import math
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -90,6 +92,16 @@ def rows_named_by(rows: DataFrame, batch: DataFrame, key: str, batch_size: int,
     return lookup_join(rows, keys, key, hot=hot)
 
 
+def key_ranges(batch: DataFrame, key: str, n_ranges: int = 32) -> Column:
+    """A condition that covers a batch's numeric keys by a few tight ranges, to skip most of a sorted table."""
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.floor((F.col(key) - float(low)) / float(high - low + 1) * n_ranges)
+    ranges = batch.where(F.col(key).isNotNull()).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in sorted(ranges)))
+
+
 def _scatter(rows: DataFrame) -> Column:
     """A number that differs even between exact copies, yet unlike ``rand()`` is the same when a task is run again."""
     # Only rows that come straight from Parquet files know their place in them.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.dates import parse_day
 from tallyard.functions.predicates import all_of, all_present
 from tallyard.models.store import load_model
-from tallyard.operators.skew import lookup_join, rows_named_by
+from tallyard.operators.skew import key_ranges, lookup_join, rows_named_by
 from tallyard.plans.risk.labels import RiskRules
 from tallyard.plans.risk.orders import order_totals
 from tallyard.plans.risk.verdicts import with_verdict
@@ -49,7 +49,7 @@ def flag_invoices(
     """
     spark = vendor_invoice.sparkSession
     totals = order_totals(stored_purchases).select("ponumber", "total_item_dollars", "avg_receiving_delay")
-    orders = materialize(totals, "order-totals")
+    orders = materialize(totals.orderBy("ponumber"), "order-totals")
     schema = vendor_invoice.withColumn("status", F.lit(REJECTED)).schema
     judged, rejected = (result_table(spark, folder, name).create_if_absent(schema) for name in (RESULTS, REJECTED))
 
@@ -59,7 +59,7 @@ def flag_invoices(
         left_over = flagged.where(F.col("status") == REJECTED)
         if judged.progress != rejected.progress:
             # The job stopped between the two tables, perhaps with other purchase lines. What it judged then stands.
-            left_over = batch.subtract(judged.read().drop("status")).withColumn("status", F.lit(REJECTED))
+            left_over = batch.subtract(judged.read_newest_part().drop("status")).withColumn("status", F.lit(REJECTED))
         try:
             write_once(judged, flagged.where(F.col("status") != REJECTED), batch_id)
             write_once(rejected, left_over, batch_id)
@@ -71,8 +71,9 @@ def flag_invoices(
 
 
 def _with_status(invoices: DataFrame, orders: DataFrame, rules: RiskRules) -> DataFrame:
-    # A left join alone would shuffle every stored order for each batch, so the batch's own are picked out first.
-    named_orders = rows_named_by(orders, invoices, "ponumber", invoices.count())
+    # A left join alone would read and shuffle every stored order for each batch, so its own are picked out first.
+    nearby = orders.where(key_ranges(invoices, "ponumber"))
+    named_orders = rows_named_by(nearby, invoices, "ponumber", invoices.count())
     dated = all_of(parse_day(column).isNotNull() for column in INVOICE_DATES)
     usable = dated & all_present(["quantity", "freight", "total_item_dollars"])
     status = F.when(~usable, REJECTED).when(rules.risky("dollars"), "risky").otherwise("normal")
