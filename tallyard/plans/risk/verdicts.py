@@ -9,16 +9,21 @@ from tallyard.operators.metrics import predicted_class
 
 VERDICT_COLUMNS = ("scored", "prediction", "label", "risk_proba")
 
+_UNTRAINED = "The risk model is untrained, as there were no labelled invoices; train it again before scoring"
+
 
 def with_verdict(model: Model, invoices: DataFrame, places: int | None = 4) -> DataFrame:
     """Add whether the invoice could be ``scored`` and, if so, 1 or 0, 'RISKY' or 'NORMAL', and the probability.
 
     The verdict is taken before the probability is rounded to ``places``. Works on batch and streaming frames.
+    If a complete invoice meets a model that had no rows to learn from, the job fails rather than give a blank answer.
     """
     probability = F.col("_probability")
+    if not model.is_trained:
+        probability = F.when(all_present(model.features), F.raise_error(_UNTRAINED)).cast("double")
     prediction = predicted_class(probability)
     verdict = {
-        "scored": all_present(model.features),
+        "scored": probability.isNotNull(),
         "prediction": prediction,
         "label": F.when(prediction == 1, "RISKY").when(prediction == 0, "NORMAL"),
         "risk_proba": probability if places is None else F.round(probability, places),

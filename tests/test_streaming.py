@@ -168,3 +168,16 @@ def test_what_is_missing_stops_a_stream_from_starting(spark, feed, folder, tmp_p
         answers.quote_requests(feed.stream("freight_requests"), tmp_path / "model", folder)
     with pytest.raises(ModelNotFoundError):
         answers.score_requests(feed.stream("risk_requests"), tmp_path / "model", folder)
+
+
+def test_a_stream_stores_nothing_from_an_untrained_model(spark, feed, folder, empty_source, worked_source, tmp_path):
+    feed.deliver("risk_requests", messy_tables(seed=1)["risk_requests"])
+    risk_tree(spark, empty_source, tmp_path / "model")
+    with pytest.raises(StreamingQueryException, match="untrained"):
+        answers.score_requests(feed.stream("risk_requests"), tmp_path / "model", folder).awaitTermination()
+    assert read_results(spark, folder).isEmpty()
+
+    risk_tree(spark, worked_source, tmp_path / "model")
+    answers.score_requests(feed.stream("risk_requests"), tmp_path / "model", folder).awaitTermination()
+    stored = read_results(spark, folder).collect()
+    assert len(stored) == 60 and all(row["scored"] == (row["label"] is not None) for row in stored)
