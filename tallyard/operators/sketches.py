@@ -1,24 +1,8 @@
-"""Estimates from summaries of fixed size, for questions whose exact answer needs a large shuffle."""
+"""Summaries that stay small however many distinct values there are."""
 
-import math
-import sys
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.ranking import highest_first, top
-
-# The task function below travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_BATCHES_PER_STEP = 16
-
 
 def fingerprint(column: str) -> Column:
     """A value's 64-bit hash, null for null: all that counting needs of a long text, empty text included."""
@@ -34,39 +18,16 @@ def approximate_distinct(number: str) -> Column:
     return F.theta_sketch_estimate(F.theta_sketch_agg(number))
 
 
-def heavy_hitters(rows: DataFrame, item: str, weight: str, min_share: float, error: float) -> DataFrame:
-    """The text items that carry at least ``min_share`` of the summed positive whole-number weight.
+def heavy_hitters(rows: DataFrame, item: str, weight: str, min_share: float) -> DataFrame:
+    """The non-null items that carry at least ``min_share`` of the summed positive whole-number weight.
 
-    Returns ``item``, its estimated ``weight`` and the exact ``total``. Each task keeps a Misra-Gries summary of
-    ``1 / error`` counters and only these are shuffled. An estimate is never too high, and too low by under
-    ``error * total``, so no item is missed and none under ``min_share - error`` is reported.
+    Returns ``item``, its ``weight`` and the ``total``, all exact. Each task sums its own rows first, which in the JVM
+    costs less than a sketch in Python would, and leaves at most one row per item and task to shuffle.
     """
-    if not 0 < error < min_share:
-        raise ValueError(f"The error must be positive and below the share sought, not {error}")
-    reported_share = min_share - error
+    if not 0 < min_share <= 1:
+        raise ValueError(f"The share sought must be above 0 and at most 1, not {min_share}")
     weighted = rows.select(F.col(item).alias("item"), F.col(weight).cast("bigint").alias("weight"))
-    summaries = weighted.where(F.col("item").isNotNull() & (F.col("weight") > 0)).mapInArrow(
-        partial(_summarize, n_counters=math.ceil(1 / error)), "item string, weight bigint"
-    )
-    merged = summaries.groupBy("item").agg(F.sum("weight").alias("weight"))
-    # No more than 1 / reported_share items can qualify, and the row that holds the total outweighs them all.
-    heaviest = top(merged, highest_first("weight", "item"), math.ceil(1 / reported_share) + 1)
-    with_total = heaviest.withColumn("total", F.max("weight").over(Window.partitionBy()))
-    return with_total.where(F.col("item").isNotNull() & (F.col("weight") >= reported_share * F.col("total")))
-
-
-def _summarize(batches: Iterable[pa.RecordBatch], n_counters: int) -> Iterator[pa.RecordBatch]:
-    """A task's counters, and its exact total weight under a null item."""
-    schema = pa.schema({"item": pa.string(), "weight": pa.int64()})
-    counters, total = schema.empty_table(), 0
-    batches = iter(batches)
-    while arrived := list(islice(batches, _BATCHES_PER_STEP)):
-        total += sum(batch["weight"].sum().as_py() or 0 for batch in arrived)
-        summed = pa.concat_tables([counters, pa.Table.from_batches(arrived).cast(schema)])
-        summed = summed.group_by("item", use_threads=False).aggregate([("weight", "sum")])
-        weights = summed["weight_sum"].to_numpy()
-        if len(weights) > n_counters:
-            weights = weights - np.partition(weights, -n_counters - 1)[-n_counters - 1]
-        counters = pa.table([summed["item"], weights], schema=schema).filter(weights > 0)
-    yield from counters.to_batches()
-    yield pa.record_batch([[None], [total]], schema=schema)
+    usable = weighted.where(F.col("item").isNotNull() & (F.col("weight") > 0))
+    summed = usable.groupBy("item").agg(F.sum("weight").alias("weight"))
+    with_total = summed.withColumn("total", summed.agg(F.sum("weight")).scalar())
+    return with_total.where(F.col("weight") / F.col("total") >= min_share)

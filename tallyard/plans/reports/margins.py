@@ -7,9 +7,9 @@ from tallyard.functions.numbers import money_sum, or_zero, ratio
 from tallyard.operators.ranking import highest_first, top
 from tallyard.operators.skew import find_hot_keys, lookup_join
 from tallyard.sources import Source, load_table
+from tallyard.sources.scratch import materialize
 
-# Up to this limit Spark trims each product's rows before they are shuffled.
-_LARGEST_LIMIT = 1_000
+_MOST_LEADERS_TO_BROADCAST = 50_000
 
 
 def price_margin(spark: SparkSession, source: Source, limit: int = 10, distinct: bool = False) -> DataFrame:
@@ -19,8 +19,6 @@ def price_margin(spark: SparkSession, source: Source, limit: int = 10, distinct:
     The pairs are never all formed: the best ones can come only from the ``limit`` products with the best single
     pair, and within such a product only from its ``limit`` best lines and list entries.
     """
-    if not 0 <= limit <= _LARGEST_LIMIT:
-        raise ValueError(f"The limit lies between 0 and {_LARGEST_LIMIT}, not at {limit}")
     costs = load_table(spark, source, "purchases").select("description", "purchaseprice")
     prices = load_table(spark, source, "purchase_prices").select("description", F.col("price").alias("retail_price"))
     profit = F.col("retail_price") - F.col("purchaseprice")
@@ -29,18 +27,19 @@ def price_margin(spark: SparkSession, source: Source, limit: int = 10, distinct:
     lowest_cost = costs.groupBy("description").agg(F.min("purchaseprice").alias("purchaseprice"))
     highest_price = prices.groupBy("description").agg(F.max("retail_price").alias("retail_price"))
     best_pairs = lowest_cost.join(highest_price, "description").withColumn("potential_profit", profit)
-    leaders = top(best_pairs, order, limit).collect()
+    uncosted = F.col("purchaseprice").isNull().alias("uncosted")
+    leaders = materialize(top(best_pairs, order, limit).select("description", uncosted), "margin-leaders")
 
     def best_of_leaders(rows: DataFrame, preference: Column, place: str) -> DataFrame:
-        rows = rows.where(F.col("description").isin([leader["description"] for leader in leaders]))
+        rows = rows.join(F.broadcast(leaders) if limit <= _MOST_LEADERS_TO_BROADCAST else leaders, "description")
         ranking = Window.partitionBy("description").orderBy(preference.asc_nulls_last())
         numbered = (rows.distinct() if distinct else rows).withColumn(place, F.row_number().over(ranking))
         return numbered.where(F.col(place) <= limit)
 
     # Without any known cost, all of a product's pairs tie on a null profit and the lowest price comes first.
-    uncosted = F.col("description").isin([each["description"] for each in leaders if each["purchaseprice"] is None])
+    price_order = F.when(F.col("uncosted"), 1).otherwise(-1) * F.col("retail_price")
     lines = best_of_leaders(costs, F.col("purchaseprice"), "cost_place")
-    entries = best_of_leaders(prices, F.when(uncosted, 1).otherwise(-1) * F.col("retail_price"), "price_place")
+    entries = best_of_leaders(prices, price_order, "price_place")
     pairs = lines.join(entries, "description").select(*costs.columns, "retail_price", profit.alias("potential_profit"))
     return top(pairs, order, limit)
 

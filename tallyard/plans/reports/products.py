@@ -23,14 +23,12 @@ def top_products(spark: SparkSession, source: Source, limit: int = 10) -> DataFr
     return top(bought, highest_first("total_quantity_purchased", "description"), limit)
 
 
-def approx_frequent_products(
-    spark: SparkSession, source: Source, min_share: float = 0.002, error: float = 0.0005
-) -> DataFrame:
-    """The products that make up at least ``min_share`` of all units bought, without shuffling every product.
+def approx_frequent_products(spark: SparkSession, source: Source, min_share: float = 0.002) -> DataFrame:
+    """The products that make up at least ``min_share`` of all units bought, returns left out.
 
-    Returns are left out. Unit counts are within ``error`` times the total.
+    Estimates would do for this report, but summing exactly turned out to be faster, so the counts are exact.
     """
-    frequent = heavy_hitters(load_table(spark, source, "purchases"), "description", "quantity", min_share, error)
+    frequent = heavy_hitters(load_table(spark, source, "purchases"), "description", "quantity", min_share)
     return frequent.toDF("description", "approx_quantity", "total_quantity")
 
 

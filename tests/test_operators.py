@@ -192,21 +192,19 @@ def test_balanced_weights_sum_to_the_row_count():
 
 class TestSketches:
     @pytest.mark.parametrize("n_tasks", [1, 7])
-    def test_heavy_hitters_keep_their_bounds_when_counters_overflow(self, spark, configure, n_tasks):
-        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    def test_heavy_hitters_are_exact(self, spark, n_tasks):
         chance = random.Random(0)
         rows = [(str(int(chance.paretovariate(0.3))), chance.randint(1, 9)) for _ in range(20_000)] + [("", 9_000)]
         truth = Counter()
         for item, weight in rows:
             truth[item] += weight
         frame = small_frame(spark, [*rows, (None, 10**6), ("1", -5), ("1", None)], "item string, weight bigint")
-        found = heavy_hitters(frame.repartition(n_tasks), "item", "weight", min_share=0.02, error=0.005).collect()
+        found = heavy_hitters(frame.repartition(n_tasks), "item", "weight", min_share=0.02).collect()
 
         total = truth.total()
-        assert {item for item in truth if truth[item] >= 0.02 * total} <= {row["item"] for row in found}
+        assert {item for item in truth if truth[item] >= 0.02 * total} == {row["item"] for row in found}
         for item, weight, reported_total in found:
-            assert reported_total == total and truth[item] >= 0.015 * total
-            assert 0 <= truth[item] - weight <= 0.005 * total
+            assert (weight, reported_total) == (truth[item], total)
 
     def test_distinct_estimates_are_close_and_ignore_repeats(self, spark):
         values = spark.range(60_000).select(F.col("id").cast("string").alias("x"))

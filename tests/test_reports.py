@@ -56,7 +56,18 @@ def test_the_margin_shortcut_orders_unknown_profits_like_the_full_join(spark, tm
 
 def test_margins_trim_each_product_before_the_shuffle(spark, as_if_large, small_source):
     plan = physical_plan(margins.price_margin(spark, small_source))
-    assert plan.count("row_number(), 10, Partial") == 2 and "In(description" in plan
+    assert plan.count("row_number(), 10, Partial") == 2 and plan.count("BroadcastHashJoin") == 2
+
+
+def test_margins_take_any_limit(spark, messy_source):
+    many = plain_sql.PRICE_MARGIN.replace("LIMIT 10", "LIMIT 60000")
+    assert_matches_sql(margins.price_margin(spark, messy_source, 60_000), messy_source, many, ordered=True)
+
+
+def test_frequent_products_are_summed_once_and_without_python(spark, small_source):
+    report = products.approx_frequent_products(spark, small_source)
+    report.collect()
+    assert "ReusedExchange" in physical_plan(report) and "InArrow" not in physical_plan(report)
 
 
 def test_a_top_list_reads_only_its_columns_and_sorts_nothing(spark, small_source):
