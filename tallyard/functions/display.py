@@ -1,4 +1,4 @@
-"""Figures as display text. Halves round to even, zero has no sign, and the locale plays no part."""
+"""Figures as display text. Halves round to even, zero has no minus sign, and the locale plays no part."""
 
 from decimal import Decimal
 
@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def with_separators(number: Column) -> Column:
-    """A whole number such as ``12,345``."""
-    return F.format_number(F.bround(number), 0)
+def with_separators(number: Column, places: int = 0) -> Column:
+    """A number such as ``12,345``."""
+    return F.format_number(F.bround(number, places), places)
 
 
 def whole_dollars(amount: Column) -> Column:
@@ -21,6 +21,35 @@ def millions(amount: Column) -> Column:
     return F.concat(F.lit("$"), F.bround(amount * F.lit(Decimal("0.000001")), 1).cast("string"), F.lit("M"))
 
 
+def thousands(amount: Column) -> Column:
+    """An amount such as ``$1235k``."""
+    return F.concat(F.lit("$"), _plain(amount * F.lit(Decimal("0.001")), 0), F.lit("k"))
+
+
+def dollars_and_cents(amount: Column) -> Column:
+    """An amount such as ``$1,234.50``."""
+    return F.concat(F.lit("$"), with_separators(amount, 2))
+
+
+def unit_price(amount: Column) -> Column:
+    """An amount such as ``$0.2500``."""
+    return F.concat(F.lit("$"), _plain(amount, 4))
+
+
+def percent(percentage: Column, places: int = 2) -> Column:
+    """A percentage such as ``1.25%``."""
+    return F.concat(_plain(percentage, places), F.lit("%"))
+
+
+def signed_units(change: Column) -> Column:
+    """A change such as ``+1,234 units`` or ``-56 units``. No change is ``+0 units``."""
+    return F.concat(F.when(F.bround(change) < 0, "").otherwise("+"), with_separators(change), F.lit(" units"))
+
+
 def shortened(text: Column, length: int = 20) -> Column:
     """The first ``length`` code points of a name, for a chart label."""
     return F.substring(text, 1, length)
+
+
+def _plain(number: Column, places: int) -> Column:
+    return F.replace(with_separators(number, places), F.lit(","))

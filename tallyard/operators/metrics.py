@@ -15,24 +15,31 @@ CONFUSION_CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 _SCORES = ("precision_score", "recall_score", "f1_score")
 
 
-def regression_scores(scored: DataFrame, actual: str, models: Sequence[str], places: int = 4) -> DataFrame:
-    """Per model column: ``n``, and ``r2``, ``mae`` and ``rmse`` to ``places``, and ``mape`` in percent to 2.
+def regression_measures(actual: str, predicted: str) -> dict[str, Column]:
+    """Aggregates: the mean error as ``bias``, and ``r2``, ``mae``, ``rmse`` and ``mape`` in percent.
 
     R² is null if the actual values are constant, and MAPE if one of them is 0.
     """
     truth = F.col(actual).cast("double")
+    error = truth - F.col(predicted)
+    squared_error = F.avg(error * error)
+    return {
+        "bias": F.avg(error),
+        "r2": F.when(varies(truth), 1 - ratio(squared_error, F.var_pop(truth))),
+        "mae": F.avg(F.abs(error)),
+        "rmse": F.sqrt(squared_error),
+        "mape": F.when(~F.bool_or(truth == 0), 100 * F.avg(F.abs(ratio(error, truth)))),
+    }
+
+
+def regression_scores(scored: DataFrame, actual: str, models: Sequence[str], places: int = 4) -> DataFrame:
+    """Per model column: ``n``, and ``r2``, ``mae`` and ``rmse`` to ``places``, and ``mape`` in percent to 2."""
+    precision = {"r2": places, "mae": places, "rmse": places, "mape": 2}
 
     def record(model: str) -> dict[str, Column]:
-        error = truth - F.col(model)
-        squared_error = F.avg(error * error)
-        return {
-            "model": F.lit(model),
-            "n": F.count(error),
-            "r2": F.round(F.when(varies(truth), 1 - ratio(squared_error, F.var_pop(truth))), places),
-            "mae": F.round(F.avg(F.abs(error)), places),
-            "rmse": F.round(F.sqrt(squared_error), places),
-            "mape": F.round(F.when(~F.bool_or(truth == 0), 100 * F.avg(F.abs(ratio(error, truth)))), 2),
-        }
+        measures = regression_measures(actual, model)
+        rounded = {name: F.round(measures[name], digits) for name, digits in precision.items()}
+        return {"model": F.lit(model), "n": F.count(F.col(actual) - F.col(model)), **rounded}
 
     return aggregate_to_rows(scored, map(record, models))
 
@@ -48,17 +55,17 @@ def predicted_class(probability: Column) -> Column:
     return (probability > 0.5).cast("int")
 
 
-def confusion_counts(scored: DataFrame, label: str, models: Sequence[str]) -> DataFrame:
-    """Per model column of probabilities: ``tn``, ``fp``, ``fn`` and ``tp``."""
+def confusion_measures(label: str, probability: str) -> dict[str, Column]:
+    """Aggregates: ``tn``, ``fp``, ``fn`` and ``tp``."""
+    return {
+        cell: F.count_if((F.col(label) == actual) & (predicted_class(F.col(probability)) == predicted))
+        for cell, (actual, predicted) in CONFUSION_CELLS.items()
+    }
 
-    def record(model: str) -> dict[str, Column]:
-        cells = {
-            cell: F.count_if((F.col(label) == actual) & (predicted_class(F.col(model)) == predicted))
-            for cell, (actual, predicted) in CONFUSION_CELLS.items()
-        }
-        return {"model": F.lit(model), **cells}
 
-    return aggregate_to_rows(scored, map(record, models))
+def confusion_counts(scored: DataFrame, label: str, models: Sequence[str]) -> DataFrame:
+    """Per model column of probabilities: ``tn``, ``fp``, ``fn`` and ``tp``."""
+    return aggregate_to_rows(scored, ({"model": F.lit(model), **confusion_measures(label, model)} for model in models))
 
 
 def confusion_cells(counts: DataFrame) -> DataFrame:

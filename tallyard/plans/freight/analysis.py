@@ -15,6 +15,9 @@ from tallyard.plans.freight.dataset import FEATURES, MEASURES, SAMPLE_ORDER, TAR
 from tallyard.sources import Source, load_table
 from tallyard.sources.scratch import materialize
 
+# Even a perfect fit misses by a little, which is no surcharge.
+_ROUNDING_NOISE = 1e-6
+
 
 def freight_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly quantity, value and freight move together in the raw invoices."""
@@ -74,6 +77,16 @@ def freight_overcharge(spark: SparkSession, source: Source) -> DataFrame:
     return vendors.withColumns({"excess": excess, "excess_pct": F.when(expected > 0, 100 * ratio(excess, expected))})
 
 
+def freight_surcharges(spark: SparkSession, source: Source, multiple: float = 3.0) -> DataFrame:
+    """The clean invoices whose freight exceeds the linear model's by over ``multiple`` times its RMSE, for dispute."""
+    fitted = _with_own_fit(_stored_clean_invoices(spark, source, "*"))
+    invoices = fitted.withColumnsRenamed({"prediction": "expected_freight", "residual": "excess"})
+    expected, excess = F.col("expected_freight"), F.col("excess")
+    limit = F.lit(invoices.agg(multiple * F.sqrt(F.avg(excess * excess))).first()[0]).cast("double")
+    figures = {"excess_pct": F.when(expected > 0, 100 * ratio(excess, expected)), "excess_limit": limit}
+    return invoices.where(excess - limit > _ROUNDING_NOISE).withColumns(figures)
+
+
 def fit_freight_line(invoices: DataFrame) -> LinearModel:
     """The least-squares fit of freight over the clean ones among these raw invoices."""
     return fit_least_squares(clean_invoices(invoices), FEATURES, TARGET)

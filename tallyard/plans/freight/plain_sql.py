@@ -104,3 +104,11 @@ OPEN_ORDER_FORECAST = f"""
 )
 SELECT *, dollars + predicted_freight AS landed_cost FROM (SELECT *, {PREDICTION} AS predicted_freight FROM unbilled)
 """
+
+FREIGHT_SURCHARGES = f"""
+{WITH_LINE}
+SELECT *, CASE WHEN expected_freight > 0 THEN 100 * excess / expected_freight END AS excess_pct,
+       3 * sqrt(avg(excess * excess) OVER ()) AS excess_limit
+FROM (SELECT *, freight - expected_freight AS excess FROM (SELECT *, {PREDICTION} AS expected_freight FROM clean))
+QUALIFY excess - excess_limit > 1e-6
+"""

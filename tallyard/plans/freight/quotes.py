@@ -46,7 +46,9 @@ def freight_unit_curve(
     """For each planned order, the predicted freight per unit at its value as the quantity rises in steps."""
     quantities = F.explode(F.sequence(F.lit(step).cast("bigint"), F.lit(largest), F.lit(step)))
     valued = _requests(spark, source).where(F.col("dollars").isNotNull())
-    points = valued.select("request_id", quantities.alias("quantity"), "dollars")
+    # The requests are few until they are multiplied; without a stated width they would be gathered into one task.
+    spread = valued.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("request_id"))
+    points = spread.select("request_id", quantities.alias("quantity"), "dollars")
     quoted = _quoting_model(spark, source, model_dir).predict(points, "predicted_freight")
     return quoted.withColumn("freight_per_unit", ratio(F.col("predicted_freight"), F.col("quantity")))
 

@@ -2,12 +2,21 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.display import millions, shortened, whole_dollars, with_separators
+from tallyard.functions.display import (
+    millions,
+    percent,
+    shortened,
+    signed_units,
+    thousands,
+    whole_dollars,
+    with_separators,
+)
 from tallyard.functions.numbers import MONEY_TOTAL
 from tallyard.functions.predicates import holds
+from tallyard.operators.frames import as_rows
 from tallyard.operators.ranking import highest_first, numbered_top, top
 from tallyard.plans.reports.inventory import inventory_change_by_store
 from tallyard.plans.reports.products import top_products
@@ -92,6 +101,33 @@ def insights_refresh(spark: SparkSession, source: Source, output: Source | None
     return reduce(DataFrame.union, (_panel_rows(panel, rows) for panel, rows in panels.items()))
 
 
+def insights_display(spark: SparkSession, source: Source, output: Source | None = None) -> DataFrame:
+    """Refresh the dashboard, and word its freight, product and store panels and their headline figures."""
+    panels = insights_refresh(spark, source, output)
+    freight, products, stores = (panels.where(F.col("panel") == name) for name in ("freight", "products", "stores"))
+    position, label, measure = F.col("position").cast("string"), F.col("label"), F.col("measure")
+
+    def worded(rows: DataFrame, *items: tuple[Column | str, Column | None, Column]) -> DataFrame:
+        names = ("item", "label_text", "value_text")
+        records = ({name: F.lit(text).cast("string") for name, text in zip(names, item)} for item in items)
+        return rows.select("panel", as_rows(records))
+
+    # The panel's few shares stay decimals, so that an exact half is seen as one.
+    shares = freight.groupBy("panel").agg(
+        F.sort_array(F.collect_list(measure)).alias("sorted"), F.count(measure).alias("n"), F.avg(measure).alias("mean")
+    )
+    median = (F.get("sorted", F.shiftright(F.col("n") - 1, 1)) + F.get("sorted", F.shiftright("n", 1))) / 2
+    parts = [
+        worded(freight, (position, label, percent(measure))),
+        worded(freight.where("position = 1"), ("highest", shortened(label), percent(measure))),
+        worded(shares, ("median", None, percent(median, places=1)), ("mean", None, percent(F.col("mean")))),
+        worded(products, (position, shortened(label, 18), thousands(F.col("detail")))),
+        worded(stores, (position, label, signed_units(measure))),
+        worded(stores.where("position = 1"), ("largest_gain", None, signed_units(measure))),
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 def _mark_outliers(vendors: DataFrame, limit: int) -> DataFrame:
     share, panel = F.col("freight_percentage").cast("double"), Window.partitionBy()
     compared = numbered_top(vendors, highest_first("freight_percentage", "vendorname"), limit).withColumns(

@@ -61,15 +61,8 @@ def product_stock_flow(spark: SparkSession, source: Source) -> DataFrame:
     A recounted position takes its largest count. A high ``stock_cover`` points to overstock, and
     ``n_out_of_stock`` counts the positions that closed empty.
     """
-    opening = (
-        load_table(spark, source, "begin_inventory")
-        .groupBy("inventoryid")
-        .agg(F.max("onhand").alias("opening"), F.min("description").alias("description"))
-    )
-    closing = load_table(spark, source, "end_inventory").groupBy("inventoryid").agg(F.max("onhand").alias("closing"))
     products = (
-        opening.join(closing, "inventoryid")
-        .where(all_present(["opening", "closing"]))
+        stock_positions(spark, source)
         .join(_purchased(load_table(spark, source, "purchases")), "inventoryid", "left")
         .groupBy("description")
         .agg(
@@ -85,6 +78,17 @@ def product_stock_flow(spark: SparkSession, source: Source) -> DataFrame:
     return _with_estimated_sales(products).withColumn("stock_cover", cover)
 
 
+def stock_positions(spark: SparkSession, source: Source) -> DataFrame:
+    """Each position that was counted at both ends, with its largest counts and its first store and description."""
+    opening = (
+        load_table(spark, source, "begin_inventory")
+        .groupBy("inventoryid")
+        .agg(F.min("store").alias("store"), F.min("description").alias("description"), F.max("onhand").alias("opening"))
+    )
+    closing = load_table(spark, source, "end_inventory").groupBy("inventoryid").agg(F.max("onhand").alias("closing"))
+    return opening.join(closing, "inventoryid").where(all_present(["opening", "closing"]))
+
+
 def _paired_stock(spark: SparkSession, source: Source, group: str) -> DataFrame:
     """Opening and closing stock per value of an opening-count column, over positions found in both counts."""
     opening = load_table(spark, source, "begin_inventory").select("inventoryid", group, "onhand")

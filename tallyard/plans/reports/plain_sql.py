@@ -1,6 +1,6 @@
 """The reports stated in plain SQL (DuckDB's dialect), every join spelled out. The tests hold the jobs to these."""
 
-from tallyard.plans.plain_sql import two_places
+from tallyard.plans.plain_sql import day, two_places
 from tallyard.plans.risk.plain_sql import DELAY, LABELLED_INVOICES
 
 _SPEND = "sum(dollars)::DECIMAL(28, 2)"
@@ -201,3 +201,54 @@ REPORT_TOTALS = " UNION ALL ".join(
         ("pareto_rank", PRODUCT_RANKS, "total_value"),
     ]
 )
+
+_POSITIONS = f"""
+SELECT *, opened + coalesce(bought, 0) - closed AS sold
+FROM (
+    SELECT inventoryid, min(store) AS store, min(description) AS description,
+           max(opening.onhand) AS opened, max(closing.onhand) AS closed
+    FROM {_BOTH_COUNTS} GROUP BY 1 HAVING opened IS NOT NULL AND closed IS NOT NULL
+) LEFT JOIN (SELECT inventoryid, sum(quantity) AS bought FROM purchases GROUP BY 1) USING (inventoryid)
+"""
+
+REORDER_PLAN = f"""
+WITH deliveries AS (
+    SELECT inventoryid, vendorname, purchaseprice, sum(waited) OVER own AS days, count(*) OVER own AS n
+    FROM (SELECT *, {day('receivingdate')} - {day('podate')} AS waited FROM purchases)
+    WHERE quantity > 0 AND waited >= 0
+    WINDOW own AS (PARTITION BY inventoryid)
+    QUALIFY row_number() OVER (own ORDER BY podate DESC, purchaseprice NULLS LAST, vendorname NULLS LAST) = 1
+)
+SELECT inventoryid, store, description, closed AS ending_inventory, sold::BIGINT AS estimated_sales,
+       days / n AS lead_days, ((sold * days + 365 * n - 1) // (365 * n))::BIGINT AS reorder_point,
+       reorder_point - closed AS units_short, vendorname, purchaseprice
+FROM ({_POSITIONS}) JOIN deliveries USING (inventoryid) WHERE sold > 0 AND closed < reorder_point
+"""
+
+_UNIT_COST = "sum(dollars)::DOUBLE / sum(quantity) AS cost FROM purchases WHERE quantity > 0 AND dollars > 0 GROUP BY 1"
+
+STOCK_VALUATION = f"""
+SELECT store, count(*) AS n_positions, count(*) FILTER (cost IS NULL) AS n_unpriced,
+       coalesce(sum(opened * cost), 0) AS opening_value, coalesce(sum(closed * cost), 0) AS closing_value,
+       count(*) FILTER (idle) AS n_idle, coalesce(sum(closed * cost) FILTER (idle), 0) AS idle_value
+FROM (
+    SELECT store, opened, closed, closed > 0 AND sold <= 0 AS idle, coalesce(own.cost, product.cost) AS cost
+    FROM ({_POSITIONS})
+    LEFT JOIN (SELECT inventoryid, {_UNIT_COST}) own USING (inventoryid)
+    LEFT JOIN (SELECT description, {_UNIT_COST}) product USING (description)
+) GROUP BY 1
+"""
+
+VENDOR_PAYMENT_TIMING = f"""
+SELECT vendorname, count(*) AS n_invoices, count(paid_on) AS n_paid, count(*) FILTER (unpaid) AS n_unpaid,
+       n_invoices - n_paid - n_unpaid AS n_unclear,
+       coalesce(sum(dollars) FILTER (unpaid), 0)::DECIMAL(28, 2) AS unpaid_value,
+       coalesce(sum(dollars) FILTER (paid_on IS NULL AND NOT unpaid), 0)::DECIMAL(28, 2) AS unclear_value,
+       count(days) AS n_timed, avg(days) AS avg_days_to_pay, median(days)::DOUBLE AS median_days_to_pay,
+       max(days)::INT AS max_days_to_pay
+FROM (
+    SELECT vendorname, dollars, min({day('paydate')}) AS paid_on, bool_and(paydate IS NULL) AS unpaid,
+           paid_on - {day('invoicedate')} AS days
+    FROM vendor_invoice GROUP BY vendornumber, vendorname, ponumber, quantity, dollars, freight, podate, invoicedate
+) GROUP BY 1
+"""

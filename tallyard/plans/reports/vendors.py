@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import money_sum, money_sum_or_zero, or_zero, percentage, ratio
 from tallyard.functions.predicates import all_present
 from tallyard.operators.ranking import highest_first, top
@@ -10,6 +11,7 @@ from tallyard.operators.sketches import approximate_distinct, fingerprint
 from tallyard.plans.risk.labels import LABEL, labelled_invoices
 from tallyard.plans.risk.orders import receiving_delay
 from tallyard.sources import Source, load_table
+from tallyard.sources.schemas import INVOICE_COLUMNS
 
 
 def top_vendors(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
@@ -96,6 +98,37 @@ def sole_source_exposure(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def vendor_payment_timing(spark: SparkSession, source: Source) -> DataFrame:
+    """How many days each vendor's invoices take to be paid, and what value is still unpaid.
+
+    Rows that differ only in ``paydate`` are one invoice, paid on the earliest valid day. One whose pay dates are
+    filled in but invalid is unclear.
+    """
+    invoices = (
+        load_table(spark, source, "vendor_invoice")
+        .groupBy(*(column for column in INVOICE_COLUMNS if column != "paydate"))
+        .agg(F.min(parse_day("paydate")).alias("paid_on"), (F.count("paydate") == 0).alias("unpaid"))
+    )
+    paid, unpaid, days = F.col("paid_on").isNotNull(), F.col("unpaid"), F.col("days")
+    return (
+        invoices.withColumn("days", F.datediff("paid_on", parse_day("invoicedate")))
+        .groupBy("vendorname")
+        .agg(
+            F.count("*").alias("n_invoices"),
+            F.count_if(paid).alias("n_paid"),
+            F.count_if(unpaid).alias("n_unpaid"),
+            F.count_if(~paid & ~unpaid).alias("n_unclear"),
+            money_sum_or_zero(F.when(unpaid, F.col("dollars"))).alias("unpaid_value"),
+            money_sum_or_zero(F.when(~paid & ~unpaid, F.col("dollars"))).alias("unclear_value"),
+            F.count(days).alias("n_timed"),
+            F.avg(days).alias("avg_days_to_pay"),
+            # The exact median keeps one count per distinct number of days, which the calendar bounds.
+            F.median(days).alias("median_days_to_pay"),
+            F.max(days).alias("max_days_to_pay"),
+        )
+    )
+
+
 def vendor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """One row per vendor in either table: spend, range, delivery speed, freight share and invoice risk."""
     purchases, invoices = load_table(spark, source, "purchases"), load_table(spark, source, "vendor_invoice")

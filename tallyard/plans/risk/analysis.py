@@ -1,14 +1,17 @@
 """How risky invoices differ from normal ones."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.profiling import box_statistics, histogram
+from tallyard.operators.profiling import box_statistics, histogram, value_counts
 from tallyard.operators.sampling import DEFAULT_SEED, ROW_ID, sample_exactly, with_row_id
 from tallyard.operators.statistics import correlations, welch_tests
 from tallyard.plans.risk.dataset import ALL_FEATURES, FEATURES, balance_report
 from tallyard.plans.risk.labels import DERIVED_COLUMNS, INVOICE_NAMES, LABEL, invoice_labels, invoice_reconciliation
 from tallyard.sources import Source
+from tallyard.sources.publish import Report, publish
 from tallyard.sources.schemas import INVOICE_DATES
 from tallyard.sources.scratch import materialize
 
@@ -39,6 +42,35 @@ def delay_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     return box_statistics(delays, "avg_receiving_delay", LABEL)
 
 
+def reconciliation_explore(spark: SparkSession, source: Source, output: Source | None = None) -> DataFrame:
+    """Write four charts of the uncleaned reconciliation to ``output``, and return their figures in one list.
+
+    They are ``label_counts``, ``freight_histogram``, ``freight_scatter`` (every point) and ``delay_box_stats``.
+    """
+    figures = invoice_reconciliation(spark, source).select(LABEL, "invoice_dollars", "freight", "avg_receiving_delay")
+    charts = exploration_charts(materialize(figures, "reconciled-figures"))
+    written = publish(spark, output, charts)
+    labels, bins, points, boxes = (written.read(spark, name) for name in charts)
+    extent = F.min("invoice_dollars").cast("double").alias("lo"), F.max("invoice_dollars").cast("double").alias("hi")
+    summaries = {
+        "labels": labels.withColumnRenamed(LABEL, "position"),
+        "freight": bins.withColumnRenamed("bin", "position"),
+        "scatter": points.agg(F.lit(1).alias("position"), F.count("*").alias("n"), *extent).where("n > 0"),
+        "delay": boxes.withColumnsRenamed({LABEL: "position", "whisker_low": "lo", "whisker_high": "hi"}),
+    }
+    tagged = (rows.select(F.lit(chart).alias("chart"), "*") for chart, rows in summaries.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
+
+def exploration_charts(reconciled: DataFrame) -> dict[str, Report]:
+    return {
+        "label_counts": value_counts(reconciled, LABEL),
+        "freight_histogram": lambda: histogram(reconciled, "freight", bins=40),
+        "freight_scatter": reconciled.select("invoice_dollars", "freight", LABEL).dropna(),
+        "delay_box_stats": lambda: box_statistics(reconciled, "avg_receiving_delay", LABEL),
+    }
+
+
 def welch_ttest(spark: SparkSession, source: Source) -> DataFrame:
     """Test, for each of the six risk features, whether its mean differs between risky and normal invoices."""
     return welch_tests(invoice_labels(spark, source), FEATURES, LABEL).drop("n_flagged", "n_normal")

@@ -20,7 +20,14 @@ from tallyard.operators.sampling import (
     with_row_id,
 )
 from tallyard.operators.scaling import Scaling, balanced_weights
-from tallyard.plans.risk.labels import DERIVED_COLUMNS, LABEL, cleaning_rules, label_matched, matched_invoices
+from tallyard.plans.risk.labels import (
+    DERIVED_COLUMNS,
+    LABEL,
+    cleaning_rules,
+    invoice_labels,
+    label_matched,
+    matched_invoices,
+)
 from tallyard.sources import Source, load_table
 from tallyard.sources.publish import publish
 from tallyard.sources.scratch import materialize
@@ -86,7 +93,7 @@ def invoice_prepare(
     """The labelled invoices with a stratified ``split`` and each feature standardized on the training rows.
 
     The fitted scaling travels with the rows: ``Scaling.of(result)`` gives it back. Written to ``output``:
-    ``missing_values``, ``cleaning_audit``, ``class_balance`` and ``scaling``.
+    ``missing_values``, ``cleaning_audit``, ``class_balance``, ``split_label_counts`` and ``scaling``.
     """
     invoices, purchases = load_table(spark, source, "vendor_invoice"), load_table(spark, source, "purchases")
     matched = materialize(_identified(matched_invoices(invoices, purchases)), "matched-invoices")
@@ -96,12 +103,30 @@ def invoice_prepare(
         "missing_values": missing_values(matched.drop(COPIES, ROW_ID)),
         "cleaning_audit": audit_cleaning(matched, cleaning_rules()),
         "class_balance": balance_report(spark, split.sizes),
+        "split_label_counts": _label_counts(split),
         "scaling": scaling.to_frame(spark),
     }
     publish(spark, output, reports)
     return scaling.apply(split.rows).drop(ROW_ID)
 
 
+def split_label_counts(
+    spark: SparkSession, source: Source, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Normal and risky invoices among the training and the held-out rows, to confirm that both keep the ratio."""
+    return _label_counts(split_labelled(invoice_labels(spark, source), test_share, seed))
+
+
+def _label_counts(split: Split) -> DataFrame:
+    counts = {(part, label): n for part, label, n in split.rows.groupBy("split", LABEL).count().collect()}
+    rows = []
+    for part in ("train", "test"):
+        sizes = [counts.get((part, label), 0) for label in (0, 1)]
+        for label, name in enumerate(("Normal", "Risky")):
+            rows.append((part, label, name, sizes[label], sizes[label] / sum(sizes) if any(sizes) else None))
+    return small_frame(split.rows.sparkSession, rows, f"split string, {LABEL} int, label string, n long, share double")
+
+
 def _identified(rows: DataFrame) -> DataFrame:
     """Ids come from the invoice's own columns, so a late purchase line does not give the invoice a new one."""
     return with_row_id(rows, set(rows.columns) - {*DERIVED_COLUMNS, COPIES, LABEL})

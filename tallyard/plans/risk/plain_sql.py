@@ -183,3 +183,16 @@ FROM (
     FROM ({_CURVE_POINTS}) WINDOW falling AS (ORDER BY threshold DESC NULLS FIRST)
 )
 """
+
+SPLIT_LABEL_COUNTS = f"""
+WITH classes AS (
+    SELECT flag_invoice, label, count(ponumber) AS size, round(size / 5)::BIGINT AS held_out
+    FROM (VALUES (0, 'Normal'), (1, 'Risky')) names(flag_invoice, label)
+    LEFT JOIN ({LABELLED_INVOICES}) USING (flag_invoice) GROUP BY 1, 2
+)
+SELECT *, n / nullif(sum(n) OVER (PARTITION BY split), 0) AS share
+FROM (
+    SELECT 'train' AS split, flag_invoice, label, size - held_out AS n FROM classes
+    UNION ALL SELECT 'test', flag_invoice, label, held_out FROM classes
+)
+"""

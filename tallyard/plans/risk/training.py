@@ -20,11 +20,11 @@ from tallyard.operators.metrics import (
     predicted_class,
     with_classifier_scores,
 )
-from tallyard.operators.profiling import describe, missing_values, value_counts
+from tallyard.operators.profiling import describe, missing_values
 from tallyard.operators.sampling import DEFAULT_SEED, DEFAULT_TEST_SHARE, ROW_ID, Split
 from tallyard.operators.scaling import balanced_weights
 from tallyard.operators.statistics import correlations, welch_tests
-from tallyard.plans.risk.analysis import only_significant
+from tallyard.plans.risk.analysis import exploration_charts, only_significant
 from tallyard.plans.risk.dataset import ALL_FEATURES, FEATURES, split_labelled, split_reconciled, stored_labelled
 from tallyard.plans.risk.labels import DERIVED_COLUMNS, LABEL, invoice_labels, invoice_reconciliation
 from tallyard.plans.risk.verdicts import with_verdict
@@ -164,8 +164,8 @@ def invoice_study(
     """The same contest as ``invoice_train`` on the uncleaned reconciliation, with all nine features and no weights.
 
     The tuned tree is saved to ``model_dir``, for forms that ask for all nine figures. Written to ``output``, besides
-    that job's reports: ``statistics``, ``missing_values``, ``label_counts``, ``correlations``, ``welch_tests`` and
-    ``significant_features``.
+    that job's reports: ``statistics``, ``missing_values``, ``correlations``, ``welch_tests``,
+    ``significant_features``, ``untuned_feature_importance``, and the charts of ``reconciliation_explore``.
     """
     study = split_reconciled(invoice_reconciliation(spark, source), test_share, seed)
     split = study.split
@@ -182,7 +182,8 @@ def invoice_study(
     reports = {
         "statistics": lambda: describe(study.reconciled),
         "missing_values": missing_values(study.reconciled),
-        "label_counts": value_counts(study.reconciled, LABEL),
+        **exploration_charts(study.reconciled),
+        "untuned_feature_importance": feature_importances(spark, contest.untuned_tree),
         "correlations": correlations(study.reconciled, [*ALL_FEATURES, LABEL]),
         "welch_tests": welch_tests(study.reconciled, ALL_FEATURES, LABEL),
         "model_comparison": comparison,
@@ -193,6 +194,29 @@ def invoice_study(
     return comparison
 
 
+def label_leakage_audit(
+    spark: SparkSession, source: Source, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How far the untuned tree of ``invoice_study`` leans on the figures behind the label, and how it does without."""
+    split = split_reconciled(invoice_reconciliation(spark, source), test_share, seed).split
+
+    def audit(name: str, features: tuple[str, ...]) -> DataFrame:
+        tree = fit_plain_tree(Examples.from_split(split, features, LABEL), seed)
+        scores = with_classifier_scores(confusion_counts(tree.predict(split.test), LABEL, ["prediction"])).first()
+        return feature_importances(spark, tree).select(
+            F.lit(name).alias("feature_set"),
+            "feature",
+            (~F.col("feature").isin(*FEATURES)).alias("behind_label"),
+            *literal_counts(n_rows=split.n, n_test=split.n_test),
+            "importance",
+            *(F.lit(scores[figure]).alias(figure) for figure in ("accuracy", "recall_risky")),
+        )
+
+    feature_sets = {"nine": ALL_FEATURES, "six": FEATURES}
+    audits = run_together(spark, {name: partial(audit, name, features) for name, features in feature_sets.items()})
+    return audits["nine"].union(audits["six"]).where(F.lit(split.n_train > 0))
+
+
 def balanced_examples(split: Split) -> Examples:
     """The training rows of a split of labelled invoices, with the six features and class-balancing weights."""
     return Examples.from_split(split, FEATURES, LABEL, balanced=True)
@@ -208,9 +232,10 @@ def _fit_forest(examples: Examples, seed: int) -> Model:
 
 @dataclass(frozen=True)
 class _Contest:
-    """The outcome of fitting all four classifiers: the tree search, and each model's held-out confusion counts."""
+    """The outcome of fitting all four classifiers: the search, the untuned tree, and held-out confusion counts."""
 
     search: TreeSearch
+    untuned_tree: Model
     counts: DataFrame
 
     @classmethod
@@ -218,7 +243,7 @@ class _Contest:
         spark = held_out.sparkSession
         fits = {
             "logistic": partial(fit_logistic, examples),
-            "tree": partial(fit_plain_tree, examples, seed),
+            "tree": partial(fit_tree, examples, _PLAIN_TREE, seed, grid.bins),
             "forest": partial(_fit_forest, examples, seed),
             "search": partial(search_trees, examples, grid, seed),
         }
@@ -226,7 +251,7 @@ class _Contest:
         search = models.pop("search")
         models["tuned_tree"] = search.model
         counts = confusion_counts(predict_each(models, held_out), LABEL, list(models))
-        return cls(search, small_frame(spark, counts.collect(), counts.schema.toDDL()))
+        return cls(search, models["tree"], small_frame(spark, counts.collect(), counts.schema.toDDL()))
 
     def reports(self, spark: SparkSession) -> dict[str, DataFrame]:
         tree = self.search.model
@@ -235,7 +260,7 @@ class _Contest:
             "classification_reports": class_report(self.counts),
             "tuning": self.search.scores(spark),
             "feature_importance": feature_importances(spark, tree),
-            "sample_invoice": with_verdict(tree, sample),
+            "sample_invoice": with_verdict(tree, sample.where(F.lit(tree.is_trained))),
         }
 
     def save_tuned_tree(self, spark: SparkSession, model_dir: str | None, **notes: object) -> None:
