@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.functions import display
 from tallyard.functions.dates import days_between, parse_day
 from tallyard.functions.display import millions, shortened, whole_dollars, with_separators
 from tallyard.functions.distributions import student_t_two_sided
@@ -81,3 +82,20 @@ def test_t_tail_matches_closed_forms(spark):
     tails = evaluate(spark, student_t_two_sided(F.col("t"), F.col("df")), rows, "t double, df double")
     assert tails[:5] == pytest.approx(expected, abs=1e-6)
     assert tails[5:] == [None, None]
+
+
+@pytest.mark.parametrize(
+    "function, cases",
+    [
+        (display.percent, {"1234.125": "1234.12%", "0.135": "0.14%", "-0.004": "0.00%"}),
+        (display.thousands, {"1234500": "$1234k", "1235500": "$1236k", "-1500": "$-2k", "-499": "$0k"}),
+        (display.signed_units, {"1234": "+1,234 units", "-56": "-56 units", "0": "+0 units"}),
+        (display.dollars_and_cents, {"1234.5": "$1,234.50", "-5.6": "$-5.60", "-0.001": "$0.00"}),
+        (display.unit_price, {"0.25": "$0.2500", "1234.00005": "$1234.0000"}),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_display_text_rounds_halves_to_even_and_never_shows_minus_zero(spark, function, cases):
+    for data_type in ("decimal(20,5)", "double"):
+        texts = (function(F.lit(number).cast(data_type)) for number in (*cases, None))
+        assert spark.range(1).select(*texts).first() == (*cases.values(), None)

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyard.errors import ModelNotFoundError
@@ -219,9 +220,8 @@ class TestTraining:
         assert by_model.first()["auc"] > by_rule.first()["auc"]
 
     def test_the_study_keeps_repeats_and_saves_a_tree_of_nine_features(self, spark, messy_source, tmp_path):
-        comparison = training.invoice_study(
-            spark, messy_source, tmp_path / "model", tmp_path, grid=SMALL_GRID).toPandas(
-        )
+        study = training.invoice_study(spark, messy_source, tmp_path / "model", tmp_path, grid=SMALL_GRID)
+        comparison = study.toPandas()
         complete = sql_database(messy_source).sql(plain_sql.RECONCILED_INVOICES).df().dropna(subset=list(ALL_FEATURES))
         expected = [len(complete), complete["flag_invoice"].sum(), math.ceil(len(complete) / 5)]
         assert comparison[["n_rows", "n_risky", "n_test"]].values.tolist() == [expected] * 4
@@ -230,6 +230,15 @@ class TestTraining:
         reports = written(tmp_path)
         assert len(reports["significant_features"]) == reports["welch_tests"]["significant"].sum()
         assert reports["sample_invoice"]["scored"].all() and len(reports["feature_importance"]) == 9
+        assert {"label_counts", "freight_histogram", "freight_scatter", "delay_box_stats"} < set(reports)
+
+        audit = training.label_leakage_audit(spark, messy_source).toPandas()
+        nine, six = (audit[audit["feature_set"] == name] for name in ("nine", "six"))
+        figures, untuned = ["accuracy", "recall_risky"], reports["untuned_feature_importance"]
+        assert nine[figures].values.tolist() == comparison[comparison["model"] == "tree"][figures].values.tolist() * 9
+        assert dict(zip(nine.feature, nine.importance)) == dict(zip(untuned.feature, untuned.importance))
+        assert set(nine.feature[~nine.behind_label]) == set(six.feature) == set(FEATURES)
+        assert six.importance.sum() == pytest.approx(1)
 
 
 class TestScoring:
@@ -247,6 +256,15 @@ class TestScoring:
         assert list(scored["label"]) == list(scored["prediction"].map({0: "NORMAL", 1: "RISKY"}))
         assert scored["avg_receiving_delay"].isna().any() and scored["risk_proba"].round(4).equals(scored["risk_proba"])
 
+    @pytest.mark.parametrize("job", [score_invoice_risk, score_invoice_risk_nine])
+    def test_an_untrained_model_answers_no_complete_request(self, spark, messy_source, empty_source, job):
+        requests = load_table(spark, messy_source, "risk_requests")
+        tables = load_tables(spark, empty_source, ["vendor_invoice", "purchases"])
+        with pytest.raises(PySparkException, match="untrained"):
+            job(spark, tables | {"risk_requests": requests}).select("scored").collect()
+        incomplete = job(spark, tables | {"risk_requests": requests.withColumn("freight", F.lit(None))})
+        assert {row[1:] for row in incomplete.collect()} == {(False, None, None, None)}
+
     def test_requests_that_break_the_rules_score_higher(self, spark, medium_source, training_run):
         answers = self.answered(spark, score_invoice_risk, medium_source, training_run[0] / "model").dropna()
         gap = answers["invoice_dollars"] - answers["total_item_dollars"]

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import HotKeys, find_hot_keys, lookup_join, rows_named_by
+from tallyard.operators.frames import small_frame
+from tallyard.operators.skew import HotKeys, find_hot_keys, key_ranges, lookup_join, rows_named_by
 from tallyard.plans.reports import inventory, margins, products
 from tallyard.plans.risk import labels, order_summary
 from tallyard.sources.scratch import materialize
@@ -111,3 +112,11 @@ def test_merging_batches_too_large_to_broadcast(spark, hot_source, monkeypatch):
     monkeypatch.setattr("tallyard.operators.skew._MOST_KEYS_TO_BROADCAST", 100)
     job = order_summary.po_rollup_merge
     assert_matches_sql(job(spark, hot_source), hot_source, RESULTS[job])
+
+
+def test_a_batch_reads_only_the_ranges_of_a_sorted_table_that_it_names(spark):
+    stored = materialize(spark.range(100_000), "sorted")
+    batch = small_frame(spark, [(7,), (None,), (99_000,), (99_010,)], "id bigint")
+    nearby = stored.where(key_ranges(batch, "id"))
+    assert nearby.count() == 12 and "PushedFilters: [Or(And(GreaterThanOrEqual(id,7)" in physical_plan(nearby)
+    assert stored.where(key_ranges(batch.where("id IS NULL"), "id")).isEmpty()
