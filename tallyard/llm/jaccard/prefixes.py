@@ -33,6 +33,8 @@ from tallyard.llm.tasks import BLOCK_ROWS, blocks, flat, offsets_of
 ORDERS = (lambda counts: counts, lambda counts: np.frexp(counts)[1] // 3, np.zeros_like)
 
 _TEXT_BYTES_PER_SHARD = 8 << 20
+# A key and a row are sorted as one 63-bit number. Beyond this many shards, each counts more keys instead.
+_MOST_SHARDS = 2**63 // (BLOCK_ROWS << 32)
 _BLOCKS_PER_PARTITION = 1 << 24
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "size": pa.int64(), "digest": pa.binary()})
 # Between a block and a shard travel keys, the first row that holds each, and counts. A block also sends itself one
@@ -59,7 +61,7 @@ def profile_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     - ``typicality``, which is highest for the texts at the centre of a family of near copies.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(4 * shuffle_width(docs), math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD))
+    n_shards = min(max(4 * shuffle_width(docs), math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD)), _MOST_SHARDS)
     # Sorting makes a task that is run again form the same blocks, even if its rows arrive in another order.
     texts = docs.select(identity().alias("id"), whole_text().cast("binary").alias("text")).sortWithinPartitions("id")
     messages = from_arrow_schema(_MESSAGE)
