@@ -1,6 +1,6 @@
 """Logistic regression on sparse features by FTRL-proximal (McMahan et al., 2013).
 
-Each task learns online from its shard of the examples, and after every round the shards' states are averaged.
+Each task learns online from its shard of the examples, and after every few passes the shards' states are averaged.
 """
 
 from collections.abc import Iterator
@@ -28,8 +28,8 @@ class Ftrl:
     l1: float = 2.0
     l2: float = 0.1
     shards: int = 4
-    rounds: int = 5
-    passes_per_round: int = 2
+    averagings: int = 5
+    passes_between: int = 2
 
     def weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The closed-form proximal step, from each coordinate's adjusted gradient sum and its sum of squares."""
@@ -53,7 +53,7 @@ def fit_weights(examples: DataFrame, values: np.ndarray, ftrl: Ftrl) -> np.ndarr
     """
     sharded = examples.repartitionById(ftrl.shards, F.pmod("key", F.lit(ftrl.shards)).cast("int"))
     state = np.zeros((2, len(values)))
-    for number in range(ftrl.rounds):
+    for number in range(ftrl.averagings):
         learn = partial(_learn_shard, start=state, values=values, ftrl=ftrl, seed=number)
         if states := [np.frombuffer(row["state"]) for row in sharded.mapInArrow(learn, "state binary").collect()]:
             state = np.mean(states, axis=0).reshape(2, -1)
@@ -69,7 +69,7 @@ def _learn_shard(
     coordinates, offsets = flat(shard["active"])
     labels, importances = shard["label"].to_pylist(), shard["importance"].to_pylist()
     state, order = start.copy(), np.random.default_rng(seed)
-    for _ in range(ftrl.passes_per_round):
+    for _ in range(ftrl.passes_between):
         for row in order.permutation(len(shard)):
             active = coordinates[offsets[row] : offsets[row + 1]]
             ftrl.learn(state, active, values[active], labels[row], importances[row])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.mixing import Level, Recipe
 
 SOURCES_BY_DOMAIN = {
-    "reference": ("src8", "src9", "src10", "src11"),
+    "science": ("src8", "src9", "src10", "src11"),
     "books": ("src12", "src13", "src14", "src15"),
     "forums": ("src16", "src17", "src18", "src19"),
 }
@@ -16,7 +16,7 @@ SOURCES_BY_DOMAIN = {
 # As many tokens as the corpus has, shifted away from the web and from English; nothing is read more than twice.
 PRETRAINING = Recipe(
     levels=(
-        Level("domain", {"web": 0.45, "reference": 0.25, "books": 0.2, "forums": 0.1}),
+        Level("domain", {"web": 0.45, "science": 0.25, "books": 0.2, "forums": 0.1}),
         Level("lang", {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}, otherwise=0.05),
         Level("source"),
     ),

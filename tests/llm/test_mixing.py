@@ -65,4 +65,4 @@ def test_odd_rows_are_mixed_like_any_others(spark):
 def test_the_job_comes_close_to_its_domain_weights(spark, medium_source):
     tokens = dict(source_mixture(spark, medium_source).groupBy("domain").sum("n_tokens").collect())
     shares = {domain: n / sum(tokens.values()) for domain, n in tokens.items()}
-    assert shares == pytest.approx({"web": 0.45, "reference": 0.25, "books": 0.2, "forums": 0.1}, abs=0.03)
+    assert shares == pytest.approx({"web": 0.45, "science": 0.25, "books": 0.2, "forums": 0.1}, abs=0.03)
