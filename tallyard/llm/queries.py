@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.bpe import decode_tokens, encode_texts, load_tokenizer
+from tallyard.llm.bpe import encode_texts, load_tokenizer
+from tallyard.llm.corpus import with_fields
 from tallyard.llm.exact_dedup import find_exact_duplicates
 from tallyard.llm.jaccard import Similarity, jaccard_join
 from tallyard.llm.language import identify_languages, learn_languages
@@ -31,11 +32,16 @@ def duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
 def token_digests(spark: SparkSession, source: Source, ranks_file: str | None = None) -> DataFrame:
     """Encode each document and decode it again: its number of tokens, and digests of the ids and the decoded bytes."""
     tokenizer = load_tokenizer(spark, ranks_file)
+
+    def read_back(ids: pa.Array) -> pa.Array:
+        """Both at once, since every Python step of a plan takes a worker process of its own in each task."""
+        return pa.StructArray.from_arrays([_digest_ids(ids), tokenizer.decode(ids)], ["ids_sha256", "decoded"])
+
     encoded = encode_texts(load_documents(spark, source), tokenizer).select("doc_id", "ids")
-    return decode_tokens(encoded, tokenizer).select(
+    return with_fields(encoded, blockwise(read_back, F.col("ids"), "ids_sha256 string, decoded binary")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        blockwise(_digest_ids, F.col("ids"), "string").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
