@@ -75,7 +75,7 @@ class Examples:
         n_tasks = max(math.ceil(self.n / _MOST_ROWS_PER_TASK), min(tasks, math.ceil(self.n / _FEWEST_ROWS_PER_TASK)))
         arranged = (
             self.rows.select(ROW_ID, values, label, row_weight(self.target, self.class_weights), *keep)
-            .repartition(n_tasks, ROW_ID)
+            .repartition(max(n_tasks, 1), ROW_ID)
             .sortWithinPartitions(ROW_ID, "features", "label")
             .select(array_to_vector("features").alias("features"), "label", "weight", *keep)
             # Equal plans share a cache entry, which the first of two concurrent fits would drop under the other.
