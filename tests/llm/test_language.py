@@ -44,7 +44,7 @@ def test_boilerplate_in_another_language_stays_out_of_a_dictionary(spark):
     own_words = [" ".join(f"wort{first}{second}" for second in "abcdefgh" * 8) for first in "abcdefgh"]
     rows = [(n, f"{words} {ENGLISH * 3}", "de") for n, words in enumerate(own_words)]
     content = learn_languages(documents(spark, rows, SCHEMA), dictionary_bytes=1500).dictionaries["de"]
-    assert len(content) == 1500 and b"the" not in content
+    assert len(content) == 1500 and {word[:1] for word in content.split()} == {b"w"} and b"weather" not in content
 
 
 def test_dictionaries_are_bounded_and_do_not_depend_on_partitioning(spark, small_source):
