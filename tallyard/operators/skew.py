@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SLICE_ROWS = 4_000
-_MAX_SLICES = 4_096
+_FEWEST_SLICES = 4_096
 _MOST_KEYS_TO_BROADCAST = 4_000_000
 
 
@@ -30,11 +30,13 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Estimate which keys, null included, hold over 1/4096 of the rows; there cannot be more than 4096.
+    """Estimate which keys, null included, hold more than a slice of the rows; there are fewer of them than slices.
 
+    A slice is 1/4096 of the rows, or one shuffle partition's share if that is less, so it never outgrows a task.
     Only the key column is read. The estimate comes from a sample, but it decides only how rows are spread
     over tasks, never what a join returns.
     """
+    n_slices = max(_FEWEST_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = (
         rows.select(key)
         .sample(_SAMPLE_FRACTION, seed=0)
@@ -42,12 +44,12 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
         .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
         .where(F.col("_rows") > _MIN_SLICE_ROWS * _SAMPLE_FRACTION)
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
-        .take(_MAX_SLICES + 1)
+        .take(n_slices + 1)
     )
     if not counts:
         return HotKeys()
     total, *frequent = counts
-    slice_rows = max(total["_rows"] / _MAX_SLICES, _MIN_SLICE_ROWS * _SAMPLE_FRACTION)
+    slice_rows = max(total["_rows"] / n_slices, _MIN_SLICE_ROWS * _SAMPLE_FRACTION)
     hot = [row for row in frequent if row["_rows"] > slice_rows]
     return HotKeys(tuple(row[key] for row in hot), math.ceil(hot[0]["_rows"] / slice_rows)) if hot else HotKeys()
 
