@@ -7,17 +7,20 @@ the columns that they were given. Each operator's docstring says what becomes of
 from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.bpe import decode_tokens, encode_texts, load_tokenizer
-from tallyard.llm.corpus import whole_text
+from tallyard.llm.bpe import load_tokenizer
+from tallyard.llm.corpus import whole_text, with_fields
 from tallyard.llm.exact_dedup import drop_exact_duplicates
 from tallyard.llm.jaccard import Similarity, drop_near_duplicates
 from tallyard.llm.language import identify_languages, learn_languages
 from tallyard.llm.mixing import mix_sources
 from tallyard.llm.queries import load_documents
 from tallyard.llm.recipes import PRETRAINING, with_domain
+from tallyard.llm.tasks import blockwise
 from tallyard.sources.scratch import settle
 
 # A single epoch, since the stages before have just removed the repeats.
@@ -48,15 +51,16 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether decoding them gives back its exact text."""
     tokenizer = load_tokenizer(spark)
-    encoded = encode_texts(docs.withColumn("text_sha256", F.sha2(whole_text(), 256)), tokenizer)
-    return decode_tokens(encoded.select("doc_id", "lang", "source", "ids", "text_sha256"), tokenizer).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trips"),
-    )
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        """Both at once, since every Python step of a plan takes a worker process of its own in each task."""
+        ids = tokenizer.encode(texts).field("ids")
+        same = pc.equal(tokenizer.decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trips"])
+
+    tokens = blockwise(there_and_back, F.make_valid_utf8(whole_text()), "ids array<int>, round_trips boolean")
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return with_fields(docs, tokens).select("doc_id", "lang", "source", n_tokens, "ids", "round_trips")
 
 
 STAGES = [
