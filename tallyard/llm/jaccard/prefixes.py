@@ -65,15 +65,26 @@ def profile_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # Sorting makes a task that is run again form the same blocks, even if its rows arrive in another order.
     texts = docs.select(identity().alias("id"), whole_text().cast("binary").alias("text")).sortWithinPartitions("id")
     messages = from_arrow_schema(_MESSAGE)
+    requests = texts.mapInArrow(partial(_ask, similarity=similarity, n_shards=n_shards), messages)
     return (
-        texts.mapInArrow(partial(_ask, similarity=similarity, n_shards=n_shards), messages)
-        .groupBy("shard")
-        .applyInArrow(_count, messages)
+        dealt_to_tasks(requests)
+        .groupBy("task", "shard")
+        .applyInArrow(lambda received: _count(received.drop_columns("task")), messages)
         .groupBy("block")
         .applyInArrow(lambda replies: _profiles(replies, similarity), from_arrow_schema(_PROFILE))
     )
 
 
+def dealt_to_tasks(requests: DataFrame) -> DataFrame:
+    """Send each ``shard`` to a ``task``, in turn. A task has so few that hashing would give some twice their share.
+
+    The blocks' own, negative shards are not numbered consecutively, so those are hashed.
+    """
+    shard, n_tasks = F.col("shard"), shuffle_width(requests)
+    task = F.pmod(F.when(shard >= 0, shard).otherwise(F.xxhash64(shard)), F.lit(n_tasks))
+    return requests.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+
+
 def _ask(batches: Iterator[pa.RecordBatch], similarity: Similarity, n_shards: int) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION)
     for texts in (batch[rows] for batch in batches for rows in blocks(batch["text"])):

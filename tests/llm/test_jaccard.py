@@ -5,15 +5,17 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyard.llm import plain_sql
 from tallyard.llm.components import connected_components
 from tallyard.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, tiles
-from tallyard.llm.jaccard.prefixes import ORDERS, profile_documents
+from tallyard.llm.jaccard.prefixes import ORDERS, dealt_to_tasks, profile_documents
 from tallyard.llm.queries import near_copy_components
 from tallyard.operators.frames import small_frame
 from tests.llm.compare import assert_matches_sql
 from tests.llm.texts import documents, prose
+from tests.plan_checks import shuffles
 
 
 def families() -> list[str]:
@@ -80,6 +82,13 @@ def test_a_passage_that_all_documents_share_gives_them_no_prefix(spark):
     assert len(set(map(frozenset, first.prefixes))) == len(ORDERS)
 
 
+def test_every_task_counts_as_many_shards_and_the_trip_takes_two_shuffles(spark):
+    dealt = dealt_to_tasks(spark.range(32).toDF("shard")).select(F.spark_partition_id())
+    assert Counter(task for (task,) in dealt.collect()) == dict.fromkeys(range(8), 4)
+    docs = small_frame(spark, [(1, "a b"), (2, "a c")], "doc_id bigint, text string")
+    assert len(shuffles(profile_documents(docs, Similarity()))) == 2
+
+
 @pytest.mark.parametrize("apart_in", [None, *range(len(ORDERS))])
 def test_a_pair_is_verified_only_if_its_prefixes_meet_in_every_order(apart_in):
     alike = {"probe": True, "target": True, "size": 2, "reach": 2, "shingles": [1, 2]}
