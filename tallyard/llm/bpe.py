@@ -7,7 +7,8 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import whole_text, with_fields
@@ -116,8 +117,21 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     that are not UTF-8 are read as U+FFFD. Every row is kept, repeated or not, with its other columns; the two
     added ones replace any of the same names.
     """
-    text = F.make_valid_utf8(whole_text())
-    return with_fields(docs, blockwise(tokenizer.encode, text, "ids array<int>, offsets array<int>"))
+    return with_fields(docs, blockwise(tokenizer.encode, _valid_text(), "ids array<int>, offsets array<int>"))
+
+
+def encode_and_verify(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the token ``ids`` as ``encode_texts`` does, and ``round_trips``: whether they decode to the exact text.
+
+    Both directions share one Python step, since each step of a plan takes a worker process of its own in every task.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts).field("ids")
+        same = pc.equal(tokenizer.decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trips"])
+
+    return with_fields(docs, blockwise(there_and_back, _valid_text(), "ids array<int>, round_trips boolean"))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, byte_range: tuple[int, int] | None = None) -> DataFrame:
@@ -130,3 +144,7 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, byte_range: tuple[int,
     if byte_range:
         ids = F.filter(ids, lambda _, place: F.col("offsets")[place].between(byte_range[0], byte_range[1] - 1))
     return rows.withColumn("decoded", blockwise(tokenizer.decode, ids, "binary"))
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text())

@@ -90,7 +90,9 @@ def as_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
 
 def flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts, or the elements of lists, end to end, and the offsets of the rows in them."""
-    offsets = np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
+    # A session can choose to send texts with 64-bit offsets.
+    offset_type = np.dtype(np.int64 if values.type in (pa.large_string(), pa.large_binary()) else np.int32)
+    offsets = np.frombuffer(values.buffers()[1], offset_type, len(values) + 1, offset_type.itemsize * values.offset)
     if pa.types.is_list(values.type):
         return values.values[offsets[0] : offsets[-1]].to_numpy(), offsets - offsets[0]
     return np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -12,7 +12,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyard.llm.bpe import MULTILINGUAL_RANKS, Tokenizer, decode_tokens, encode_texts, load_tokenizer
+from tallyard.llm.bpe import (
+    MULTILINGUAL_RANKS,
+    Tokenizer,
+    decode_tokens,
+    encode_and_verify,
+    encode_texts,
+    load_tokenizer,
+)
 from tallyard.llm.queries import load_documents, token_digests
 from tests.llm.texts import documents, prose
 from tests.plan_checks import shuffles
@@ -71,6 +78,15 @@ def test_odd_rows_make_the_round_trip(spark, standard):
     assert encode_texts(documents(spark, []), tokenizer).collect() == []
 
 
+@pytest.mark.parametrize("wide_offsets", ["false", "true"])
+def test_verified_encoding_gives_the_same_ids_in_either_arrow_layout(spark, configure, standard, wide_offsets):
+    texts = [None, "", "één 語 it's", "  two\n\nlines", prose(3, 500), "last"]
+    docs = documents(spark, enumerate(texts))
+    configure({"spark.sql.execution.arrow.useLargeVarTypes": wide_offsets})
+    found = encode_and_verify(docs, load_tokenizer(spark)).select("doc_id", "ids", "round_trips").collect()
+    assert sorted(map(tuple, found)) == [(n, standard.encode_ordinary(t or ""), True) for n, t in enumerate(texts)]
+
+
 def test_offsets_let_a_range_of_bytes_be_decoded_alone(spark):
     tokenizer = load_tokenizer(spark)
     encoded = encode_texts(documents(spark, [(1, "één two three four")]), tokenizer)
