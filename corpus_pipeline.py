@@ -1,26 +1,22 @@
 """From raw documents to a tokenised training mixture.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
-the columns that they were given. Each operator's docstring says what becomes of null, empty and repeated rows.
+the columns that they were given, whatever their names. Texts of any length are read whole, and no rows give no rows.
 """
 
 from dataclasses import replace
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.bpe import load_tokenizer
-from tallyard.llm.corpus import whole_text, with_fields
+from tallyard.llm.bpe import encode_and_verify, load_tokenizer
 from tallyard.llm.exact_dedup import drop_exact_duplicates
 from tallyard.llm.jaccard import Similarity, drop_near_duplicates
 from tallyard.llm.language import identify_languages, learn_languages
 from tallyard.llm.mixing import mix_sources
 from tallyard.llm.queries import load_documents
 from tallyard.llm.recipes import PRETRAINING, with_domain
-from tallyard.llm.tasks import blockwise
 from tallyard.sources.scratch import settle
 
 # A single epoch, since the stages before have just removed the repeats.
@@ -28,39 +24,47 @@ MIXTURE = replace(PRETRAINING, share=0.8, max_epochs=1)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the documents that fit none of them clearly."""
+    """Learn the languages from the documents' own labels, and drop the documents that fit none of them clearly.
+
+    Texts that are null or have no letter go. A row without a label is judged like any other, and repeated rows
+    stay or go together. If no row has a label, there is no language to fit, and all go.
+    """
     judged = identify_languages(_enclosed(docs, "text"), learn_languages(docs))
     return judged.where(~F.col("rejected")).select("document.*")
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents that differ only in white space, keep the longest."""
+    """Of the documents that differ only in white space, keep the longest.
+
+    Ties go to the smallest id, with null last. Null and empty texts are equal, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents connected by a similarity of 0.8 on five-word shingles, keep that with the smallest id."""
+    """Of the documents connected by a similarity of 0.8 on five-word shingles, keep that with the smallest id.
+
+    A null id ranks last, and of repeated rows one stays. Texts that are null or have no word are never near copies.
+    """
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take four fifths of the words, so that domains, languages and sources come as near their weights as they can."""
+    """Take four fifths of the words, so that domains, languages and sources come as near their weights as they can.
+
+    Null is a language or source like any other. A null text has no words, and repeated rows stay or go together.
+    """
     return mix_sources(with_domain(_enclosed(docs, "doc_id", "text", "lang", "source")), MIXTURE).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, and whether decoding them gives back its exact text."""
-    tokenizer = load_tokenizer(spark)
-
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        """Both at once, since every Python step of a plan takes a worker process of its own in each task."""
-        ids = tokenizer.encode(texts).field("ids")
-        same = pc.equal(tokenizer.decode(ids), texts.cast(pa.binary()))
-        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trips"])
+    """Each document's token ``ids``, and whether decoding them gives back its exact text.
 
-    tokens = blockwise(there_and_back, F.make_valid_utf8(whole_text()), "ids array<int>, round_trips boolean")
+    A null or empty text has no tokens. Every row is encoded, repeated or not; further columns are left behind.
+    """
+    encoded = encode_and_verify(docs, load_tokenizer(spark))
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return with_fields(docs, tokens).select("doc_id", "lang", "source", n_tokens, "ids", "round_trips")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", "round_trips")
 
 
 STAGES = [
