@@ -1,8 +1,9 @@
-"""What products earn: retail price against purchase price, and against the cost with freight included."""
+"""What products earn, before and after freight, and where they were bought for more than their best price."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import money_sum, or_zero, ratio
 from tallyard.operators.ranking import highest_first, top
 from tallyard.operators.skew import find_hot_keys, lookup_join
@@ -74,3 +75,32 @@ def landed_cost_margin(spark: SparkSession, source: Source) -> DataFrame:
     retail = price_list.groupBy("description").agg(F.max("price").alias("retail_price"))
     margin = F.col("retail_price") - F.col("landed_unit_cost")
     return products.join(retail, "description", "left").withColumn("unit_margin", margin)
+
+
+def purchase_price_variance(spark: SparkSession, source: Source) -> DataFrame:
+    """What each vendor was paid above the lowest price at which anyone sold the same article in the same month.
+
+    Articles are compared by ``brand``, since a product's pack sizes share a description, and months by the day
+    ordered. Lines take part, repeats included, if they have both, and a positive quantity and price.
+    """
+    price = F.col("purchaseprice")
+    offers = (
+        load_table(spark, source, "purchases")
+        .withColumn("month", F.trunc(parse_day("podate"), "month"))
+        .where((F.col("quantity") > 0) & (price > 0) & F.col("brand").isNotNull() & F.col("month").isNotNull())
+        .groupBy("brand", "month", "vendorname")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum("quantity").alias("units"),
+            money_sum(F.col("quantity") * price).alias("paid"),
+            F.min(price).alias("lowest_price"),
+        )
+    )
+    # However many lines an article has in a month, its window holds one row per vendor.
+    best_price = F.min("lowest_price").over(Window.partitionBy("brand", "month"))
+    return (
+        offers.withColumn("overpaid", F.col("paid") - F.col("units") * best_price)
+        .groupBy("vendorname")
+        .agg(F.sum("n_lines").alias("n_lines"), *(money_sum(amount).alias(amount) for amount in ("paid", "overpaid")))
+        .withColumn("overpaid_pct", 100 * ratio(F.col("overpaid"), F.col("paid")))
+    )

@@ -239,6 +239,27 @@ FROM (
 ) GROUP BY 1
 """
 
+STOCK_TRANSFERS = f"""
+SELECT *, least(units_short, units_idle) AS units_to_move, greatest(units_short - units_idle, 0) AS units_to_buy
+FROM (SELECT description, count(*) AS n_short, sum(units_short)::BIGINT AS units_short FROM ({REORDER_PLAN}) GROUP BY 1)
+JOIN (
+    SELECT description, count(*) AS n_idle, sum(closed)::BIGINT AS units_idle
+    FROM ({_POSITIONS}) WHERE closed > 0 AND sold <= 0 GROUP BY 1
+) USING (description)
+"""
+
+PURCHASE_PRICE_VARIANCE = f"""
+SELECT *, 100 * overpaid::DOUBLE / paid::DOUBLE AS overpaid_pct
+FROM (
+    SELECT vendorname, count(*) AS n_lines, sum(quantity * purchaseprice)::DECIMAL(28, 2) AS paid,
+           sum(quantity * (purchaseprice - best_price))::DECIMAL(28, 2) AS overpaid
+    FROM (
+        SELECT *, min(purchaseprice) OVER (PARTITION BY brand, left(podate, 7)) AS best_price FROM purchases
+        WHERE quantity > 0 AND purchaseprice > 0 AND brand IS NOT NULL AND {day('podate')} IS NOT NULL
+    ) GROUP BY 1
+)
+"""
+
 VENDOR_PAYMENT_TIMING = f"""
 SELECT vendorname, count(*) AS n_invoices, count(paid_on) AS n_paid, count(*) FILTER (unpaid) AS n_unpaid,
        n_invoices - n_paid - n_unpaid AS n_unclear,

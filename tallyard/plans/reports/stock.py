@@ -1,4 +1,4 @@
-"""What to reorder, and what the stock is worth. Each position counts once, as in ``product_stock_flow``."""
+"""What to reorder or move, and what the stock is worth. Each position counts once, as in ``product_stock_flow``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,49 +17,40 @@ def reorder_plan(spark: SparkSession, source: Source, period_days: int = 365) ->
     ``period_days`` lie between the two stock counts. A delivery is a line of positive quantity that was not received
     before it was ordered; positions without one have no known lead time and are left out.
     """
-    if period_days < 1:
-        raise ValueError(f"The stock counts lie at least a day apart, not {period_days}")
-    delivered = (F.col("quantity") > 0) & (F.col("delay") >= 0)
-    latest_then_cheapest = F.struct(
-        (-F.unix_date(parse_day("podate"))).alias("age"),
-        F.col("purchaseprice").isNull().alias("unpriced"),
-        "purchaseprice",
-        F.col("vendorname").isNull().alias("unnamed"),
-        "vendorname",
-    )
-    bought = (
-        load_table(spark, source, "purchases")
-        .withColumn("delay", receiving_delay())
-        .groupBy("inventoryid")
-        .agg(
-            F.sum("quantity").alias("purchased"),
-            F.count_if(delivered).alias("n_deliveries"),
-            F.sum(F.when(delivered, F.col("delay"))).alias("days_waited"),
-            F.min(F.when(delivered, latest_then_cheapest)).alias("last"),
-        )
-        .where(F.col("n_deliveries") > 0)
+    short = _with_shortages(spark, source, period_days).where(F.col("units_short").isNotNull())
+    return short.select(
+        "inventoryid",
+        "store",
+        "description",
+        F.col("closing").alias("ending_inventory"),
+        _sales().alias("estimated_sales"),
+        ratio(F.col("days_waited"), F.col("n_deliveries")).alias("lead_days"),
+        "reorder_point",
+        "units_short",
+        "last.vendorname",
+        "last.purchaseprice",
     )
-    # Rounded up in whole numbers, since a floating-point quotient can land a hair above an exact one.
-    demand = _sales().cast("decimal(19,0)") * F.col("days_waited").cast("decimal(17,0)")
-    divisor = F.col("n_deliveries") * period_days
-    reorder_point = F.call_function("div", demand + divisor - 1, divisor)
-    short = F.col("closing") < reorder_point
+
+
+def stock_transfers(spark: SparkSession, source: Source, period_days: int = 365) -> DataFrame:
+    """The products that run short in some positions while they lie idle in others: units to move, and still to buy.
+
+    Shortages are those of ``reorder_plan`` and idle stock is that of ``stock_valuation``. The stock counts name
+    products but not their pack sizes, so units of all sizes count alike. Positions without a name are left out.
+    """
+    to_move = F.least("units_short", "units_idle")
     return (
-        stock_positions(spark, source)
-        .join(bought, "inventoryid")
-        .where((_sales() > 0) & short)
-        .select(
-            "inventoryid",
-            "store",
-            "description",
-            F.col("closing").alias("ending_inventory"),
-            _sales().alias("estimated_sales"),
-            ratio(F.col("days_waited"), F.col("n_deliveries")).alias("lead_days"),
-            reorder_point.alias("reorder_point"),
-            (reorder_point - F.col("closing")).alias("units_short"),
-            "last.vendorname",
-            "last.purchaseprice",
+        _with_shortages(spark, source, period_days)
+        .where(F.col("description").isNotNull())
+        .groupBy("description")
+        .agg(
+            F.count("units_short").alias("n_short"),
+            F.sum("units_short").alias("units_short"),
+            F.count_if(_idle()).alias("n_idle"),
+            F.sum(F.when(_idle(), F.col("closing"))).alias("units_idle"),
         )
+        .where((F.col("n_short") > 0) & (F.col("n_idle") > 0))
+        .withColumns({"units_to_move": to_move, "units_to_buy": F.col("units_short") - to_move})
     )
 
 
@@ -76,7 +67,7 @@ def stock_valuation(spark: SparkSession, source: Source) -> DataFrame:
     hot = find_hot_keys(load_table(spark, source, "begin_inventory"), "description")
     positions = stock_positions(spark, source).join(bought, "inventoryid", "left")
 
-    cost, idle = F.coalesce("own_cost", "product_cost"), (F.col("closing") > 0) & (_sales() <= 0)
+    cost, idle = F.coalesce("own_cost", "product_cost"), _idle()
     return (
         lookup_join(positions, products, "description", "left", hot)
         .groupBy("store")
@@ -91,5 +82,45 @@ def stock_valuation(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _with_shortages(spark: SparkSession, source: Source, period_days: int) -> DataFrame:
+    """Every position with its deliveries, its ``reorder_point`` and, only if its stock is below, ``units_short``."""
+    if period_days < 1:
+        raise ValueError(f"The stock counts lie at least a day apart, not {period_days}")
+    delivered = (F.col("quantity") > 0) & (F.col("delay") >= 0)
+    latest_then_cheapest = F.struct(
+        (-F.unix_date(parse_day("podate"))).alias("age"),
+        F.col("purchaseprice").isNull().alias("unpriced"),
+        "purchaseprice",
+        F.col("vendorname").isNull().alias("unnamed"),
+        "vendorname",
+    )
+    bought = (
+        load_table(spark, source, "purchases")
+        .withColumn("delay", receiving_delay())
+        .groupBy("inventoryid")
+        .agg(
+            F.sum("quantity").alias("purchased"),
+            F.count_if(delivered).alias("n_deliveries"),
+            F.sum(F.when(delivered, F.col("delay"))).alias("days_waited"),
+            F.min(F.when(delivered, latest_then_cheapest)).alias("last"),
+        )
+    )
+    # Rounded up in whole numbers, since a floating-point quotient can land a hair above an exact one.
+    demand = _sales().cast("decimal(19,0)") * F.col("days_waited").cast("decimal(17,0)")
+    divisor = F.col("n_deliveries") * period_days
+    reorder_point = F.when((divisor > 0) & (_sales() > 0), F.call_function("div", demand + divisor - 1, divisor))
+    lacking = F.col("reorder_point") - F.col("closing")
+    return (
+        stock_positions(spark, source)
+        .join(bought, "inventoryid", "left")
+        .withColumn("reorder_point", reorder_point)
+        .withColumn("units_short", F.when(lacking > 0, lacking))
+    )
+
+
+def _idle() -> Column:
+    return (F.col("closing") > 0) & (_sales() <= 0)
+
+
 def _sales() -> Column:
     return F.col("opening") + or_zero("purchased") - F.col("closing")

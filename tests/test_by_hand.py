@@ -231,6 +231,37 @@ def test_stock_without_a_cost_is_counted_but_not_valued(spark, worked_source):
     )
 
 
+def test_idle_stock_covers_shortages_of_the_same_product_only(spark, tmp_path):
+    # Each selling position sold ten units in ten days and waits five for a delivery, so it should hold five.
+    selling = {"a": ("Gin", 0), "b": ("Gin", 3), "c": ("Gin", 5), "d": ("Rum", 4), "e": ("Ale", 0), "f": (None, 0)}
+    positions = selling | {"g": ("Gin", 4), "h": ("Gin", 0), "i": ("Rum", 9), "j": ("ale", 9), "k": (None, 9)}
+    delivery = {"quantity": 10, "podate": ORDERED, "receivingdate": "2024-01-06"}
+    tables = write_source(
+        tmp_path,
+        purchases=[{"inventoryid": position, **delivery} for position in selling],
+        begin_inventory=[(position, 1, product, units) for position, (product, units) in positions.items()] * 2,
+        end_inventory=[(position, units) for position, (_, units) in positions.items()],
+    )
+    assert_result(
+        stock.stock_transfers(spark, tables, period_days=10),
+        [TEXT, *[COUNT] * 6],
+        [("Gin", 2, 7, 1, 4, 4, 3), ("Rum", 1, 1, 1, 9, 1, 0)],
+    )
+
+
+def test_prices_are_held_against_the_best_of_the_same_article_and_month(spark, tmp_path):
+    lines = [("Acme", 1, 10, 5, "2024-01-01"), *[("Bolt", 1, 12.5, 2, "2024-01-31")] * 2]
+    lines += [("Bolt", 1, 15, 2, "2024-02-01"), ("Bolt", 2, 20, 1, ORDERED), (None, 1, 10, 1, ORDERED)]
+    ignored = [(1, 0, 1, ORDERED), (1, 1, -1, ORDERED), (1, None, 1, ORDERED), (None, 1, 1, ORDERED), (1, 1, 1, "N/A")]
+    lines += [("Cask", *line) for line in ignored]
+    names = ("vendorname", "brand", "purchaseprice", "quantity", "podate")
+    assert_result(
+        margins.purchase_price_variance(spark, write_source(tmp_path, purchases=[dict(zip(names, x)) for x in lines])),
+        [TEXT, COUNT, TOTAL, TOTAL, REAL],
+        [("Acme", 1, 50, 0, 0.0), ("Bolt", 4, 100, 10, 10.0), (None, 1, 10, 0, 0.0)],
+    )
+
+
 def test_the_panels_as_text(spark, source, empty_source):
     freight = [("1", None, "17.74%"), ("2", "Bolt", "17.00%"), ("3", "Acme", "14.88%")]
     freight += [("highest", None, "17.74%"), ("median", None, "17.0%"), ("mean", None, "16.54%")]
