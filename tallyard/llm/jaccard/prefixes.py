@@ -7,12 +7,16 @@ they are not even listed, and a document with enough of them has an empty prefix
 Counting takes one round trip. A *block* of documents sends each of its distinct shingles, once, to the *shard*
 that counts it, and hears back only about those that occur again. Shingles travel as packed arrays of short
 *keys*. Shingles that share a key look more frequent than they are, which can add candidates but never loses one.
+
+A very common shingle brings its shard a request from every block, so a shard's requests are never held together.
+They stream by twice, first to be tallied and then to be answered, and only one count per key stays in memory.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import count, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyard.llm.corpus import identity, shuffle_width, whole_text
 from tallyard.llm.hashing import run_starts, scramble
 from tallyard.llm.jaccard.similarity import Similarity
+from tallyard.llm.jaccard.tally import Tally
 from tallyard.llm.tasks import BLOCK_ROWS, blocks, flat, offsets_of
 
 # The global orders, each a rank by the number of documents that hold a shingle: exact, coarse, and none at all.
@@ -66,10 +71,12 @@ def profile_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(identity().alias("id"), whole_text().cast("binary").alias("text")).sortWithinPartitions("id")
     messages = from_arrow_schema(_MESSAGE)
     requests = texts.mapInArrow(partial(_ask, similarity=similarity, n_shards=n_shards), messages)
+    passes = F.when(F.col("shard") >= 0, F.lit([False, True])).otherwise(F.lit([True]))
     return (
         dealt_to_tasks(requests)
-        .groupBy("task", "shard")
-        .applyInArrow(lambda received: _count(received.drop_columns("task")), messages)
+        .select(*_MESSAGE.names, F.explode(passes).alias("answering"))
+        .sortWithinPartitions("shard", "answering")
+        .mapInArrow(_count, messages)
         .groupBy("block")
         .applyInArrow(lambda replies: _profiles(replies, similarity), from_arrow_schema(_PROFILE))
     )
@@ -109,25 +116,41 @@ def _ask(batches: Iterator[pa.RecordBatch], similarity: Similarity, n_shards: in
         yield pa.RecordBatch.from_pylist([own], _MESSAGE)
 
 
-def _count(requests: pa.Table) -> pa.Table:
-    shard = requests["shard"][0].as_py()
-    if shard < 0:
-        return requests
-    senders, keys, rows, counts = _unpacked(requests, np.uint16)
-    packed = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
-    order, runs = packed.astype(np.uint32), np.cumsum(run_starts(packed >> np.uint64(32)))
-    totals = np.empty(len(keys), np.float32)
-    totals[order] = np.bincount(runs, counts[order])[runs]
-
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, runs in groupby(_runs(batches), itemgetter(0)):
+        tally = Tally()
+        for _, answering, requests in runs:
+            if shard < 0:
+                yield requests
+            elif answering:
+                yield _answer(shard, requests, tally)
+            else:
+                _, keys, _, counts = _unpacked(requests, np.uint16)
+                tally.add(keys, counts)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """The messages of each batch, cut wherever the shard or the pass changes."""
+    for batch in batches:
+        shards, answering = batch["shard"].to_numpy(), batch["answering"].to_numpy(zero_copy_only=False)
+        messages = pa.record_batch(batch.select(_MESSAGE.names).columns, schema=_MESSAGE)
+        starts = np.flatnonzero(run_starts(shards) | run_starts(answering))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield shards[start], answering[start], messages[start:end]
+
+
+def _answer(shard: int, requests: pa.RecordBatch, tally: Tally) -> pa.RecordBatch:
+    """Tell each block how often those of its keys occur that occur more than once."""
+    senders, keys, rows, _ = _unpacked(requests, np.uint16)
+    totals = tally.totals_of(keys).astype(np.float32)
     shared = totals > 1
     sizes = np.bincount(senders[shared], minlength=len(requests))
-    replies = _messages(shard, requests["block"].to_numpy(), sizes, keys[shared], rows[shared], totals[shared])
-    return pa.Table.from_batches([replies])
+    return _messages(shard, requests["block"].to_numpy(), sizes, keys[shared], rows[shared], totals[shared])
 
 
 def _profiles(messages: pa.Table, similarity: Similarity) -> pa.Table:
-    messages = messages.sort_by("shard")
-    own, replies = messages[:1].to_pylist()[0], messages[1:]
+    ordered = pa.concat_batches(messages.sort_by("shard").to_batches())
+    own, replies = ordered[:1].to_pylist()[0], ordered[1:]
     senders, low_bits, rows, counts = _unpacked(replies, np.float32)
     keys = replies["shard"].to_numpy()[senders] << 32 | low_bits
 
@@ -173,9 +196,9 @@ def _messages(
     return pa.record_batch([*addresses, *contents, pa.nulls(sent.sum(), pa.list_(_DOCUMENT))], schema=_MESSAGE)
 
 
-def _unpacked(messages: pa.Table, count_type: type) -> tuple[np.ndarray, ...]:
+def _unpacked(messages: pa.RecordBatch, count_type: type) -> tuple[np.ndarray, ...]:
     """The place of each key's message, and the keys, rows and counts of all messages end to end."""
-    keys, offsets = flat(messages["keys"].combine_chunks())
-    rows, counts = (flat(messages[name].combine_chunks())[0] for name in ("rows", "counts"))
+    keys, offsets = flat(messages["keys"])
+    rows, counts = (flat(messages[name])[0] for name in ("rows", "counts"))
     senders = np.repeat(np.arange(len(messages), dtype=np.int32), np.diff(offsets) // 4)
     return senders, keys.view(np.uint32), rows.view(np.uint16), counts.view(count_type)

@@ -3,6 +3,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tallyard.llm import plain_sql
 from tallyard.llm.components import connected_components
 from tallyard.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, tiles
 from tallyard.llm.jaccard.prefixes import ORDERS, dealt_to_tasks, profile_documents
+from tallyard.llm.jaccard.tally import Tally
 from tallyard.llm.queries import near_copy_components
 from tallyard.operators.frames import small_frame
 from tests.llm.compare import assert_matches_sql
@@ -89,6 +91,26 @@ def test_every_task_counts_as_many_shards_and_the_trip_takes_two_shuffles(spark)
     assert len(shuffles(profile_documents(docs, Similarity()))) == 2
 
 
+def test_a_tally_is_exact_and_does_not_grow_with_repeats():
+    choose, tally, expected = np.random.default_rng(0), Tally(), Counter()
+    for _ in range(300):
+        keys = np.append(choose.integers(0, 500, choose.integers(40)), 2**32 - 1).astype(np.uint32)
+        tally.add(keys, np.full(len(keys), 1000, np.uint16))
+        expected.update(keys.tolist())
+        assert len(tally) <= 2 * len(expected)
+    assert tally.totals_of(np.array(list(expected), np.uint32)).tolist() == [1000 * n for n in expected.values()]
+
+
+def test_prefixes_are_the_same_when_a_shard_arrives_in_many_batches(spark, configure):
+    def prefixes() -> dict:
+        return dict(profile_documents(docs, Similarity()).select("doc_id", "prefixes").collect())
+
+    docs = documents(spark, enumerate(families()))
+    at_once = prefixes()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert prefixes() == at_once and any(at_once.values())
+
+
 @pytest.mark.parametrize("apart_in", [None, *range(len(ORDERS))])
 def test_a_pair_is_verified_only_if_its_prefixes_meet_in_every_order(apart_in):
     alike = {"probe": True, "target": True, "size": 2, "reach": 2, "shingles": [1, 2]}
