@@ -2,6 +2,7 @@
 
 import base64
 import os
+from array import array
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 
@@ -83,23 +84,34 @@ class Tokenizer:
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Keep merging the adjacent pair of lowest rank, the leftmost first. A heap keeps huge pieces near-linear."""
+    """Keep merging the adjacent pair of lowest rank, the leftmost first.
+
+    A text without spaces can be one huge piece. A heap keeps its time near-linear, and holding each pair as a single
+    number, of its rank and its start, keeps it to about 60 bytes of memory per byte.
+    """
     rank_of, size = ranks.get, len(piece)
     if piece in ranks:
         return [ranks[piece]]
-    # For each part, by its first byte: where it ends (0 once it is absorbed) and where the part before it starts.
-    ends, previous = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+    # For each part, by its first byte: where it ends (0 once it is absorbed), where the part before it starts,
+    # and the rank that it has together with the next part.
+    ends, previous = array("i", range(1, size + 2)), array("i", range(-1, size))
+    joined = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
+    pairs = [rank * size + at for at, rank in enumerate(joined) if rank is not None]
     heapify(pairs)
     while pairs:
-        _, start, middle, end = heappop(pairs)
-        if ends[start] != middle or ends[middle] != end:
+        rank, start = divmod(heappop(pairs), size)
+        if joined[start] != rank:
             continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-            heappush(pairs, (rank, previous[start], start, end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heappush(pairs, (rank, start, end, ends[end]))
+        before, middle = previous[start], ends[start]
+        end = ends[middle]
+        ends[start], ends[middle], previous[end], joined[middle] = end, 0, start, None
+        joined[start] = rank = rank_of(piece[start : ends[end]]) if end < size else None
+        if rank is not None:
+            heappush(pairs, rank * size + start)
+        if start:
+            joined[before] = rank = rank_of(piece[before:end])
+            if rank is not None:
+                heappush(pairs, rank * size + before)
     return [ranks[piece[start:end]] for start, end in zip(range(size), ends) if end]
 
 

@@ -3,6 +3,7 @@ import hashlib
 import os
 import struct
 import sys
+import tracemalloc
 from itertools import accumulate
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from tallyard.llm.bpe import (
     encode_and_verify,
     encode_texts,
     load_tokenizer,
+    merge_pairs,
 )
 from tallyard.llm.queries import load_documents, token_digests
 from tests.llm.texts import documents, prose
@@ -59,6 +61,17 @@ def test_code_points_from_all_of_unicode_are_classed_as_in_tiktoken(tokenizer, s
     assert tokenizer.encode(pa.array([text]))[0]["ids"].as_py() == standard.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("letters", ["a", "then", "語言"])
+def test_a_long_text_without_spaces_is_merged_in_little_memory(ranks, standard, letters):
+    piece = (letters * 10_001).encode()
+    tracemalloc.start()
+    ids = merge_pairs(piece, ranks)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids == standard.encode_ordinary(piece.decode())
+    assert peak < 80 * len(piece)
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(tokenizer):
     with pytest.raises(ValueError, match="not in the vocabulary"):
         tokenizer.decode(pa.array([[50_256]], pa.list_(pa.int32())))
