@@ -1,9 +1,11 @@
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from tallyard.errors import SourceNotFoundError
+from tallyard.operators import cleaning
 from tallyard.plans.reports.vendors import top_vendors
 from tallyard.plans.warehouse import plain_sql
 from tallyard.plans.warehouse.console import SqlConsole, adhoc_sql
@@ -12,6 +14,7 @@ from tallyard.plans.warehouse.quality import approx_describe, preview_rows, sche
 from tallyard.sources import CatalogDatabase, JdbcDatabase
 from tallyard.sources.schemas import PURCHASING_TABLES
 from tests.compare import assert_matches_sql, sql_rows
+from tests.plan_checks import physical_plan
 from tests.tables import WORKED_EXAMPLE, write_source
 
 
@@ -59,6 +62,25 @@ class TestMigration:
         target = JdbcDatabase("jdbc:derby:memory:copied;create=true")
         assert_matches_sql(table_migrate(spark, messy_source, target), messy_source, plain_sql.TABLE_FINGERPRINTS)
 
+    def test_more_or_wider_rows_are_compared_in_more_parts(self, spark, monkeypatch):
+        monkeypatch.setattr(cleaning, "_BYTES_PER_PART", 10_000, raising=False)
+
+        def parts(n_rows, width):
+            rows = spark.range(n_rows).selectExpr("id", f"repeat('x', {width - 16}) AS note")
+            figures = table_migrate(spark, {"notes": rows}, tables=["notes"])
+            above, n_parts, below = re.split(r"Exchange hashpartitioning\(.*?, (\d+)\)", physical_plan(figures))
+            assert "Aggregate" in above and "Aggregate" not in below
+            assert figures.collect() == [("notes", 2, n_rows, n_rows, 0)]
+            return int(n_parts)
+
+        assert [parts(200, 100), parts(1_000, 100), parts(200, 500)] == [2, 10, 10]
+
+    def test_a_row_with_very_many_copies_is_combined_apart_and_counted_once(self, spark):
+        rows = spark.range(60_000).selectExpr("if(id < 30000, null, id % 20000) AS n", "map('a', 1) AS `a.map`")
+        figures = table_migrate(spark, {"notes": rows}, tables=["notes"])
+        assert "Union" in physical_plan(figures)
+        assert figures.collect() == [("notes", 2, 60_000, 20_001, 30_000)]
+
     def test_nothing_is_written_if_a_table_is_missing(self, spark, worked_source):
         with pytest.raises(SourceNotFoundError, match="sales"):
             table_migrate(spark, worked_source, "incomplete", ["purchases", "sales"])
