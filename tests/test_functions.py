@@ -1,7 +1,10 @@
 import math
 import random
+import re
+from contextlib import suppress
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from tallyard.functions.display import millions, shortened, whole_dollars, with_
 from tallyard.functions.distributions import student_t_two_sided
 from tallyard.functions.numbers import percentage
 from tallyard.operators.frames import small_frame
+from tests.plan_checks import physical_plan
 from tests.tables import INVALID_DATES
 
 
@@ -27,6 +31,20 @@ def test_only_real_days_in_the_exact_form_are_dates(spark):
     assert parsed == [*map(date.fromisoformat, valid), *[None] * len(invalid)]
 
 
+def test_days_are_told_from_damaged_text_without_a_pattern(spark):
+    def strictly(text):
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", text) else None
+
+    # Broken text, made up for the test: a day with up to three characters replaced, doubled or left out.
+    odd = ["", "0", "1", "11", "-", "+", " ", "T", "\x7f", "é"]
+    changes = [dict(zip(places, new)) for places in combinations(range(10), 3) for new in product(odd, repeat=3)]
+    texts = sorted({"".join(change.get(*each) for each in enumerate("0020-01-10")) for change in changes})
+    parsed = evaluate(spark, parse_day("text"), [(text,) for text in texts], "text string")
+    assert parsed == [*map(strictly, texts)]
+    assert "RLIKE" not in physical_plan(spark.range(1).select(parse_day("id"))).upper()
+
+
 def test_a_caller_can_name_another_date_format(spark):
     rows = [("03/14/2025",), ("02/30/2025",), ("2025-03-14",)]
     assert evaluate(spark, parse_day("text", "MM/dd/yyyy"), rows, "text string") == [date(2025, 3, 14), None, None]

@@ -20,6 +20,7 @@ from tallyard.operators.frames import small_frame
 from tallyard.operators.metrics import regression_scores
 from tallyard.operators.sampling import with_folds, with_row_id
 from tallyard.operators.scaling import balanced_weights
+from tallyard.session import run_together
 
 FEATURES = ("a", "b", "constant")
 
@@ -186,6 +187,19 @@ class TestSearch:
         winner = search_trees(examples, replace(grid, max_depths=(0,), deep_fit_rows=20)).model
         assert winner.fitted.numNodes < 40 < fit_tree(examples, TreeSettings(0)).fitted.numNodes
 
+    def test_large_fits_take_turns_and_score_as_they_do_side_by_side(self, examples, monkeypatch):
+        grid, widths = TreeGrid(max_depths=(2,), min_splits=(2,), min_leaves=(1,), n_folds=3), []
+
+        def spy(spark, fits, at_once=8):
+            widths.append(at_once)
+            return run_together(spark, fits, at_once)
+
+        monkeypatch.setattr(tuning, "run_together", spy)
+        side_by_side = search_trees(examples, grid)
+        monkeypatch.setattr(tuning, "_ROWS_AT_ONCE", examples.n, raising=False)
+        assert search_trees(examples, grid).fold_f1 == side_by_side.fold_f1
+        assert widths == [8, 2]
+
     def test_the_search_and_a_plain_tree_have_the_same_split_points(self):
         assert TreeGrid().bins == DEFAULT_BINS
 
